@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.plans import catalog, fulfilment
+from cardledger.plans import catalog, fulfilment, ledger, picking
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +23,11 @@ JOBS: dict[str, Job] = {
     "priced_pull_lines": fulfilment.priced_pull_lines,
     "bulk_units_sold": fulfilment.bulk_units_sold,
     "stock_name_matches": fulfilment.stock_name_matches,
+    # pull sheets and picking
+    "scan_pull_sheets": picking.scan_pull_sheets,
+    "quarantine_pull_lines": picking.quarantine_lines,
+    "sorted_pull_sheets": picking.sorted_pull_sheets,
+    "order_first_seen_sets": picking.order_first_seen_sets,
     # pricing exports
     "latest_price_exports": catalog.latest_price_exports,
     "reprice_catalog": catalog.reprice_catalog,
@@ -36,4 +41,15 @@ JOBS: dict[str, Job] = {
     "price_moves": catalog.price_moves,
     "listing_changes": catalog.listing_changes,
     "duplicate_price_keys": catalog.duplicate_price_keys,
+    # ledgers and reports
+    "sales_in_period": ledger.sales_in_period,
+    "revenue_by_lot": ledger.revenue_by_lot,
+    "revenue_by_raw_lot": ledger.revenue_by_raw_lot,
+    "sales_by_card": ledger.sales_by_card,
+    "route_cash_entries": ledger.route_cash_entries,
+    "monthly_cash_summary": ledger.monthly_cash_summary,
+    "lot_spellings": ledger.lot_spellings,
+    "stock_on_hand_by_lot": ledger.stock_on_hand_by_lot,
+    "intake_value_by_lot": ledger.intake_value_by_lot,
+    "lot_performance": ledger.lot_performance,
 }
