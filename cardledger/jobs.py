@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.plans import catalog, fulfilment, ledger, picking
+from cardledger.plans import catalog, fulfilment, ledger, picking, runs, sets, shipping
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,4 +52,14 @@ JOBS: dict[str, Job] = {
     "stock_on_hand_by_lot": ledger.stock_on_hand_by_lot,
     "intake_value_by_lot": ledger.intake_value_by_lot,
     "lot_performance": ledger.lot_performance,
+    # runs and shipping
+    "order_cadence": runs.order_cadence,
+    "weekday_order_rates": runs.weekday_order_rates,
+    "orders_per_run": runs.orders_per_run,
+    "run_order_reconciliation": runs.run_order_reconciliation,
+    "scan_ship_exports": shipping.scan_ship_exports,
+    "envelope_text": shipping.envelope_text,
+    # set ranking
+    "intake_by_set_rank": sets.intake_by_set_rank,
+    "sets_without_rank": sets.sets_without_rank,
 }
