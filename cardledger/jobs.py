@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.plans import catalog, fulfilment, ledger, picking, runs, sets, shipping
+from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, sets, shipping
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,4 +62,15 @@ JOBS: dict[str, Job] = {
     # set ranking
     "intake_by_set_rank": sets.intake_by_set_rank,
     "sets_without_rank": sets.sets_without_rank,
+    # intake
+    "intake_batches": intake.intake_batches,
+    "merge_duplicate_scans": intake.merge_duplicate_scans,
+    "drop_below_price": intake.drop_below_price,
+    "intake_preview": intake.intake_preview,
+    "sorter_wishlist": intake.sorter_wishlist,
+    "append_intake_to_stock": intake.append_intake_to_stock,
+    "mail_body_rows": intake.mail_body_rows,
+    "mail_attachment_rows": intake.mail_attachment_rows,
+    "intake_from_mail": intake.intake_from_mail,
+    "intake_from_sorter": intake.intake_from_sorter,
 }
