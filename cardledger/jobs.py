@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, sets, shipping
+from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, sets, shipping, slips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,4 +73,11 @@ JOBS: dict[str, Job] = {
     "mail_attachment_rows": intake.mail_attachment_rows,
     "intake_from_mail": intake.intake_from_mail,
     "intake_from_sorter": intake.intake_from_sorter,
+    # packing slips
+    "slip_items": slips.slip_items,
+    "slip_rejects": slips.slip_rejects,
+    "slips_to_orders": slips.slips_to_orders,
+    "pick_list": slips.pick_list,
+    "pick_line_text": slips.pick_line_text,
+    "order_item_counts": slips.order_item_counts,
 }
