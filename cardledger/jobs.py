@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "priced_pull_lines": fulfilment.priced_pull_lines,
     "bulk_units_sold": fulfilment.bulk_units_sold,
     "stock_name_matches": fulfilment.stock_name_matches,
+    "fulfil_with_receipts": fulfilment.fulfil_with_receipts,
     # pull sheets and picking
     "scan_pull_sheets": picking.scan_pull_sheets,
     "quarantine_pull_lines": picking.quarantine_lines,
@@ -41,6 +42,9 @@ JOBS: dict[str, Job] = {
     "price_moves": catalog.price_moves,
     "listing_changes": catalog.listing_changes,
     "duplicate_price_keys": catalog.duplicate_price_keys,
+    "stock_valuation": catalog.stock_valuation,
+    "upsert_current_prices": catalog.upsert_current_prices,
+    "archive_price_snapshots": catalog.archive_price_snapshots,
     # ledgers and reports
     "sales_in_period": ledger.sales_in_period,
     "revenue_by_lot": ledger.revenue_by_lot,

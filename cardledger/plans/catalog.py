@@ -21,6 +21,7 @@ from cardledger.functions.pricing import (
     listing_price,
 )
 from cardledger.operators.asof import latest_rows
+from cardledger.session import new_work_dir
 from cardledger.sources.tables import Tables
 
 MONEY = "decimal(12,4)"
@@ -371,3 +372,137 @@ def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_price_keys(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_keys(Tables(spark, folder).price_exports)
+
+
+def stock_values(stock_rows: DataFrame, price_exports: DataFrame) -> DataFrame:
+    """Positive stock per store and set valued at the store's latest market prices.
+
+    Stock is first summed per store and card key (a partial aggregate that collapses a hot
+    key before any shuffle) and then joined one-to-one with the first price row of that key
+    in the store's latest file.
+    """
+    held = (
+        stock_rows.where(F.col("quantity") > 0)
+        .groupBy("store_id", "product_name", "set_name", "condition")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    latest = latest_rows(price_exports)
+    first = latest.groupBy("store_id", "product_name", "set_name", "condition").agg(
+        F.min_by("market_price", "row_seq").alias("market_price")
+    )
+    priced = held.join(first, ["store_id", "product_name", "set_name", "condition"], "left")
+    return priced.groupBy("store_id", "set_name").agg(
+        F.sum("units").cast("bigint").alias("units"),
+        F.coalesce(F.sum(F.col("units") * F.col("market_price")), F.lit(0)).cast("decimal(30,4)").alias("value"),
+        F.coalesce(F.sum(F.when(F.col("market_price").isNull(), F.col("units"))), F.lit(0))
+        .cast("bigint")
+        .alias("unpriced_units"),
+    )
+
+
+CURRENT_VALUES = ("product_name", "market_price", "low_price", "listing_price")
+
+
+def snapshot_listings(price_exports: DataFrame) -> DataFrame:
+    """One row per (store, snapshot, sku): the lowest-row_seq row of the sku in that file."""
+    return first_row_per_sku(price_exports, CURRENT_VALUES)
+
+
+def current_prices(listings: DataFrame) -> DataFrame:
+    """The current price table: each (store, sku) with the values of its latest listing.
+
+    A partial aggregate with ``max_by`` over snapshot dates, so the result equals merging the
+    snapshots one by one in date order, and merging a snapshot twice changes nothing.
+    """
+    latest = F.max_by(F.struct("snapshot_date", *CURRENT_VALUES), "snapshot_date").alias("_last")
+    current = listings.groupBy("store_id", "sku_id").agg(latest).select(
+        "store_id",
+        "sku_id",
+        F.col("_last.snapshot_date").alias("last_seen"),
+        *[F.col(f"_last.{c}").alias(c) for c in CURRENT_VALUES],
+    )
+    return with_listed_now(current)
+
+
+def with_listed_now(current: DataFrame) -> DataFrame:
+    """Flag the rows listed by their store's latest snapshot (the latest ``last_seen``)."""
+    newest = current.groupBy("store_id").agg(F.max("last_seen").alias("_newest"))
+    return (
+        current.drop("listed_now")
+        .join(newest, "store_id")
+        .withColumn("listed_now", F.col("last_seen") == F.col("_newest"))
+        .drop("_newest")
+    )
+
+
+def merge_snapshot(current: DataFrame, listings: DataFrame) -> DataFrame:
+    """Merge new snapshot listings into a current price table (upsert by store and sku).
+
+    A listing replaces the current row when its snapshot date is the same or later; older
+    snapshots and unlisted skus leave the row as it is. Applying the same listings twice
+    gives the same table.
+    """
+    incoming = current_prices(listings).drop("listed_now")
+    cols = ["last_seen", *CURRENT_VALUES]
+    old = current.drop("listed_now").select("store_id", "sku_id", F.struct(*cols).alias("_old"))
+    new = incoming.select("store_id", "sku_id", F.struct(*cols).alias("_new"))
+    both = old.join(new, ["store_id", "sku_id"], "full_outer")
+    take_new = F.col("_old").isNull() | (
+        F.col("_new").isNotNull() & (F.col("_new.last_seen") >= F.col("_old.last_seen"))
+    )
+    chosen = F.when(take_new, F.col("_new")).otherwise(F.col("_old"))
+    merged = both.select("store_id", "sku_id", chosen.alias("_row")).select(
+        "store_id", "sku_id", *[F.col(f"_row.{c}").alias(c) for c in cols]
+    )
+    return with_listed_now(merged)
+
+
+ARCHIVE_COLUMNS = [
+    "store_id",
+    "snapshot_date",
+    "file_name",
+    "row_seq",
+    "sku_id",
+    "product_name",
+    "set_name",
+    "condition",
+    "market_price",
+    "listing_price",
+]
+
+
+def archive_snapshots(rows: DataFrame, archive_path: str) -> None:
+    """Write pricing rows into an archive partitioned by ``snapshot_date``.
+
+    Only the dates present in ``rows`` are replaced (dynamic partition overwrite); every
+    other date stays as it is, so loading a date twice leaves the same archive.
+    """
+    (
+        rows.select(*ARCHIVE_COLUMNS)
+        .repartition("snapshot_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(archive_path)
+    )
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archive's rows; ``snapshot_date`` comes back from the partition folders."""
+    return spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+
+
+def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stock_values(t.stock_rows, t.price_exports)
+
+
+def upsert_current_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return current_prices(snapshot_listings(Tables(spark, folder).price_exports))
+
+
+def archive_price_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every pricing export into a fresh archive under the shared folder and return it."""
+    path = new_work_dir(spark, "price-archive")
+    archive_snapshots(Tables(spark, folder).price_exports, path)
+    return read_archive(spark, path)
