@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, sets, shipping, slips
+from cardledger.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -84,4 +85,11 @@ JOBS: dict[str, Job] = {
     "pick_list": slips.pick_list,
     "pick_line_text": slips.pick_line_text,
     "order_item_counts": slips.order_item_counts,
+    # streams
+    "stream_pull_sheet_ingest": streams.stream_pull_sheet_ingest,
+    "stream_fulfilment": streams.stream_fulfilment,
+    "stream_mail_intake": streams.stream_mail_intake,
+    "stream_price_snapshots": streams.stream_price_snapshots,
+    "stream_slips_to_orders": streams.stream_slips_to_orders,
+    "stream_order_cadence": streams.stream_order_cadence,
 }
