@@ -1,65 +1,74 @@
 """Running totals that stay distributed when one group holds most of the rows.
 
 A plain ``sum(...).over(Window.partitionBy(group).orderBy(...))`` sends every row of a
-group to one task. A hot card key can hold a large share of all demand lines, so the running
-total is computed in two levels instead:
+group to one task. A hot card key can hold a large share of all demand lines or stock rows,
+so running totals are computed in two levels instead:
 
-1. rows are cut into ordered chunks (for example one pull-sheet file, or a block of row
-   numbers within it); a window inside each chunk gives the local running total;
-2. the chunk totals (one row per chunk) get their own running total per group, which is
-   the offset added to every row of the chunk.
+1. the rows are range-partitioned on (group, order): Spark samples the data and cuts it
+   into ordered ranges of about equal size, so a hot group is split over many
+   consecutive partitions while small groups share one. The partition id is the row's
+   *chunk*, and a window inside each (group, chunk) gives the local running total;
+2. the chunk totals (at most one row per group and chunk) get their own running total per
+   group, which is the offset added to every row of the chunk.
 
-Only the chunk-total table is windowed per group, and it has one row per chunk, not per line.
+Only the small chunk table is windowed per whole group. Chunk ids follow the range order,
+so ordering chunks by id orders them as the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one file or batch that share a chunk; bounds the size of a level-1 window.
-CHUNK_ROWS = 100_000
+from cardledger.session import shared_dir
 
 
-def row_block(seq_col: str, rows: int = CHUNK_ROWS) -> Column:
-    """Block number of a row position, so a single huge file still splits into chunks."""
-    return F.floor(F.col(seq_col) / F.lit(rows))
+def range_chunks(df: DataFrame, order_cols: list[str], chunks: int | None = None) -> DataFrame:
+    """Add ``_chunk``: the id of the ordered range of ``order_cols`` holding the row.
+
+    ``chunks`` defaults to the session's shuffle partition count, so the cut follows the
+    cluster's parallelism. Range bounds come from a sample, so the chunked rows are
+    checkpointed to the shared folder: every later use, and every retried task, then sees
+    the same chunk ids, and the lineage before this point is cut.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order_cols).withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def running_ranges(
     df: DataFrame,
     group_cols: list[str],
-    chunk_cols: list[str],
     order_cols: list[str],
     qty_col: str,
     lo_col: str = "lo",
     hi_col: str = "hi",
+    chunks: int | None = None,
 ) -> DataFrame:
     """Give each row the half-open range ``[lo, hi)`` it occupies in its group's running total.
 
-    Rows are ordered by ``chunk_cols`` then ``order_cols`` within ``group_cols``. ``qty_col``
-    must be non-negative and non-NULL. The group and chunk columns must be non-NULL.
+    Rows are ordered by ``order_cols`` within ``group_cols``; the order must be total
+    within a group. ``qty_col`` must be non-negative and non-null. Null group values form
+    a group of their own.
     """
-    part = group_cols + chunk_cols
-    local_w = (
-        Window.partitionBy(*part)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = df.withColumn("_local_hi", F.sum(qty_col).over(local_w))
+    chunked = range_chunks(df, group_cols + order_cols, chunks)
+    part = group_cols + ["_chunk"]
+    local_w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumn("_local_hi", F.sum(qty_col).over(local_w))
 
-    totals = df.groupBy(*part).agg(F.sum(qty_col).alias("_chunk_total"))
-    offset_w = (
-        Window.partitionBy(*group_cols)
-        .orderBy(*chunk_cols)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.select(
-        *part, F.coalesce(F.sum("_chunk_total").over(offset_w), F.lit(0)).alias("_offset")
-    )
+    totals = chunked.groupBy(*part).agg(F.sum(qty_col).alias("_chunk_total"))
+    offset_w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, F.coalesce(F.sum("_chunk_total").over(offset_w), F.lit(0)).alias("_offset"))
+    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in part], "_offset")
+    same_chunk = None
+    for c in part:
+        term = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+        same_chunk = term if same_chunk is None else same_chunk & term
     return (
-        local.join(offsets, part, "inner")
+        local.join(offsets, same_chunk, "inner")
+        .drop(*[f"_o_{c}" for c in part])
         .withColumn(hi_col, (F.col("_offset") + F.col("_local_hi")).cast("bigint"))
         .withColumn(lo_col, (F.col(hi_col) - F.col(qty_col)).cast("bigint"))
-        .drop("_offset", "_local_hi")
+        .drop("_offset", "_local_hi", "_chunk")
     )

@@ -14,9 +14,10 @@ served positions ``[S_{k-1}, S_k)`` take the receipt units at the same positions
 receipt sequence, which an equi-join on (store, key, position) pairs.
 
 The running totals are computed in two levels, as in :mod:`cardledger.operators.prefix`:
-a window inside each (store, key, day) chunk, and a window over the per-chunk totals (one
-row per key and day) for the offsets. A card key that dominates the data therefore spreads
-over as many tasks as it has active days.
+the events are range-partitioned on (key, event order) into ordered chunks, a window runs
+inside each (key, chunk), and a window over the per-chunk totals (at most one row per key
+and chunk) gives the offsets and the minimum carried in from earlier chunks. A card key
+that dominates the data is therefore split over many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.parsing import normalize_lot
+from cardledger.operators.prefix import range_chunks
 
 STORE_KEY = ["store_id", "product_name", "set_name", "condition"]
 EVENT_ORDER = ["_t", "_kind", "_a", "_b"]
@@ -95,14 +97,13 @@ def sale_events(lines: DataFrame) -> DataFrame:
 def _chunked_totals(events: DataFrame) -> DataFrame:
     """Events with running receipts ``R``, demand ``D`` and running min ``M`` of (R - D) over
     sales up to and including the event (``M_prev``: strictly before), all per store and key."""
-    ev = events.withColumns(
+    ev = range_chunks(events, STORE_KEY + EVENT_ORDER).withColumns(
         {
-            "_day": F.to_date("_t"),
             "_r": F.when(F.col("_kind") == 0, F.col("qty")).otherwise(F.lit(0)),
             "_d": F.when(F.col("_kind") == 1, F.col("qty")).otherwise(F.lit(0)),
         }
     )
-    chunk = STORE_KEY + ["_day"]
+    chunk = STORE_KEY + ["_chunk"]
     upto = Window.partitionBy(*chunk).orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(*chunk).orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     gap = F.col("_lr") - F.col("_ld")
@@ -119,7 +120,7 @@ def _chunked_totals(events: DataFrame) -> DataFrame:
     )
     chunk_min = local.where(F.col("_kind") == 1).groupBy(*chunk).agg(F.min(gap).alias("_cmin"))
     chunks = per_chunk.join(chunk_min, chunk, "left")
-    prior = Window.partitionBy(*STORE_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.partitionBy(*STORE_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumns(
         {
             "_roff": F.coalesce(F.sum("_cr").over(prior), F.lit(0)),

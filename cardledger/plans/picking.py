@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.sources.pull_sheets import drop_repeats, drop_trailers, quarantine_pull_lines
+from cardledger.sources.pull_sheets import quarantine_pull_lines, sheet_rows
 from cardledger.sources.pull_sheets import scan_pull_sheets as clean_lines
 from cardledger.sources.tables import Tables
 
@@ -42,7 +42,7 @@ def pick_order(lines: DataFrame, group: str = "file_name") -> DataFrame:
 
 def sheet_lines(pull_sheets: DataFrame) -> DataFrame:
     """Pull-sheet rows without trailers, each (file_name, row_seq) once; text unparsed."""
-    return drop_trailers(drop_repeats(pull_sheets))
+    return sheet_rows(pull_sheets)
 
 
 # Jobs over the store tables of a folder.

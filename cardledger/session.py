@@ -8,6 +8,7 @@ library never invents a machine-local folder on its own.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,13 +47,20 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str =
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing jobs need a folder every executor can reach.
+    The session's setting is used as it is. Only a local session without one (a test or a
+    laptop run) gets a fresh temporary folder; a cluster session without one raises,
+    because writing jobs need a folder every executor can reach.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; writing jobs need a shared folder for their output"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; writing jobs need a shared folder for their output"
+            )
+        folder = tempfile.mkdtemp(prefix="cardledger-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder
 
 

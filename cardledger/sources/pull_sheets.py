@@ -8,7 +8,7 @@ and parses the quantity text into whole units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.parsing import parse_release_time, parse_units
@@ -17,26 +17,24 @@ LINE_KEY = ["file_name", "row_seq"]
 
 
 def drop_repeats(df: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
-    """Keep one row per key. Rows equal on the key are exact copies, so any one will do.
-
-    Runs as a hash aggregate with a map-side partial step, so repeated rows are collapsed
-    before the shuffle.
-    """
+    """Keep one row per key. Rows equal on the key are exact copies, so any one will do."""
     return df.dropDuplicates(key)
 
 
 def drop_trailers(df: DataFrame, file_col: str = "file_name", seq_col: str = "row_seq") -> DataFrame:
-    """Drop the row with the largest row_seq of every file, whatever it holds.
+    """Drop the row with the largest row_seq of every file, whatever it holds."""
+    last = F.max(seq_col).over(Window.partitionBy(file_col))
+    return df.withColumn("_last_seq", last).where(F.col(seq_col) < F.col("_last_seq")).drop("_last_seq")
+
 
-    The per-file maximum is a partial aggregate (one row per file), joined back on the file
-    name. When that table is small, adaptive execution turns the join into a broadcast.
+def sheet_rows(pull_sheets: DataFrame) -> DataFrame:
+    """Pull-sheet rows without each file's trailer and with exact copies once.
+
+    One shuffle by file name serves both steps: the per-file maximum is a window over the
+    file, and the copies are then removed by a hash ``distinct`` that reuses the same
+    partitioning (a file is one run's sheet, so no partition grows with the data).
     """
-    last = df.groupBy(file_col).agg(F.max(seq_col).alias("_last_seq"))
-    return (
-        df.join(last, file_col, "inner")
-        .where(F.col(seq_col) < F.col("_last_seq"))
-        .drop("_last_seq")
-    )
+    return drop_trailers(pull_sheets).distinct()
 
 
 def pull_lines(pull_sheets: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def pull_lines(pull_sheets: DataFrame) -> DataFrame:
     ``units`` is NULL when the quantity is not a number; a line sells
     ``greatest(units, 0)`` units, and lines with ``units < 1`` sell nothing.
     """
-    return drop_trailers(drop_repeats(pull_sheets)).withColumn("units", parse_units("quantity"))
+    return sheet_rows(pull_sheets).withColumn("units", parse_units("quantity"))
 
 
 def scan_pull_sheets(pull_sheets: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def quarantine_pull_lines(pull_sheets: DataFrame) -> DataFrame:
     Reasons in order: 'no_product' (name NULL or blank), 'bad_quantity' (quantity not a
     number), 'fraction' (a number with a fractional part), 'not_positive' (below 1).
     """
-    lines = drop_trailers(drop_repeats(pull_sheets))
+    lines = sheet_rows(pull_sheets)
     qty_text = F.regexp_replace(F.col("quantity"), r"^\s+|\s+$", "")
     qty = qty_text.try_cast("decimal(38,10)")
     name = F.regexp_replace(F.col("product_name"), r"^\s+|\s+$", "")
