@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "bulk_units_sold": fulfilment.bulk_units_sold,
     "stock_name_matches": fulfilment.stock_name_matches,
     "fulfil_with_receipts": fulfilment.fulfil_with_receipts,
+    "replayed_stock": fulfilment.replayed_stock,
     # pull sheets and picking
     "scan_pull_sheets": picking.scan_pull_sheets,
     "quarantine_pull_lines": picking.quarantine_lines,
