@@ -1,0 +1,143 @@
+"""Page text of PDF files, read in parallel with one task per group of files.
+
+Files are loaded with Spark's ``binaryFile`` source and turned into one row per page by
+``mapInPandas``, which hands each task a batch of files. The page extractor is a function
+``bytes -> list[str]``; the default reads the text layer of simple PDFs (text drawn with the
+``Tj``, ``TJ``, ``'`` and ``"`` operators, streams plain or Flate-compressed, literal
+strings in WinAnsi or hex strings in UTF-16), which is how packing slips are printed. A
+caller with other PDFs passes its own extractor.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+import zlib
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+PAGE_DDL = "doc string, page_no int, text string"
+
+_OBJ = re.compile(rb"(\d+)\s+0\s+obj(.*?)endobj", re.S)
+_REF = rb"(\d+)\s+0\s+R"
+_TOKEN = re.compile(rb"\((?:\\.|[^\\)])*\)|<[0-9A-Fa-f\s]*>|\[|\]|/[^\s/\[\]()<>]+|[^\s\[\]()<>/]+", re.S)
+_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"(": b"(", b")": b")", b"\\": b"\\"}
+
+
+def _objects(data: bytes) -> dict[int, bytes]:
+    return {int(m.group(1)): m.group(2) for m in _OBJ.finditer(data)}
+
+
+def _stream(body: bytes) -> bytes:
+    m = re.search(rb"stream\r?\n(.*?)\r?\nendstream", body, re.S)
+    if not m:
+        return b""
+    raw = m.group(1)
+    return zlib.decompress(raw) if b"/FlateDecode" in body[: m.start()] else raw
+
+
+def _page_refs(objs: dict[int, bytes], ref: int) -> list[int]:
+    body = objs.get(ref, b"")
+    if re.search(rb"/Type\s*/Pages\b", body):
+        kids = re.search(rb"/Kids\s*\[(.*?)\]", body, re.S)
+        return [p for k in re.findall(_REF, kids.group(1) if kids else b"") for p in _page_refs(objs, int(k))]
+    return [ref] if re.search(rb"/Type\s*/Page\b", body) else []
+
+
+def _literal(token: bytes) -> str:
+    out, i, body = bytearray(), 0, token[1:-1]
+    while i < len(body):
+        ch = body[i : i + 1]
+        if ch == b"\\" and i + 1 < len(body):
+            nxt = body[i + 1 : i + 2]
+            octal = re.match(rb"[0-7]{1,3}", body[i + 1 : i + 4])
+            if octal:
+                out.append(int(octal.group(0), 8) & 0xFF)
+                i += 1 + len(octal.group(0))
+                continue
+            out += _ESCAPES.get(nxt, nxt)
+            i += 2
+            continue
+        out += ch
+        i += 1
+    return bytes(out).decode("cp1252", errors="replace")
+
+
+def _hex(token: bytes) -> str:
+    raw = bytes.fromhex(re.sub(rb"\s", b"", token[1:-1]).decode())
+    if raw.startswith(b"\xfe\xff"):
+        return raw[2:].decode("utf-16-be", errors="replace")
+    return raw.decode("cp1252", errors="replace")
+
+
+def _content_text(content: bytes) -> str:
+    """Text drawn by one page's content stream; each move to a new text line after the
+    first drawn string becomes a line break."""
+    parts: list[str] = []
+    operands: list[object] = []
+    array: list[str] | None = None
+    for token in _TOKEN.findall(content):
+        if token.startswith(b"("):
+            (array if array is not None else operands).append(_literal(token))
+        elif token.startswith(b"<"):
+            (array if array is not None else operands).append(_hex(token))
+        elif token == b"[":
+            array = []
+        elif token == b"]":
+            operands.append("".join(array or []))
+            array = None
+        elif array is not None:
+            continue
+        elif token in (b"Tj", b"TJ"):
+            parts.append(next((o for o in reversed(operands) if isinstance(o, str)), ""))
+            operands = []
+        elif token in (b"'", b'"'):
+            parts.append("\n" + next((o for o in reversed(operands) if isinstance(o, str)), ""))
+            operands = []
+        elif token in (b"T*", b"Tm"):
+            if parts:
+                parts.append("\n")
+            operands = []
+        elif token in (b"Td", b"TD"):
+            if parts and len(operands) >= 2 and operands[-1] not in (b"0", b"0.0"):
+                parts.append("\n")
+            operands = []
+        elif re.fullmatch(rb"[A-Za-z*]+", token):
+            operands = []
+        else:
+            operands.append(token)
+    return "".join(parts)
+
+
+def text_layer_pages(data: bytes) -> list[str]:
+    """Page texts of a simple PDF, in page order."""
+    objs = _objects(data)
+    catalog = next((n for n, b in objs.items() if re.search(rb"/Type\s*/Catalog\b", b)), None)
+    root = re.search(rb"/Pages\s+" + _REF, objs.get(catalog, b"")) if catalog is not None else None
+    pages = _page_refs(objs, int(root.group(1))) if root else []
+    texts = []
+    for ref in pages:
+        contents = re.search(rb"/Contents\s*(\[[^\]]*\]|\d+\s+0\s+R)", objs[ref])
+        streams = [int(r) for r in re.findall(_REF, contents.group(1))] if contents else []
+        texts.append("".join(_content_text(_stream(objs.get(s, b""))) for s in streams))
+    return texts
+
+
+def scan_pdfs(
+    spark: SparkSession, path: str, extract_pages: Callable[[bytes], list[str]] = text_layer_pages
+) -> DataFrame:
+    """One row per page of every ``*.pdf`` file under ``path``: doc (file name), page_no, text."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(path).select("path", "content")
+
+    def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                (os.path.basename(p), n, text)
+                for p, content in zip(batch["path"], batch["content"])
+                for n, text in enumerate(extract_pages(bytes(content)), start=1)
+            ]
+            yield pd.DataFrame(rows, columns=["doc", "page_no", "text"])
+
+    return files.mapInPandas(pages, PAGE_DDL)
