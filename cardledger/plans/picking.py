@@ -40,6 +40,15 @@ def pick_order(lines: DataFrame, group: str = "file_name") -> DataFrame:
     return ranked.withColumn("position", F.row_number().over(w).cast("bigint"))
 
 
+FRONT_COLUMNS = ["set_name", "quantity", "product_name", "condition"]
+
+
+def front_columns(df: DataFrame, front: list[str] = FRONT_COLUMNS) -> DataFrame:
+    """Move set, quantity, name and condition to the front; other columns keep their order."""
+    present = [c for c in front if c in df.columns]
+    return df.select(*present, *[c for c in df.columns if c not in present])
+
+
 def sheet_lines(pull_sheets: DataFrame) -> DataFrame:
     """Pull-sheet rows without trailers, each (file_name, row_seq) once; text unparsed."""
     return sheet_rows(pull_sheets)
