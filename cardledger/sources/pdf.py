@@ -31,11 +31,18 @@ def _objects(data: bytes) -> dict[int, bytes]:
 
 
 def _stream(body: bytes) -> bytes:
-    m = re.search(rb"stream\r?\n(.*?)\r?\nendstream", body, re.S)
-    if not m:
+    """The decoded data of a stream object; its direct /Length bounds the data when given."""
+    start = re.search(rb"stream\r?\n", body)
+    if not start:
         return b""
-    raw = m.group(1)
-    return zlib.decompress(raw) if b"/FlateDecode" in body[: m.start()] else raw
+    head = body[: start.start()]
+    length = re.search(rb"/Length\s+(\d+)(?!\s+\d+\s+R)", head)
+    if length:
+        raw = body[start.end() : start.end() + int(length.group(1))]
+    else:
+        end = body.rfind(b"endstream")
+        raw = body[start.end() : end].rstrip(b"\r\n")
+    return zlib.decompress(raw) if b"/FlateDecode" in head else raw
 
 
 def _page_refs(objs: dict[int, bytes], ref: int) -> list[int]:
