@@ -156,7 +156,9 @@ def replay_lines(lines: DataFrame, opening_stock: DataFrame, intake_rows: DataFr
     receipts = receipt_events(opening_stock, intake_rows)
     sales = sale_events(lines)
     events = receipts.unionByName(sales, allowMissingColumns=True)
-    totals = _chunked_totals(events)
+    # Both outputs read the running totals; writing them once to the shared folder keeps
+    # the windows from being computed twice and cuts the lineage here.
+    totals = _chunked_totals(events).drop("_r", "_d", "_lr", "_ld", "_lmin", "_lmin_prev").checkpoint(eager=True)
     served_hi = F.col("D") + F.col("M")
     served_lo = F.col("D") - F.col("qty") + F.col("M_prev")
     sale_rows = totals.where(F.col("_kind") == 1).select(
