@@ -3,9 +3,9 @@
 * Ledgers are partitioned by the batch that produced them (run, message, intake batch);
   writing a batch replaces only its own partitions (dynamic partition overwrite), so a
   rerun of a batch leaves the same ledger.
-* Stock is written as a new version per fulfilment batch. A version counts only once its
-  commit record exists, and the commit record is written after the sales of that batch,
-  so readers never see stock that is ahead of the sales ledger.
+* Stock is written as a new version per fulfilment batch. A version counts only once the
+  commit record points at it, and that record is written after the sales and the stock of
+  the batch, so readers never see stock that is ahead of the sales ledger.
 * Appends that must not repeat (intake into stock, runs into the order log) first drop
   the keys already present.
 """
@@ -13,15 +13,11 @@
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"/v=(\d+)/")
-
-
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -49,16 +45,15 @@ def commit_fulfilment(units: DataFrame, closing_stock: DataFrame, root: str, ver
     closing_stock.write.mode("overwrite").parquet(os.path.join(root, "stock", f"v={version}"))
     spark = units.sparkSession
     marker = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
-    marker.write.mode("overwrite").parquet(os.path.join(root, "commits", f"v={version}"))
+    marker.write.mode("overwrite").parquet(os.path.join(root, "committed"))
 
 
 def committed_stock(spark: SparkSession, root: str, opening_stock: DataFrame) -> DataFrame:
     """Stock of the newest committed version, or the opening stock before the first commit."""
-    commits = _try_read(spark, os.path.join(root, "commits"))
-    versions = [int(m.group(1)) for f in commits.inputFiles() if (m := _VERSION.search(f))] if commits else []
-    if not versions:
+    marker = _try_read(spark, os.path.join(root, "committed"))
+    if marker is None:
         return opening_stock
-    return spark.read.parquet(os.path.join(root, "stock", f"v={max(versions)}"))
+    return spark.read.parquet(os.path.join(root, "stock", f"v={marker.first()['version']}"))
 
 
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame | None:

@@ -13,11 +13,11 @@ from the same state and a reader trusts only versions whose batch completed.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger.schemas import schema
 
@@ -78,8 +78,17 @@ def state_path(work_dir: str, table: str, version: int) -> str:
 
 
 def write_state(df: DataFrame, work_dir: str, table: str, version: int) -> None:
-    """Write state version ``version`` (one per micro-batch, written after the batch's output)."""
+    """Write state version ``version`` (one per micro-batch, written after the batch's output),
+    then point the table's ``latest`` marker at it."""
     df.write.mode("overwrite").parquet(state_path(work_dir, table, version))
+    spark = df.sparkSession
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(
+        _latest_path(work_dir, table)
+    )
+
+
+def _latest_path(work_dir: str, table: str) -> str:
+    return os.path.join(work_dir, STATE_DIR, f"{table}-latest")
 
 
 def read_state(spark: SparkSession, work_dir: str, table: str, version: int, initial: DataFrame) -> DataFrame:
@@ -97,15 +106,15 @@ def read_state(spark: SparkSession, work_dir: str, table: str, version: int, ini
 
 
 def latest_state(spark: SparkSession, work_dir: str, table: str, initial: DataFrame) -> DataFrame:
-    """The newest state version written so far, or ``initial`` when no batch has run."""
-    found = _try_read(spark, os.path.join(work_dir, STATE_DIR, table))
-    if found is None:
-        return initial
-    versions = [int(m.group(1)) for f in found.inputFiles() if (m := _VERSION.search(f))]
-    return read_state(spark, work_dir, table, max(versions), initial) if versions else initial
-
+    """The newest state version written so far, or ``initial`` when no batch has run.
 
-_VERSION = re.compile(r"/v=(\d+)/")
+    The version comes from a one-row marker, so finding it does not list the files of
+    every earlier version.
+    """
+    marker = _try_read(spark, _latest_path(work_dir, table))
+    if marker is None:
+        return initial
+    return read_state(spark, work_dir, table, marker.first()["version"], initial)
 
 
 def _try_read(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame | None:
