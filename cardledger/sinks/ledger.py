@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
