@@ -169,9 +169,21 @@ def mail_intake(
     )
 
 
+def priced_sorter_records(mailbox: DataFrame, lot: int = 0) -> DataFrame:
+    """Attachment records with ``quantity``, ``lot`` and a live-policy ``new_price``."""
+    return mail_attachment_records(mailbox).select(
+        "*",
+        F.col("add_quantity").alias("quantity"),
+        F.lit(lot).cast("int").alias("lot"),
+        listing_price(F.col("market_price"), F.col("low_price"), pricing_quantity(), LIVE_POLICY).alias(
+            "new_price"
+        ),
+    )
+
+
 def sorter_intake(mailbox: DataFrame, lot: int = 0) -> DataFrame:
     """Sorter intake: attachment records priced under the live policy and tagged with ``lot``."""
-    return mail_attachment_records(mailbox).select(
+    return priced_sorter_records(mailbox, lot).select(
         "message_id",
         "line_no",
         "store_id",
@@ -179,11 +191,9 @@ def sorter_intake(mailbox: DataFrame, lot: int = 0) -> DataFrame:
         "product_name",
         "set_name",
         "condition",
-        F.col("add_quantity").alias("quantity"),
-        F.lit(lot).cast("int").alias("lot"),
-        listing_price(F.col("market_price"), F.col("low_price"), pricing_quantity(), LIVE_POLICY).alias(
-            "new_price"
-        ),
+        "quantity",
+        "lot",
+        "new_price",
     )
 
 

@@ -49,12 +49,24 @@ def commit_fulfilment(units: DataFrame, closing_stock: DataFrame, root: str, ver
     marker.write.mode("overwrite").parquet(os.path.join(root, "committed"))
 
 
-def committed_stock(spark: SparkSession, root: str, opening_stock: DataFrame) -> DataFrame:
-    """Stock of the newest committed version, or the opening stock before the first commit."""
+def committed_stock(
+    spark: SparkSession, root: str, opening_stock: DataFrame, before: int | None = None
+) -> DataFrame:
+    """Stock of the newest committed version (below ``before`` when given), or the opening
+    stock before the first commit.
+
+    Versions are consecutive, so a rerun of version ``n`` reads version ``n - 1`` and never
+    the version it is about to rewrite.
+    """
     marker = _try_read(spark, os.path.join(root, "committed"))
     if marker is None:
         return opening_stock
-    return spark.read.parquet(os.path.join(root, "stock", f"v={marker.first()['version']}"))
+    version = marker.first()["version"]
+    if before is not None:
+        version = min(version, before - 1)
+    if version < 0:
+        return opening_stock
+    return spark.read.parquet(os.path.join(root, "stock", f"v={version}"))
 
 
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame | None:
