@@ -62,3 +62,4 @@ def test_stock_is_conserved(spark, sf001):
     served = JOBS["fulfil_orders"](spark, sf001).where("not shortfall").groupBy(*key).agg(F.count("*").alias("s"))
     joined = opening.join(left, key, "left").join(served, key, "left").fillna(0, ["c", "s"])
     assert joined.where(F.col("o") != F.col("c") + F.col("s")).count() == 0
+
