@@ -58,6 +58,7 @@ JOBS: dict[str, Job] = {
     "stock_on_hand_by_lot": ledger.stock_on_hand_by_lot,
     "intake_value_by_lot": ledger.intake_value_by_lot,
     "lot_performance": ledger.lot_performance,
+    "lot_sell_through": ledger.lot_sell_through,
     # runs and shipping
     "order_cadence": runs.order_cadence,
     "weekday_order_rates": runs.weekday_order_rates,

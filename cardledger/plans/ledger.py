@@ -191,6 +191,27 @@ def lot_returns(sales: DataFrame, intake_rows: DataFrame) -> DataFrame:
     )
 
 
+def sell_through(sales: DataFrame, intake_rows: DataFrame) -> DataFrame:
+    """Per store and lot: units received at intake, units sold in the period, and the share sold.
+
+    Both sides are reduced to one row per (store, lot) before the full outer join.
+    """
+    sold = sales.groupBy("store_id", "lot").agg(F.count(F.lit(1)).alias("units_sold"))
+    received = intake_rows.groupBy("store_id", F.col("lot").cast("int").alias("lot")).agg(
+        F.coalesce(F.sum("add_quantity"), F.lit(0)).alias("units_received")
+    )
+    joined = sold.join(received, ["store_id", "lot"], "full_outer")
+    got = F.coalesce("units_received", F.lit(0)).cast("bigint")
+    out = F.coalesce("units_sold", F.lit(0)).cast("bigint")
+    return joined.select(
+        "store_id",
+        "lot",
+        got.alias("units_received"),
+        out.alias("units_sold"),
+        F.when(got > 0, out.cast("double") / got.cast("double")).alias("sell_through"),
+    )
+
+
 # Jobs over the store tables of a folder.
 
 
@@ -239,3 +260,8 @@ def intake_value_by_lot(spark: SparkSession, folder: str) -> DataFrame:
 def lot_performance(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return lot_returns(period_sales(t.unit_ledger), t.intake_rows)
+
+
+def lot_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return sell_through(period_sales(t.unit_ledger), t.intake_rows)
