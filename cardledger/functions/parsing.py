@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 MONEY = "decimal(12,4)"
 ROUNDED_MONEY = "decimal(18,2)"
 
-# Leading and trailing white space, the way Python's str.strip sees it
-# (Spark's trim only removes spaces).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space the way Python's str.strip sees it in these exports (Spark's trim only
+# removes spaces).
+_SPACE = " \t\n\r\x0b\x0c"
 # White space and dollar signs at either end of a money cell.
 _EDGE_MONEY = r"^[\s$]+|[\s$]+$"
 
 
 def strip(col: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) from both ends of a string."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_SPACE))
 
 
 def _c(col: Column | str) -> Column:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardledger.functions.parsing import ROUNDED_MONEY
+from cardledger.functions.parsing import MONEY, ROUNDED_MONEY
 
 
 def _dec(value: str | Decimal) -> Column:
@@ -92,8 +92,4 @@ def listing_price(
 
 def floor_price(market: Column, floor: str | Decimal = "0.10") -> Column:
     """Market price, but never under the floor; a missing market price gives the floor."""
-    return F.coalesce(F.greatest(market, _dec(floor)), _dec(floor)).cast(market_type())
-
-
-def market_type() -> str:
-    return "decimal(12,4)"
+    return F.coalesce(F.greatest(market, _dec(floor)), _dec(floor)).cast(MONEY)
