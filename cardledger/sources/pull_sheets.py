@@ -30,11 +30,23 @@ def drop_trailers(df: DataFrame, file_col: str = "file_name", seq_col: str = "ro
 def sheet_rows(pull_sheets: DataFrame) -> DataFrame:
     """Pull-sheet rows without each file's trailer and with exact copies once.
 
-    One shuffle by file name serves both steps: the per-file maximum is a window over the
-    file, and the copies are then removed by a hash ``distinct`` that reuses the same
-    partitioning (a file is one run's sheet, so no partition grows with the data).
+    One shuffle by file name serves both steps: within a file, ordered by row_seq, the
+    per-file maximum marks the trailer and copies sit next to each other, so a row equal in
+    row_seq to the one before it is dropped (copies are equal in every column). A file is
+    one run's sheet, so no partition grows with the data.
     """
-    return drop_trailers(pull_sheets).distinct()
+    by_file = Window.partitionBy("file_name")
+    in_order = by_file.orderBy("row_seq")
+    return (
+        pull_sheets.withColumns(
+            {"_last_seq": F.max("row_seq").over(by_file), "_prev_seq": F.lag("row_seq").over(in_order)}
+        )
+        .where(
+            (F.col("row_seq") < F.col("_last_seq"))
+            & (F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("row_seq")))
+        )
+        .drop("_last_seq", "_prev_seq")
+    )
 
 
 def pull_lines(pull_sheets: DataFrame) -> DataFrame:
