@@ -69,7 +69,7 @@ def write_batch(df: DataFrame, work_dir: str, table: str, batch_id: int) -> None
 
 def read_output(spark: SparkSession, work_dir: str, table: str, ddl: str) -> DataFrame:
     """All micro-batch outputs of ``table``; empty with schema ``ddl`` before the first batch."""
-    found = _try_read(spark, os.path.join(work_dir, OUTPUT_DIR, table), ddl)
+    found = try_read(spark, os.path.join(work_dir, OUTPUT_DIR, table), ddl)
     return found if found is not None else spark.createDataFrame([], ddl)
 
 
@@ -99,7 +99,7 @@ def read_state(spark: SparkSession, work_dir: str, table: str, version: int, ini
     """
     if version < 0:
         return initial
-    found = _try_read(spark, state_path(work_dir, table, version))
+    found = try_read(spark, state_path(work_dir, table, version))
     if found is None:
         raise RuntimeError(f"state {table} version {version} is missing under {work_dir}")
     return found
@@ -111,13 +111,13 @@ def latest_state(spark: SparkSession, work_dir: str, table: str, initial: DataFr
     The version comes from a one-row marker, so finding it does not list the files of
     every earlier version.
     """
-    marker = _try_read(spark, _latest_path(work_dir, table))
+    marker = try_read(spark, _latest_path(work_dir, table))
     if marker is None:
         return initial
     return read_state(spark, work_dir, table, marker.first()["version"], initial)
 
 
-def _try_read(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame | None:
+def try_read(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame | None:
     reader = spark.read.schema(ddl) if ddl else spark.read
     try:
         return reader.parquet(path)

@@ -1,0 +1,148 @@
+"""Stock carried between fulfilment micro-batches, rewritten only where a batch sells.
+
+The stock state is laid out by store and by a hash bucket of the card key; each store gets
+about one bucket per million opening stock rows (at least one), fixed when the state is
+created, so small stores stay in one folder and large ones split::
+
+    <work>/state/stock/v=<k>/store_id=<s>/bucket=<b>/    rows of partition (s, b), version k
+    <work>/state/stock_manifest/m=<k>/                   one row per (store_id, bucket):
+                                                         the version holding it and its rows
+
+Version 0 is the opening stock, laid out once. Micro-batch ``n`` reads manifest ``n``,
+loads only the partitions its pull-sheet lines touch, writes their closing stock as
+version ``n + 1`` and then manifest ``n + 1`` (the old manifest with the touched partitions
+pointed at the new version). A replay of batch ``n`` reads the same manifest ``n`` and
+rewrites the same version, so nothing is sold twice, and a batch's cost follows the stock
+of the partitions it touches rather than the whole stock.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardledger.streaming import runner
+
+# Opening stock rows per bucket, and the most buckets one store gets: a batch touching a
+# few card keys of a large store rewrites only those keys' buckets.
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 4096
+
+STOCK_COLUMNS = ["store_id", "batch_id", "row_seq", "product_name", "set_name", "condition", "quantity", "lot"]
+STOCK_READ_DDL = (
+    "batch_id bigint, row_seq bigint, product_name string, set_name string, condition string, quantity bigint, "
+    "lot string, v int, store_id bigint, bucket int"
+)
+MANIFEST_DDL = "store_id bigint, bucket int, v int, rows bigint"
+LAYOUT_DDL = "store_id bigint, buckets int"
+
+
+def key_bucket(buckets: Column) -> Column:
+    """The hash bucket of a row's card key (product, set, condition) among ``buckets``."""
+    return F.pmod(F.xxhash64("product_name", "set_name", "condition"), F.coalesce(buckets, F.lit(1))).cast("int")
+
+
+class StockState:
+    """Versioned, partitioned stock of one fulfilment stream under ``work_dir``."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, opening_stock: DataFrame):
+        self.spark = spark
+        self.root = os.path.join(work_dir, runner.STATE_DIR, "stock")
+        self.manifests = os.path.join(work_dir, runner.STATE_DIR, "stock_manifest")
+        self.layout_path = os.path.join(work_dir, runner.STATE_DIR, "stock_layout")
+        self.work_dir = work_dir
+        self.opening = opening_stock.select(*STOCK_COLUMNS)
+
+    def layout(self) -> DataFrame:
+        """Buckets per store (one row per store), written once from the opening stock."""
+        found = runner.try_read(self.spark, self.layout_path, LAYOUT_DDL)
+        if found is not None:
+            return found
+        sizes = self.opening.groupBy("store_id").count()
+        buckets = F.least(F.lit(MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(BUCKET_ROWS))))
+        sizes.select("store_id", buckets.cast("int").alias("buckets")).write.mode("overwrite").parquet(self.layout_path)
+        return self.spark.read.schema(LAYOUT_DDL).parquet(self.layout_path)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``bucket`` of their card key; stores new to the state have one bucket."""
+        return rows.join(self.layout(), "store_id", "left").withColumn("bucket", key_bucket(F.col("buckets"))).drop(
+            "buckets"
+        )
+
+    def _manifest_path(self, k: int) -> str:
+        return os.path.join(self.manifests, f"m={k}")
+
+    def manifest(self, k: int) -> DataFrame:
+        """Manifest ``k``; version 0 is created from the opening stock on first use."""
+        found = runner.try_read(self.spark, self._manifest_path(k), MANIFEST_DDL)
+        if found is not None:
+            return found
+        if k != 0:
+            raise RuntimeError(f"stock manifest {k} is missing under {self.manifests}")
+        self._write_version(self.opening, 0)
+        counts = self.with_bucket(self.opening).groupBy("store_id", "bucket").count()
+        first = counts.select("store_id", "bucket", F.lit(0).alias("v"), F.col("count").alias("rows"))
+        self._write_manifest(first, 0)
+        return self.spark.read.schema(MANIFEST_DDL).parquet(self._manifest_path(0))
+
+    def _write_version(self, rows: DataFrame, v: int) -> None:
+        (
+            self.with_bucket(rows)
+            .repartition("store_id", "bucket")
+            .write.mode("overwrite")
+            .partitionBy("store_id", "bucket")
+            .parquet(os.path.join(self.root, f"v={v}"))
+        )
+
+    def _write_manifest(self, manifest: DataFrame, k: int) -> None:
+        manifest.write.mode("overwrite").parquet(self._manifest_path(k))
+        self.spark.range(1).select(F.lit(k).alias("version")).write.mode("overwrite").parquet(
+            os.path.join(self.work_dir, runner.STATE_DIR, "stock_manifest-latest")
+        )
+
+    def _read_partitions(self, entries: DataFrame) -> DataFrame:
+        """Rows of the listed (store_id, bucket, v) partitions that hold any rows.
+
+        The partition list is small metadata (at most one entry per store and bucket), so it
+        is gathered to name the folders to read; only those folders are listed.
+        """
+        wanted = entries.where(F.col("rows") > 0).select("store_id", "bucket", "v").collect()
+        if not wanted:
+            return self.spark.createDataFrame([], STOCK_READ_DDL).select(*STOCK_COLUMNS)
+        paths = [os.path.join(self.root, f"v={r.v}", f"store_id={r.store_id}", f"bucket={r.bucket}") for r in wanted]
+        return (
+            self.spark.read.schema(STOCK_READ_DDL)
+            .option("basePath", self.root)
+            .parquet(*paths)
+            .select(*STOCK_COLUMNS)
+        )
+
+    def touched(self, lines: DataFrame) -> DataFrame:
+        """The (store_id, bucket) partitions a batch's lines sell from."""
+        return self.with_bucket(lines.select("store_id", "product_name", "set_name", "condition")).select(
+            "store_id", "bucket"
+        ).distinct()
+
+    def read(self, k: int, touched: DataFrame) -> DataFrame:
+        """Stock of the touched partitions as of manifest ``k``."""
+        return self._read_partitions(self.manifest(k).join(touched, ["store_id", "bucket"], "left_semi"))
+
+    def write(self, k: int, closing: DataFrame, touched: DataFrame) -> None:
+        """Record the touched partitions' closing stock as version ``k + 1`` and manifest ``k + 1``."""
+        new_v = k + 1
+        self._write_version(closing.select(*STOCK_COLUMNS), new_v)
+        counts = self.with_bucket(closing).groupBy("store_id", "bucket").count()
+        updated = touched.join(counts, ["store_id", "bucket"], "left").select(
+            "store_id", "bucket", F.lit(new_v).alias("v"), F.coalesce("count", F.lit(0)).cast("bigint").alias("rows")
+        )
+        kept = self.manifest(k).join(touched, ["store_id", "bucket"], "left_anti")
+        self._write_manifest(kept.unionByName(updated), new_v)
+
+    def current(self) -> DataFrame:
+        """The whole stock as of the newest manifest (the opening stock before any batch)."""
+        marker = runner.try_read(self.spark, os.path.join(self.work_dir, runner.STATE_DIR, "stock_manifest-latest"))
+        if marker is None:
+            return self.opening
+        return self._read_partitions(self.manifest(marker.first()["version"]))

@@ -73,13 +73,16 @@ def _run_in_phases(spark, sf001, name, group_col, order_cols, start, result, par
 def test_fulfilment_stream_equals_batch(spark, sf001):
     stock = read_table(spark, sf001, "stock_rows")
     prices = read_table(spark, sf001, "price_exports")
-    got, _ = _run_in_phases(
+    got, work = _run_in_phases(
         spark, sf001, "pull_sheets", "file_name", ["arrived_at", "file_name"],
         lambda s, w: jobs.start_fulfilment(s, stock, prices, w), jobs.fulfilment_result,
     )
     want = fulfilment.fulfil_orders(spark, sf001)
     cols = want.columns
     assert _rows(got, cols) == _rows(want, cols)
+    left = jobs.fulfilment_stock(spark, work, stock)
+    want_left = fulfilment.closing_stock(spark, sf001)
+    assert _rows(left, want_left.columns) == _rows(want_left, want_left.columns)
 
 
 def test_pull_sheet_stream_equals_batch(spark, sf001):
