@@ -4,10 +4,10 @@ Every stream reads files with the Structured Streaming file source, which record
 checkpoint which files each micro-batch consumed; input files are never deleted or moved.
 Micro-batches are handled in ``foreachBatch``: each writes its output under a folder named
 by its batch id (``batch=<id>``) with overwrite, so a replayed batch replaces its own output
-instead of adding to it. State carried from batch to batch (remaining stock, the last run
-of every store, the current price table) is written as one version per batch id; batch
-``n`` reads version ``n - 1`` and writes version ``n`` last, so a replay of ``n`` starts
-from the same state and a reader trusts only versions whose batch completed.
+instead of adding to it. Small state carried from batch to batch (the last run of every
+store) is written as one version per batch id; batch ``n`` reads version ``n - 1`` and
+writes version ``n`` last, so a replay of ``n`` starts from the same state. Large state
+(stock, current prices) is versioned by partition instead, see :mod:`.state`.
 """
 
 from __future__ import annotations

@@ -1,0 +1,200 @@
+"""State carried between micro-batches, rewritten only in the partitions a batch touches.
+
+Stock (for fulfilment) and the current price table (for price snapshots) are kept this way.
+
+The stock state is laid out by store and by a hash bucket of the card key; each store gets
+about one bucket per million opening stock rows (at least one), fixed when the state is
+created, so small stores stay in one folder and large ones split::
+
+    <work>/state/stock/v=<k>/store_id=<s>/bucket=<b>/    rows of partition (s, b), version k
+    <work>/state/stock_manifest/m=<k>/                   one row per (store_id, bucket):
+                                                         the version holding it and its rows
+
+Version 0 is the opening stock, laid out once. Micro-batch ``n`` reads manifest ``n``,
+loads only the partitions its pull-sheet lines touch, writes their closing stock as
+version ``n + 1`` and then manifest ``n + 1`` (the old manifest with the touched partitions
+pointed at the new version). A replay of batch ``n`` reads the same manifest ``n`` and
+rewrites the same version, so nothing is sold twice, and a batch's cost follows the stock
+of the partitions it touches rather than the whole stock.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardledger.streaming import runner
+
+# Opening stock rows per bucket, and the most buckets one store gets: a batch touching a
+# few card keys of a large store rewrites only those keys' buckets.
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 4096
+
+STOCK_COLUMNS = ["store_id", "batch_id", "row_seq", "product_name", "set_name", "condition", "quantity", "lot"]
+STOCK_READ_DDL = (
+    "batch_id bigint, row_seq bigint, product_name string, set_name string, condition string, quantity bigint, "
+    "lot string, v int, store_id bigint, bucket int"
+)
+MANIFEST_DDL = "store_id bigint, bucket int, v int, rows bigint"
+LAYOUT_DDL = "store_id bigint, buckets int"
+
+
+def key_bucket(buckets: Column) -> Column:
+    """The hash bucket of a row's card key (product, set, condition) among ``buckets``."""
+    return F.pmod(F.xxhash64("product_name", "set_name", "condition"), F.coalesce(buckets, F.lit(1))).cast("int")
+
+
+class VersionedPartitions:
+    """A table kept as versions of partitions, with a manifest naming each partition's version.
+
+    ``partition_cols`` name the folders; ``assign`` adds them to rows that lack them (by
+    default the rows already carry them). Version 0 holds ``initial``. Writing version
+    ``k + 1`` rewrites only the partitions listed as touched; the others keep pointing at
+    their earlier version.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, name: str, columns: list[str], read_ddl: str,
+                 partition_cols: list[str], initial: DataFrame):
+        self.spark = spark
+        self.work_dir = work_dir
+        self.name = name
+        self.columns = columns
+        self.read_ddl = read_ddl
+        self.partition_cols = partition_cols
+        self.root = os.path.join(work_dir, runner.STATE_DIR, name)
+        self.manifests = os.path.join(work_dir, runner.STATE_DIR, f"{name}_manifest")
+        self.initial = initial.select(*columns)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _manifest_ddl(self) -> str:
+        types = {f.name: f.dataType.simpleString() for f in self.spark.createDataFrame([], self.read_ddl).schema}
+        return ", ".join(f"{c} {types[c]}" for c in self.partition_cols) + ", v int, rows bigint"
+
+    def _manifest_path(self, k: int) -> str:
+        return os.path.join(self.manifests, f"m={k}")
+
+    def manifest(self, k: int) -> DataFrame:
+        """Manifest ``k``; version 0 is created from the initial rows on first use."""
+        found = runner.try_read(self.spark, self._manifest_path(k), self._manifest_ddl())
+        if found is not None:
+            return found
+        if k != 0:
+            raise RuntimeError(f"{self.name} manifest {k} is missing under {self.manifests}")
+        self._write_version(self.initial, 0)
+        counts = self.assign(self.initial).groupBy(*self.partition_cols).count()
+        first = counts.select(*self.partition_cols, F.lit(0).alias("v"), F.col("count").alias("rows"))
+        self._write_manifest(first, 0)
+        return self.spark.read.schema(self._manifest_ddl()).parquet(self._manifest_path(0))
+
+    def _write_version(self, rows: DataFrame, v: int) -> None:
+        (
+            self.assign(rows)
+            .repartition(*self.partition_cols)
+            .write.mode("overwrite")
+            .partitionBy(*self.partition_cols)
+            .parquet(os.path.join(self.root, f"v={v}"))
+        )
+
+    def _write_manifest(self, manifest: DataFrame, k: int) -> None:
+        manifest.write.mode("overwrite").parquet(self._manifest_path(k))
+        self.spark.range(1).select(F.lit(k).alias("version")).write.mode("overwrite").parquet(
+            os.path.join(self.work_dir, runner.STATE_DIR, f"{self.name}_manifest-latest")
+        )
+
+    def _read_partitions(self, entries: DataFrame) -> DataFrame:
+        """Rows of the listed partitions that hold any rows.
+
+        The partition list is small metadata (at most one entry per partition), so it is
+        gathered to name the folders to read; only those folders are listed.
+        """
+        wanted = entries.where(F.col("rows") > 0).select("v", *self.partition_cols).collect()
+        if not wanted:
+            return self.spark.createDataFrame([], self.read_ddl).select(*self.columns)
+        paths = [
+            os.path.join(self.root, f"v={r.v}", *[f"{c}={r[c]}" for c in self.partition_cols]) for r in wanted
+        ]
+        return (
+            self.spark.read.schema(self.read_ddl)
+            .option("basePath", self.root)
+            .parquet(*paths)
+            .select(*self.columns)
+        )
+
+    def read(self, k: int, touched: DataFrame) -> DataFrame:
+        """Rows of the touched partitions as of manifest ``k``."""
+        return self._read_partitions(self.manifest(k).join(touched, self.partition_cols, "left_semi"))
+
+    def write(self, k: int, rows: DataFrame, touched: DataFrame) -> None:
+        """Record the touched partitions' new rows as version ``k + 1`` and manifest ``k + 1``."""
+        new_v = k + 1
+        self._write_version(rows.select(*self.columns), new_v)
+        counts = self.assign(rows).groupBy(*self.partition_cols).count()
+        updated = touched.join(counts, self.partition_cols, "left").select(
+            *self.partition_cols, F.lit(new_v).alias("v"), F.coalesce("count", F.lit(0)).cast("bigint").alias("rows")
+        )
+        kept = self.manifest(k).join(touched, self.partition_cols, "left_anti")
+        self._write_manifest(kept.unionByName(updated), new_v)
+
+    def current(self) -> DataFrame:
+        """All rows as of the newest manifest (the initial rows before any batch)."""
+        marker = runner.try_read(
+            self.spark, os.path.join(self.work_dir, runner.STATE_DIR, f"{self.name}_manifest-latest")
+        )
+        if marker is None:
+            return self.initial
+        return self._read_partitions(self.manifest(marker.first()["version"]))
+
+
+class StockState(VersionedPartitions):
+    """Versioned stock of one fulfilment stream, by store and card-key bucket."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, opening_stock: DataFrame):
+        super().__init__(
+            spark, work_dir, "stock", STOCK_COLUMNS, STOCK_READ_DDL, ["store_id", "bucket"], opening_stock
+        )
+        self.layout_path = os.path.join(work_dir, runner.STATE_DIR, "stock_layout")
+
+    def layout(self) -> DataFrame:
+        """Buckets per store (one row per store), written once from the opening stock."""
+        found = runner.try_read(self.spark, self.layout_path, LAYOUT_DDL)
+        if found is not None:
+            return found
+        sizes = self.initial.groupBy("store_id").count()
+        buckets = F.least(F.lit(MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(BUCKET_ROWS))))
+        sizes.select("store_id", buckets.cast("int").alias("buckets")).write.mode("overwrite").parquet(self.layout_path)
+        return self.spark.read.schema(LAYOUT_DDL).parquet(self.layout_path)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``bucket`` of their card key; stores new to the state have one bucket."""
+        return rows.join(self.layout(), "store_id", "left").withColumn("bucket", key_bucket(F.col("buckets"))).drop(
+            "buckets"
+        )
+
+    def touched(self, lines: DataFrame) -> DataFrame:
+        """The (store_id, bucket) partitions a batch's lines sell from."""
+        keys = lines.select("store_id", "product_name", "set_name", "condition")
+        return self.assign(keys).select("store_id", "bucket").distinct()
+
+
+CURRENT_COLUMNS = [
+    "store_id", "sku_id", "last_seen", "product_name", "market_price", "low_price", "listing_price", "listed_now"
+]
+CURRENT_READ_DDL = (
+    "sku_id bigint, last_seen date, product_name string, market_price decimal(12,4), low_price decimal(12,4), "
+    "listing_price decimal(12,4), listed_now boolean, v int, store_id bigint"
+)
+
+
+class CurrentPriceState(VersionedPartitions):
+    """Versioned current price table of one price stream, by store (a snapshot is one store's)."""
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        empty = spark.createDataFrame([], CURRENT_READ_DDL)
+        super().__init__(spark, work_dir, "current", CURRENT_COLUMNS, CURRENT_READ_DDL, ["store_id"], empty)
+
+    def touched(self, listings: DataFrame) -> DataFrame:
+        return listings.select("store_id").distinct()
