@@ -151,3 +151,25 @@ def test_merge_snapshot_twice_changes_nothing(spark, data_root, sf):
     once = catalog.current_prices(listings)
     twice = catalog.merge_snapshot(once, listings)
     assert _rows(twice, once.columns) == _rows(once, once.columns)
+
+
+def test_split_sheet_waits_for_its_trailer(spark, sf001):
+    # One pull-sheet file delivered in two parts: the part without the trailer row must wait.
+    table = pq.read_table(os.path.join(sf001, "pull_sheets.parquet"))
+    first_file = table["file_name"][0].as_py()
+    one = table.filter(pc.equal(table["file_name"], first_file)).sort_by("row_seq")
+    head, tail = one.slice(0, one.num_rows // 2), one.slice(one.num_rows // 2)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def stream():
+        return runner.file_stream(spark, landing, "pull_sheets", pattern="*.parquet", max_files=1)
+
+    _write(landing, [head], 0)
+    jobs.start_pull_sheet_ingest(stream(), work)
+    assert jobs.pull_sheet_ingest_result(spark, work).count() == 0
+    _write(landing, [tail], 1)
+    jobs.start_pull_sheet_ingest(stream(), work)
+    got = jobs.pull_sheet_ingest_result(spark, work)
+    want = len({r for r in zip(one["file_name"].to_pylist(), one["row_seq"].to_pylist())}) - 1
+    assert got.count() == want
