@@ -29,7 +29,7 @@ def duck_rows(sql: str, folder: str):
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def normalize(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -41,26 +41,26 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, normalize(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize(x) for x in v)
     return v
 
 
-def _key(row):
+def row_key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
 def assert_same(spark_df, sql: str, folder: str, columns: list[str] | None = None) -> int:
     cols, expected = duck_rows(sql, folder)
     columns = columns or cols
-    got = [tuple(_norm(r[c]) for c in columns) for r in spark_df.select(*columns).collect()]
+    got = [tuple(normalize(r[c]) for c in columns) for r in spark_df.select(*columns).collect()]
     idx = [cols.index(c) for c in columns]
-    want = [tuple(_norm(r[i]) for i in idx) for r in expected]
-    got.sort(key=_key)
-    want.sort(key=_key)
+    want = [tuple(normalize(r[i]) for i in idx) for r in expected]
+    got.sort(key=row_key)
+    want.sort(key=row_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference:\n spark {g}\n duck  {w}"

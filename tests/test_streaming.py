@@ -19,7 +19,7 @@ import pytest
 from cardledger.plans import catalog, fulfilment, intake, runs, slips
 from cardledger.sources.tables import read_table
 from cardledger.streaming import jobs, runner
-from compare import _key, _norm
+from compare import row_key, normalize
 
 
 def _land(table, group_col, order_cols, parts, newest_first=False):
@@ -39,7 +39,7 @@ def _write(folder, tables, start):
 
 
 def _rows(df, cols):
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=_key)
+    return sorted((tuple(normalize(r[c]) for c in cols) for r in df.select(*cols).collect()), key=row_key)
 
 
 def _replay_last(work):
