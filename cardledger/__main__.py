@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cardledger", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding one Parquet dataset per table")
-    parser.add_argument("output", nargs="?", help="folder to write the result to")
+    parser.add_argument("output", nargs="?", help="new folder to write the result to (must not exist)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

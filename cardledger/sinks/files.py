@@ -3,7 +3,8 @@
 Each writer restores the external column headers a marketplace or tool expects, keeps the
 rows of one store (or run) together in one task and writes a folder per store (or run)
 with ``partitionBy``, so every store gets exactly one file without collecting anything to
-the driver.
+the driver. Writing replaces only the folders of the stores (or runs) being written;
+anything else under the target folder stays.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ def write_csv_per_group(
         .sortWithinPartitions(group, *sort_cols)
         .drop(*[c for c in sort_cols if c not in headers.values()])
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(group)
         .option("header", True)
         .option("escape", '"')
@@ -83,4 +85,4 @@ def write_envelope_documents(envelopes: DataFrame, path: str) -> None:
     """Write each run's envelope document as text under ``path/run_id=<run>/``."""
     envelope_documents(envelopes).select("run_id", F.col("document").alias("value")).write.mode(
         "overwrite"
-    ).partitionBy("run_id").text(path)
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("run_id").text(path)

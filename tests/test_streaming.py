@@ -19,7 +19,7 @@ import pytest
 from cardledger.plans import catalog, fulfilment, intake, runs, slips
 from cardledger.sources.tables import read_table
 from cardledger.streaming import jobs, runner
-from compare import row_key, normalize
+from compare import normalize, row_key
 
 
 def _land(table, group_col, order_cols, parts, newest_first=False):
