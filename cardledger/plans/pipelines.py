@@ -54,6 +54,39 @@ def run_intake(spark: SparkSession, folder: str, stock_path: str, upload_path: s
     return priced
 
 
+def run_mail_intake(
+    spark: SparkSession, folder: str, stock_path: str, upload_path: str, consumed_path: str, lot: int = 0,
+    threshold: str | None = None,
+) -> DataFrame:
+    """Ingest unread intake mails that were not consumed before: append their records to
+    stock, write one upload file per message, then record the messages as consumed.
+
+    The consumed-message table is written last, so a run that stops early is simply run
+    again; stock appends are keyed by message, so nothing is appended twice.
+    """
+    mailbox = Tables(spark, folder).mailbox
+    seen = books.try_read(spark, consumed_path)
+    fresh = mailbox if seen is None else mailbox.join(seen.select("message_id"), "message_id", "left_anti")
+    priced = intake.mail_intake(fresh, lot, threshold)
+    as_stock = priced.select(
+        "store_id",
+        F.xxhash64("message_id").alias("batch_id"),
+        F.col("line_no").cast("bigint").alias("row_seq"),
+        "product_name",
+        "set_name",
+        "condition",
+        "quantity",
+        F.col("lot").cast("string").alias("lot"),
+    )
+    books.append_new_keys(as_stock, stock_path, ["batch_id"])
+    upload = priced.withColumns(
+        {c: F.lit(None).cast("decimal(12,4)") for c in ("market_price", "direct_low", "low_price")}
+    )
+    files.write_csv_per_group(upload, upload_path, "message_id", files.UPLOAD_HEADERS, ["line_no"])
+    books.append_new_keys(priced.select("message_id").distinct(), consumed_path, ["message_id"])
+    return priced
+
+
 def run_sorter_intake(
     spark: SparkSession, folder: str, stock_path: str, upload_path: str, wishlist_path: str, archive_path: str,
     lot: int = 0,

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -58,7 +59,7 @@ def committed_stock(
     Versions are consecutive, so a rerun of version ``n`` reads version ``n - 1`` and never
     the version it is about to rewrite.
     """
-    marker = _try_read(spark, os.path.join(root, "committed"))
+    marker = try_read(spark, os.path.join(root, "committed"))
     if marker is None:
         return opening_stock
     version = marker.first()["version"]
@@ -71,7 +72,7 @@ def committed_stock(
 
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     """The sales ledger written so far (all runs), or None before the first batch."""
-    return _try_read(spark, os.path.join(root, "sales"))
+    return try_read(spark, os.path.join(root, "sales"))
 
 
 def write_cash_routes(routed: DataFrame, root: str, batch_id: int) -> None:
@@ -87,6 +88,6 @@ def write_cash_routes(routed: DataFrame, root: str, batch_id: int) -> None:
 def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not hold yet."""
     spark = df.sparkSession
-    existing = _try_read(spark, path)
+    existing = try_read(spark, path)
     new = df if existing is None else df.join(existing.select(*keys).distinct(), keys, "left_anti")
     new.write.mode("append").parquet(path)

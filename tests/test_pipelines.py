@@ -49,3 +49,11 @@ def test_report_log_envelope_and_cash_runs(spark, sf001, tmp_path):
     assert glob.glob(str(tmp_path / "env" / "run_id=*" / "*.txt"))
     routed = pipelines.run_cash_entries(spark, sf001, str(tmp_path / "books"), 1)
     assert spark.read.parquet(str(tmp_path / "books" / "cash" / "costs")).count() == routed.where("target = 'costs'").count()
+
+
+def test_mail_intake_consumes_each_message_once(spark, sf001, tmp_path):
+    paths = {k: str(tmp_path / k) for k in ("stock", "upload", "consumed")}
+    first = pipelines.run_mail_intake(spark, sf001, paths["stock"], paths["upload"], paths["consumed"]).count()
+    second = pipelines.run_mail_intake(spark, sf001, paths["stock"], paths["upload"], paths["consumed"]).count()
+    assert first > 0 and second == 0
+    assert spark.read.parquet(paths["stock"]).count() == first
