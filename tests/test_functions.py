@@ -145,3 +145,11 @@ def test_set_value_and_variant_bounds(spark):
     )
     r = catalog.set_values(rows).first()
     assert (r.total_value, r.priced_cards, r.above_value, r.above_cards) == (D("0.41"), 2, D("0.21"), 1)
+
+
+def test_text_between(spark):
+    from cardledger.functions.slips import text_between
+
+    rows = [("a[x]b",), ("a[x",), ("ab",), (None,)]
+    got = _one(spark, text_between(F.col("t"), "[", "]"), rows, "t string")
+    assert got == ["x", "x", None, None]
