@@ -173,3 +173,30 @@ def test_split_sheet_waits_for_its_trailer(spark, sf001):
     got = jobs.pull_sheet_ingest_result(spark, work)
     want = len({r for r in zip(one["file_name"].to_pylist(), one["row_seq"].to_pylist())}) - 1
     assert got.count() == want
+
+
+def test_fulfilment_waits_for_a_split_sheet(spark, sf001, tmp_path):
+    # One pull-sheet file delivered in two parts; the first batch has nothing complete to sell.
+    table = pq.read_table(os.path.join(sf001, "pull_sheets.parquet"))
+    first_file = table["file_name"][0].as_py()
+    one = table.filter(pc.equal(table["file_name"], first_file)).sort_by("row_seq")
+    tables = str(tmp_path / "tables")
+    os.makedirs(tables)
+    pq.write_table(one, os.path.join(tables, "pull_sheets.parquet"))
+    for name in ("stock_rows", "price_exports"):
+        pq.write_table(pq.read_table(os.path.join(sf001, f"{name}.parquet")), os.path.join(tables, f"{name}.parquet"))
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    os.makedirs(landing)
+    stock = read_table(spark, tables, "stock_rows")
+    prices = read_table(spark, tables, "price_exports")
+
+    def run():
+        jobs.start_fulfilment(runner.file_stream(spark, landing, "pull_sheets", "*.parquet", 1), stock, prices, work)
+
+    _write(landing, [one.slice(0, one.num_rows // 2)], 0)
+    run()
+    assert jobs.fulfilment_result(spark, work).count() == 0
+    _write(landing, [one.slice(one.num_rows // 2)], 1)
+    run()
+    want = fulfilment.fulfil_orders(spark, tables)
+    assert _rows(jobs.fulfilment_result(spark, work), want.columns) == _rows(want, want.columns)
