@@ -70,3 +70,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(*modules) -> None:
+    """Send the Python functions of ``modules`` to tasks by value, not by module name.
+
+    Tasks that run Python (page extraction, the CSV export source) then work on executors
+    where this package is not installed. Installing the package on the cluster (or passing
+    it with ``--py-files``) makes this unnecessary; registering is harmless either way.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from cardledger.session import ship_by_value
+
 PAGE_DDL = "doc string, page_no int, text string"
 
 _OBJ = re.compile(rb"(\d+)\s+0\s+obj(.*?)endobj", re.S)
@@ -136,6 +139,7 @@ def scan_pdfs(
     spark: SparkSession, path: str, extract_pages: Callable[[bytes], list[str]] = text_layer_pages
 ) -> DataFrame:
     """One row per page of every ``*.pdf`` file under ``path``: doc (file name), page_no, text."""
+    ship_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(path).select("path", "content")
 
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
