@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.asof import latest_rows
-from cardledger.plans import catalog, fulfilment, intake, ledger, runs, shipping
+from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, shipping
 from cardledger.sinks import files
 from cardledger.sinks import ledger as books
 from cardledger.sources.tables import Tables
@@ -145,3 +145,24 @@ def run_cash_entries(spark: SparkSession, folder: str, books_root: str, batch_id
     routed = ledger.route_cash_entries(spark, folder)
     books.write_cash_routes(routed, os.path.join(books_root, "cash"), batch_id)
     return routed
+
+
+def run_pull_sheet_lines(spark: SparkSession, folder: str, lines_path: str) -> DataFrame:
+    """Write the clean demand lines as a table partitioned by run (a rerun replaces its runs)."""
+    lines = picking.scan_pull_sheets(spark, folder)
+    books.write_partitions(lines, lines_path, ["run_id"])
+    return lines
+
+
+def run_ship_rows(spark: SparkSession, folder: str, rows_path: str) -> DataFrame:
+    """Write the clean shipping rows as a table partitioned by run (a rerun replaces its runs)."""
+    rows = shipping.scan_ship_exports(spark, folder)
+    books.write_partitions(rows, rows_path, ["run_id"])
+    return rows
+
+
+def run_wishlist(spark: SparkSession, folder: str, wishlist_path: str) -> DataFrame:
+    """Write each store's sorter wishlist as a headed CSV with columns set, title and num."""
+    wishlist = intake.sorter_wishlist(spark, folder)
+    files.write_wishlists(wishlist, wishlist_path)
+    return wishlist

@@ -57,3 +57,13 @@ def test_mail_intake_consumes_each_message_once(spark, sf001, tmp_path):
     second = pipelines.run_mail_intake(spark, sf001, paths["stock"], paths["upload"], paths["consumed"]).count()
     assert first > 0 and second == 0
     assert spark.read.parquet(paths["stock"]).count() == first
+
+
+def test_table_runs_are_idempotent(spark, sf001, tmp_path):
+    for _ in range(2):
+        lines = pipelines.run_pull_sheet_lines(spark, sf001, str(tmp_path / "lines"))
+        rows = pipelines.run_ship_rows(spark, sf001, str(tmp_path / "ship"))
+        pipelines.run_wishlist(spark, sf001, str(tmp_path / "wish"))
+    assert spark.read.parquet(str(tmp_path / "lines")).count() == lines.count()
+    assert spark.read.parquet(str(tmp_path / "ship")).count() == rows.count()
+    assert glob.glob(str(tmp_path / "wish" / "store_id=*" / "*.csv"))
