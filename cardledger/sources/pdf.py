@@ -45,7 +45,13 @@ def _stream(body: bytes) -> bytes:
     else:
         end = body.rfind(b"endstream")
         raw = body[start.end() : end].rstrip(b"\r\n")
-    return zlib.decompress(raw) if b"/FlateDecode" in head else raw
+    if b"/FlateDecode" not in head:
+        return raw
+    try:
+        return zlib.decompress(raw)
+    except zlib.error:
+        # A damaged stream draws no text; the page is still reported, with what else it has.
+        return b""
 
 
 def _page_refs(objs: dict[int, bytes], ref: int) -> list[int]:

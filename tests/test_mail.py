@@ -150,3 +150,16 @@ def test_quoted_fields_and_header_order(spark):
     r = rows[0]
     assert (r.product_name, r.sku_id, r.set_name, r.add_quantity) == ('Bolt, the "Quick"', 7, "Set: One - A", 2)
     assert r.low_price is None and r.total_quantity is None
+
+
+def test_damaged_message_gives_no_rows(spark):
+    # Made-up messages for this test: one attachment is not base64 at all.
+    good = base64.urlsafe_b64encode(b"Product Id,Product Name\r\n1,Bolt\r\n").decode().rstrip("=")
+    mailbox = spark.createDataFrame(
+        [("m1", 1, ["INBOX"], [("Subject", "Scan results a")], [("", ""), ("a.csv", good)]),
+         ("m2", 1, ["INBOX"], [("Subject", "Scan results b")], [("", ""), ("b.csv", "not base64 at all!")])],
+        "message_id string, store_id long, labels array<string>, "
+        "headers array<struct<name:string,value:string>>, parts array<struct<filename:string,data:string>>",
+    )
+    rows = intake.mail_attachment_records(mailbox).collect()
+    assert [(r.message_id, r.product_name) for r in rows] == [("m1", "Bolt")]
