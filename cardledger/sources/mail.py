@@ -29,10 +29,12 @@ def first_header(name: str) -> Column:
 def decode_part(data: Column) -> Column:
     """URL-safe base64 text to a UTF-8 string (the alphabet is mapped to standard base64 first).
 
-    Padding may be missing; text that is not base64 gives null, so one damaged message
-    yields no records instead of failing the job.
+    Padding may be missing; text that is not base64 gives null, and bytes that are not
+    UTF-8 (an image, say) become replacement characters, so one damaged part yields no
+    usable records instead of failing the job.
     """
-    return F.decode(F.try_to_binary(F.translate(data, "-_", "+/"), F.lit("base64")), "UTF-8")
+    raw = F.try_to_binary(F.translate(data, "-_", "+/"), F.lit("base64"))
+    return F.make_valid_utf8(raw.cast("string"))
 
 
 def body_text(html: Column) -> Column:

@@ -155,11 +155,14 @@ def test_quoted_fields_and_header_order(spark):
 def test_damaged_message_gives_no_rows(spark):
     # Made-up messages for this test: one attachment is not base64 at all.
     good = base64.urlsafe_b64encode(b"Product Id,Product Name\r\n1,Bolt\r\n").decode().rstrip("=")
+    image = base64.urlsafe_b64encode(b"\x89PNG\r\n\x1a\n\xff\xfe\x00").decode()
     mailbox = spark.createDataFrame(
         [("m1", 1, ["INBOX"], [("Subject", "Scan results a")], [("", ""), ("a.csv", good)]),
-         ("m2", 1, ["INBOX"], [("Subject", "Scan results b")], [("", ""), ("b.csv", "not base64 at all!")])],
+         ("m2", 1, ["INBOX"], [("Subject", "Scan results b")], [("", ""), ("b.csv", "not base64 at all!")]),
+         ("m3", 1, ["INBOX"], [("Subject", "Scan results c")], [("", ""), ("scan.png", image)])],
         "message_id string, store_id long, labels array<string>, "
         "headers array<struct<name:string,value:string>>, parts array<struct<filename:string,data:string>>",
     )
     rows = intake.mail_attachment_records(mailbox).collect()
-    assert [(r.message_id, r.product_name) for r in rows] == [("m1", "Bolt")]
+    assert [(r.message_id, r.product_name) for r in rows if r.message_id != "m3"] == [("m1", "Bolt")]
+    assert all(r.sku_id is None for r in rows if r.message_id == "m3")
