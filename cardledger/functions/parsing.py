@@ -44,7 +44,7 @@ def parse_units(col: Column | str) -> Column:
 
     '4.0' gives 4, '1.5' gives 1, '-1' gives -1; empty, 'x2' or NULL give NULL.
     """
-    return _try_cast(strip(col), "decimal(38,10)").cast("bigint")
+    return _try_cast(_try_cast(strip(col), "decimal(38,10)"), "bigint")
 
 
 def normalize_lot(col: Column | str) -> Column:

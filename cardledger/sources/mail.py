@@ -129,5 +129,5 @@ def field_number(name: str, dtype: str) -> Column:
     """A numeric CSV field; empty or non-numeric text gives null."""
     text = F.regexp_replace(field_text(name), r"^\s+|\s+$", "")
     if dtype in ("bigint", "int"):
-        return text.try_cast("decimal(38,10)").cast(dtype)
+        return text.try_cast("decimal(38,10)").try_cast(dtype)
     return text.try_cast(dtype)

@@ -66,7 +66,8 @@ def test_normalize_lot(spark, text, lot):
 
 @pytest.mark.parametrize(
     "text, units",
-    [("1", 1), ("4.0", 4), (" ", None), ("x2", None), ("1.5", 1), ("-1", -1), (None, None), (" 3 ", 3)],
+    [("1", 1), ("4.0", 4), (" ", None), ("x2", None), ("1.5", 1), ("-1", -1), (None, None), (" 3 ", 3),
+     ("99999999999999999999", None)],
 )
 def test_parse_units(spark, text, units):
     assert _one(spark, parse_units("t"), [(text,)], "t string") == [units]
