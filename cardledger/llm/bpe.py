@@ -11,7 +11,6 @@ import mmap
 import os
 import re
 from array import array
-from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -28,10 +27,15 @@ from cardledger.llm.lexicon import Lexicon, compile_lexicon
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words in the lexicon, the most frequent of the corpus.
 LEXICON_WORDS = 100_000
-#: Chunks of text whose ids a worker remembers, and distinct chunks counted before they are passed on.
-REMEMBERED = 400_000
+#: Chunks of text whose ids a worker remembers.
+REMEMBERED = 600_000
+#: Characters of text that are cut into chunks at once.
+AT_ONCE = 1_000_000
 #: Bytes from which a word's pairs are kept in a heap.
 LONG_WORD = 48
+TOKEN_BITS = 24
+TOKEN = (1 << TOKEN_BITS) - 1
+NO_MERGE = 1 << 62
 
 #: How byte-level tokenizers cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -47,19 +51,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Memory(dict):
-    """Ids of chunks seen lately; it is emptied when full."""
-
-    def __init__(self, compute):
-        self.compute = compute
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self[chunk] = self.compute(chunk)
-        return found
-
-
 class Tokenizer:
     """Merges and ids of a byte-level BPE tokenizer file, with an optional lexicon file."""
 
@@ -68,32 +59,30 @@ class Tokenizer:
             spec = json.load(file)
         vocabulary, letters = spec["model"]["vocab"], byte_letters()
         merges = [tuple(m.split(" ")) if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        #: Pair of ids -> (order of the merge, id of the merged token).
+        #: Pair of ids -> order of the merge in the high bits, id of the merged token in the low ones.
         self.merges = {
-            (vocabulary[a], vocabulary[b]): (order, vocabulary[a + b]) for order, (a, b) in enumerate(merges)
+            (vocabulary[a], vocabulary[b]): order << TOKEN_BITS | vocabulary[a + b]
+            for order, (a, b) in enumerate(merges)
         }
         self.byte_ids = [vocabulary[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])]
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.pieces = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.pieces |= {i: token.encode() for token, i in self.added.items()}
-        self.lexicon_file = None
-        self.reset()
+        self.lexicon_file = self.lexicon = None
+        self.forget()
 
-    def reset(self) -> None:
-        self.lexicon = None
-        self.starts = self.followers = None
+    def forget(self) -> None:
+        """Chunks follow a space, except those in tuples, which begin a text or stand for white space."""
+        self.memory = {(token,): array("i", [i]).tobytes() for token, i in self.added.items()}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"lexicon": None, "starts": None, "followers": None}
+        return self.__dict__ | {"lexicon": None}
 
     def open(self) -> "Tokenizer":
-        """Map the lexicon file and set up the memory, once in a worker."""
-        if self.starts is None:
-            if self.lexicon_file:
-                with open(SparkFiles.get(self.lexicon_file), "rb") as file:
-                    self.lexicon = Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
-            self.starts = Memory(self.chunk_ids)
-            self.followers = Memory(lambda chunk: self.chunk_ids(" " + chunk))
+        """Map the lexicon file into memory, once in a worker."""
+        if self.lexicon_file and self.lexicon is None:
+            with open(SparkFiles.get(self.lexicon_file), "rb") as file:
+                self.lexicon = Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
         return self
 
     def merge(self, word: bytes) -> bytes:
@@ -101,58 +90,80 @@ class Tokenizer:
         ids = [self.byte_ids[b] for b in word]
         if len(ids) > LONG_WORD:
             return self.merge_long(ids)
-        merges = self.merges
-        while len(ids) > 1:
-            best = min((merges[pair] + (i,) for i, pair in enumerate(pairwise(ids)) if pair in merges), default=None)
-            if best is None:
-                break
-            ids[best[2] : best[2] + 2] = [best[1]]
+        order = self.merges.get
+        waiting = [order(pair, NO_MERGE) for pair in pairwise(ids)]
+        while waiting and (best := min(waiting)) != NO_MERGE:
+            i = waiting.index(best)
+            ids[i] = best & TOKEN
+            del ids[i + 1], waiting[i]
+            if i:
+                waiting[i - 1] = order((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(waiting):
+                waiting[i] = order((ids[i], ids[i + 1]), NO_MERGE)
         return array("i", ids).tobytes()
 
     def merge_long(self, ids: list[int]) -> bytes:
         """As ``merge``, for long words: pairs wait in a heap, and merged tokens are linked over."""
         merges, end = self.merges, len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [(merges[pair][0], i, pair) for i, pair in enumerate(pairwise(ids)) if pair in merges]
+        heap = [(merges[pair], i, pair) for i, pair in enumerate(pairwise(ids)) if pair in merges]
         heapq.heapify(heap)
         while heap:
             _, i, pair = heapq.heappop(heap)
             j = after[i]
             if ids[i] is None or j >= end or (ids[i], ids[j]) != pair:
                 continue
-            ids[i], ids[j] = merges[pair][1], None
+            ids[i], ids[j] = merges[pair] & TOKEN, None
             after[i] = after[j]
             if after[j] < end:
                 before[after[j]] = i
             for left in (before[i], i):
                 if left >= 0 and after[left] < end and (new := (ids[left], ids[after[left]])) in merges:
-                    heapq.heappush(heap, (merges[new][0], left, new))
+                    heapq.heappush(heap, (merges[new], left, new))
         return array("i", [i for i in ids if i is not None]).tobytes()
 
-    def chunk_ids(self, chunk: str) -> bytes:
-        find, ids = self.lexicon.get if self.lexicon else lambda _: None, []
-        for word in WORDS.findall(chunk):
-            raw = word.encode()
-            known = find(raw)
-            ids.append(self.merge(raw) if known is None else known)
-        return b"".join(ids)
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a whole text. Strings of added tokens in the text become those tokens."""
-        for token, token_id in self.added.items():
+    def chunks(self, text: str) -> list[str | tuple[str]]:
+        """Cut a text at places where words never span. Strings of added tokens are chunks of their own."""
+        for token in self.added:
             if token in text:
-                between = array("i", [token_id]).tobytes()
-                return between.join(self.encode(part) for part in text.split(token))
-        ids = []
+                before, *others = map(self.chunks, text.split(token))
+                return before + [chunk for other in others for chunk in [(token,), *other]]
+        found = []
         for i, part in enumerate(GAPS.split(text)):
             if i % 2:
-                ids.append(self.starts[part])
+                found.append((part,))
             elif part:
                 first, *rest = part.split(" ")
                 if first:
-                    ids.append(self.starts[first])
-                ids.extend(map(self.followers.__getitem__, rest))
-        return b"".join(ids)
+                    found.append((first,))
+                found += rest
+        return found
+
+    def learn(self, chunks: set) -> None:
+        """Remember the ids of new chunks: words in the lexicon are looked up, others merged."""
+        words = {chunk: WORDS.findall(chunk[0] if isinstance(chunk, tuple) else " " + chunk) for chunk in chunks}
+        ids = dict.fromkeys(word for found in words.values() for word in found)
+        raw = [word.encode() for word in ids]
+        known = self.lexicon.find(raw) if self.lexicon and raw else [None] * len(raw)
+        for word, letters, found in zip(ids, raw, known):
+            ids[word] = self.merge(letters) if found is None else found
+        self.memory.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in words.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of whole texts, some at a time so that few chunks are held at once."""
+        encoded, start = [], 0
+        while start < len(texts):
+            end, size = start, 0
+            while end < len(texts) and size < AT_ONCE:
+                size += len(texts[end])
+                end += 1
+            chunks = [self.chunks(text) for text in texts[start:end]]
+            if len(self.memory) > REMEMBERED:
+                self.forget()
+            self.learn(set().union(*chunks) - self.memory.keys())
+            encoded += [b"".join(map(self.memory.__getitem__, found)) for found in chunks]
+            start = end
+        return encoded
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; unknown ids are left out, broken UTF-8 becomes replacement characters."""
@@ -160,29 +171,11 @@ class Tokenizer:
 
 
 def frequent_words(texts: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of the one text column of ``texts``, counted over all rows."""
-
-    def count(batches):
-        counts: Counter[str] = Counter()
-
-        def passed_on():
-            found: Counter[str] = Counter()
-            for chunk, n in counts.items():
-                for word in WORDS.findall(" " + chunk):
-                    found[word] += n
-            counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(found)), pa.array(list(found.values()))], ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update((text or "").split(" "))
-                if len(counts) >= REMEMBERED:
-                    yield passed_on()
-        if counts:
-            yield passed_on()
-
-    counted = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(words).collect()]
+    """Words of the most frequent pieces between spaces, counted over all rows of one text column."""
+    pieces = texts.select(F.explode(F.split(texts[texts.columns[0]], " ")).alias("piece"))
+    counted = pieces.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(words)
+    found = dict.fromkeys(word for row in counted.collect() for word in WORDS.findall(" " + row.piece))
+    return list(found)[:words]
 
 
 class Codec:
@@ -197,11 +190,10 @@ class Codec:
 
         def encode(texts):
             tokenizer = shared.value.open()
-            ids = [None if text is None else tokenizer.encode(text) for text in texts.to_pylist()]
-            offsets = np.cumsum([0] + [len(x or b"") // 4 for x in ids], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32))
-            missing = pa.array([x is None for x in ids])
-            return pa.ListArray.from_arrays(pa.array(offsets), values, mask=missing)
+            ids = tokenizer.encode([text or "" for text in texts.to_pylist()])
+            offsets = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            return pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
 
         def decode(ids):
             tokenizer = shared.value

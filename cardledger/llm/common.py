@@ -11,6 +11,9 @@ from cardledger.sources.tables import table_path
 #: Rows that a side of a join may have to be broadcast; larger sides are shuffled instead.
 BROADCAST_ROWS = 1_000_000
 
+#: Results that a ``Memory`` holds.
+REMEMBERED = 400_000
+
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,3 +45,16 @@ def share_file(spark: SparkSession, data: bytes, name: str) -> str:
     stream.close()
     spark.sparkContext.addFile(system.makeQualified(path).toString())
     return name
+
+
+class Memory(dict):
+    """Results of ``compute`` for arguments seen lately; it is emptied when full."""
+
+    def __init__(self, compute):
+        self.compute = compute
+
+    def __missing__(self, argument: str):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[argument] = self.compute(argument)
+        return found

@@ -7,7 +7,9 @@ place, so a worker can map the file into memory instead of loading it.
 
 from array import array
 
-BYTES = [bytes([b]) for b in range(256)]
+import numpy as np
+
+#: Numbers at the beginning of a block: the first state, and how many states, arcs and words follow.
 HEADER = 4
 
 
@@ -44,53 +46,53 @@ def compile_lexicon(entries: dict[bytes, bytes]) -> bytes:
         path[-1][1].append((labels.pop(), child))
     root = settle(path[0])
 
-    first, final, target, output, label = array("i", [0]), bytearray(), array("i"), array("i"), bytearray()
-    for is_final, arcs in states:
+    arcs, target, output = array("i"), array("i"), array("i")
+    for state, (is_final, moves) in enumerate(states):
         number = int(is_final)
-        for byte, child in arcs:
-            label.append(byte)
+        for byte, child in moves:
+            arcs.append(state << 8 | byte)
             target.append(child)
             output.append(number)
             number += words_below[child]
-        final.append(is_final)
-        first.append(len(label))
     ids, start = bytearray(), array("i", [0])
     for word in sorted(entries):
         ids += entries[word]
         start.append(len(ids))
-    head = array("i", [root, len(states), len(label), len(entries)])
-    return b"".join(bytes(part) for part in (head, first, target, output, start, ids, final, label)) + len(
-        ids
-    ).to_bytes(4, "little")
+    head = array("i", [root, len(states), len(arcs), len(entries)])
+    final = bytes(is_final for is_final, _ in states)
+    return b"".join(map(bytes, (head, arcs, target, output, start, final, ids)))
 
 
 class Lexicon:
     """Lookup in a compiled block, which may be bytes or a memory-mapped file."""
 
     def __init__(self, block):
-        view = memoryview(block)
-        self.root, states, arcs, words = view[: 4 * HEADER].cast("i")
-        at = 4 * HEADER
-        columns = []
-        for length in (states + 1, arcs, arcs, words + 1):
-            columns.append(view[at : at + 4 * length].cast("i"))
+        self.root, states, arcs, words = np.frombuffer(block, np.int32, HEADER).tolist()
+        at, columns = 4 * HEADER, []
+        for length in (arcs, arcs, arcs, words + 1):
+            columns.append(np.frombuffer(block, np.int32, length, at))
             at += 4 * length
-        self.first, self.target, self.output, self.start = columns
-        self.ids = at
-        self.final = at + int.from_bytes(view[-4:], "little")
-        self.labels = self.final + states
-        self.block = block
+        self.arcs, self.target, self.output, self.start = columns
+        self.final = np.frombuffer(block, np.uint8, states, at)
+        self.ids, self.block = at + states, block
 
-    def get(self, word: bytes) -> bytes | None:
-        """The packed ids of ``word``, or None if the lexicon lacks it."""
-        state, number = self.root, 0
-        first, find, labels = self.first, self.block.find, self.labels
-        for byte in word:
-            arc = find(BYTES[byte], labels + first[state], labels + first[state + 1]) - labels
-            if arc < 0:
-                return None
-            number += self.output[arc]
-            state = self.target[arc]
-        if not self.block[self.final + state]:
-            return None
-        return self.block[self.ids + self.start[number] : self.ids + self.start[number + 1]]
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """The packed ids of each word, or None if the lexicon lacks it. All words are read side by side."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        letters, begins = np.frombuffer(b"".join(words), np.uint8), np.cumsum(sizes) - sizes
+        state, number = np.full(len(words), self.root), np.zeros(len(words), np.int64)
+        reading, at = np.flatnonzero(sizes > 0), 0
+        while len(reading):
+            wanted = state[reading] << 8 | letters[begins[reading] + at]
+            arc = np.searchsorted(self.arcs, wanted.astype(np.int32))
+            known = arc < len(self.arcs)
+            known[known] = self.arcs[arc[known]] == wanted[known]
+            state[reading[~known]] = -1
+            reading, arc, at = reading[known], arc[known], at + 1
+            state[reading] = self.target[arc]
+            number[reading] += self.output[arc]
+            reading = reading[sizes[reading] > at]
+        held = (state >= 0) & (self.final[state] > 0)
+        first, last = self.start[np.where(held, number, 0)], self.start[np.where(held, number + 1, 0)]
+        spans = zip(held.tolist(), (first + self.ids).tolist(), (last + self.ids).tolist())
+        return [self.block[a:b] if here else None for here, a, b in spans]

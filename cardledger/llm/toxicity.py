@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.bpe import Memory
-from cardledger.llm.common import id_bucket, if_small, read_corpus
+from cardledger.llm.common import Memory, id_bucket, if_small, read_corpus
 
 #: Labelled documents that a field is trained on at most, toxic and clean ones each.
 TRAINING_DOCUMENTS = 3000

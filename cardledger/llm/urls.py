@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.bpe import Memory
-from cardledger.llm.common import read_corpus
+from cardledger.llm.common import Memory, read_corpus
 
 ALLOW, BLOCK = "allow", "block"
 #: Verdicts for hosts with their subdomains and the paths below; the longest rule that fits wins.

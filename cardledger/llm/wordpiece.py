@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.bpe import Memory, Tokenizer, tokenizer_path
-from cardledger.llm.common import read_corpus
+from cardledger.llm.bpe import Tokenizer, tokenizer_path
+from cardledger.llm.common import Memory, read_corpus
 
 ROOT, NONE = 0, -1
 

@@ -23,7 +23,7 @@ def tokenizer():
 
 
 def ids(tokenizer, text):
-    return list(memoryview(tokenizer.encode(text)).cast("i"))
+    return list(memoryview(tokenizer.encode([text])[0]).cast("i"))
 
 
 ODD = [
@@ -63,8 +63,7 @@ def test_random_texts(library, tokenizer, text):
 @given(st.dictionaries(st.binary(max_size=6), st.binary(max_size=3).map(lambda b: b * 4), max_size=60), st.binary())
 def test_lexicon_holds_exactly_its_words(entries, other):
     lexicon = Lexicon(compile_lexicon(entries))
-    assert {word: lexicon.get(word) for word in entries} == entries
-    assert lexicon.get(other) == entries.get(other)
+    assert lexicon.find([*entries, other]) == [*entries.values(), entries.get(other)]
 
 
 def test_lexicon_shares_endings():
