@@ -15,9 +15,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
@@ -68,6 +69,8 @@ class Tokenizer:
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.pieces = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.pieces |= {i: token.encode() for token, i in self.added.items()}
+        #: Bytes by id; the last entry, empty, stands for unknown ids.
+        self.table = [self.pieces.get(i, b"") for i in range(max(self.pieces) + 2)]
         self.lexicon_file = self.lexicon = None
         self.forget()
 
@@ -128,8 +131,10 @@ class Tokenizer:
             if token in text:
                 before, *others = map(self.chunks, text.split(token))
                 return before + [chunk for other in others for chunk in [(token,), *other]]
+        # With as many single spaces and line ends as gaps between words there are no longer gaps.
+        plain = text.count(" ") + text.count("\n") == len(text.split()) - 1
         found = []
-        for i, part in enumerate(GAPS.split(text)):
+        for i, part in enumerate([text] if plain else GAPS.split(text)):
             if i % 2:
                 found.append((part,))
             elif part:
@@ -165,19 +170,29 @@ class Tokenizer:
             start = end
         return encoded
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; unknown ids are left out, broken UTF-8 becomes replacement characters."""
-        return b"".join(self.pieces.get(i, b"") for i in ids).decode("utf-8", "replace")
+        known = np.where((ids >= 0) & (ids < len(self.table)), ids, -1).tolist()
+        return b"".join(map(self.table.__getitem__, known)).decode("utf-8", "replace")
 
 
 def frequent_words(texts: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
     """Words of the most frequent pieces between spaces, counted over all rows of one text column."""
     pieces = texts.select(F.explode(F.split(texts[texts.columns[0]], " ")).alias("piece"))
-    counted = pieces.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(words)
-    found = dict.fromkeys(word for row in counted.collect() for word in WORDS.findall(" " + row.piece))
+    counted = pieces.groupBy("piece").count().where("count > 1").checkpoint()
+    # The least count that is frequent enough, from how many pieces have each count.
+    spread = counted.groupBy("count").agg(F.count("*").alias("pieces"))
+    spread = spread.withColumn("above", F.sum("pieces").over(Window.orderBy(F.desc("count"))))
+    least = spread.where(F.col("above") <= words).agg(F.min("count")).first()[0]
+    frequent = counted.where(F.col("count") >= F.lit(least)).orderBy(F.desc("count"), "piece").collect()
+    found = dict.fromkeys(word for row in frequent for word in WORDS.findall(" " + row.piece))
     return list(found)[:words]
 
 
+def lengths(ids: pa.ListArray) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+
+
 class Codec:
     """Column functions that encode and decode with one tokenizer file on all executors."""
 
@@ -197,7 +212,8 @@ class Codec:
 
         def decode(ids):
             tokenizer = shared.value
-            return pa.array([None if x is None else tokenizer.decode(x) for x in ids.to_pylist()], pa.string())
+            parts = np.split(ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths(ids))[:-1])
+            return pa.array(map(tokenizer.decode, parts), pa.string(), mask=ids.is_null().to_numpy(False))
 
         self.encode_udf = F.arrow_udf(encode, ArrayType(IntegerType()), F.ArrowUDFType.SCALAR)
         self.decode_udf = F.arrow_udf(decode, StringType(), F.ArrowUDFType.SCALAR)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,7 +45,7 @@ ODD = [
 def test_odd_texts(library, tokenizer, text):
     expected = library.encode(text, add_special_tokens=False).ids
     assert ids(tokenizer, text) == expected
-    assert tokenizer.decode(expected) == library.decode(expected, skip_special_tokens=False) == text
+    assert tokenizer.decode(np.array(expected, int)) == library.decode(expected, skip_special_tokens=False) == text
 
 
 def test_every_character_is_cut_as_the_library_cuts_it(library, tokenizer):
@@ -96,7 +97,7 @@ def test_columns_keep_null_and_return_ids(spark):
 
 
 def test_frequent_words_come_from_all_rows(spark):
-    texts = spark.createDataFrame([("the cat the",), (None,), ("a the cat",)], "text string").repartition(3)
+    texts = spark.createDataFrame([("the cat the",), (None,), ("cat a the cat",), ("a the b",)], "text string").repartition(3)
     assert frequent_words(texts, 2) == [" the", " cat"]
 
 
