@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from cardledger.llm.common import if_small, read_corpus
 from cardledger.session import new_work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, without space set aside in advance: there is a small store for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: Copies of one text that are compared with their keeper in one group.
 GROUP_ROWS = 1000
@@ -33,8 +36,9 @@ def keyed_state(arrivals: DataFrame, work_dir: str) -> DataFrame:
     checkpoint are consumed, and the state found there is carried on.
     """
     spark = arrivals.sparkSession
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen = arrivals.groupBy("digest").agg(
             F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("group_size")
@@ -52,7 +56,11 @@ def keyed_state(arrivals: DataFrame, work_dir: str) -> DataFrame:
             "key.digest", F.col("value.max").alias("keeper"), F.col("value.count").alias("group_size")
         ).checkpoint()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
