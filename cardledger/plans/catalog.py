@@ -472,24 +472,26 @@ ARCHIVE_COLUMNS = [
 
 
 def archive_snapshots(rows: DataFrame, archive_path: str) -> None:
-    """Write pricing rows into an archive partitioned by ``snapshot_date``.
+    """Write pricing rows into an archive partitioned by ``snapshot_date`` and ``store_id``.
 
-    Only the dates present in ``rows`` are replaced (dynamic partition overwrite); every
-    other date stays as it is, so loading a date twice leaves the same archive.
+    Only the stores and dates present in ``rows`` are replaced (dynamic partition
+    overwrite), so loading a snapshot twice leaves the same archive, and stores that share a
+    date can be loaded apart.
     """
     (
         rows.select(*ARCHIVE_COLUMNS)
-        .repartition("snapshot_date")
+        .repartition("snapshot_date", "store_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
+        .partitionBy("snapshot_date", "store_id")
         .parquet(archive_path)
     )
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive's rows; ``snapshot_date`` comes back from the partition folders."""
-    return spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    rows = spark.read.parquet(archive_path).withColumn("store_id", F.col("store_id").cast("bigint"))
+    return rows.select(*ARCHIVE_COLUMNS)
 
 
 def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,8 @@ def mail_intake(
         F.col("add_quantity").alias("quantity"),
         F.lit(lot).cast("int").alias("lot"),
         listing_price(F.col("market_price"), stamped, pricing_quantity(), MAIL_POLICY).alias("new_price"),
+        "market_price",
+        stamped.alias("low_price"),
     )
 
 
@@ -249,7 +251,7 @@ def mail_attachment_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intake_from_mail(spark: SparkSession, folder: str) -> DataFrame:
-    return mail_intake(Tables(spark, folder).mailbox)
+    return mail_intake(Tables(spark, folder).mailbox).drop("market_price", "low_price")
 
 
 def intake_from_sorter(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def run_intake(spark: SparkSession, folder: str, stock_path: str, upload_path: s
     rows = Tables(spark, folder).intake_rows
     books.append_new_keys(intake.as_stock_rows(rows), stock_path, ["batch_id"])
     priced = intake.stamp_and_price(rows)
-    files.write_csv_per_group(priced, upload_path, "batch_id", files.UPLOAD_HEADERS, ["row_seq"])
+    files.write_csv_per_group(priced, upload_path, "batch_id", files.INTAKE_HEADERS, ["row_seq"])
     return priced
 
 
@@ -79,10 +79,8 @@ def run_mail_intake(
         F.col("lot").cast("string").alias("lot"),
     )
     books.append_new_keys(as_stock, stock_path, ["batch_id"])
-    upload = priced.withColumns(
-        {c: F.lit(None).cast("decimal(12,4)") for c in ("market_price", "direct_low", "low_price")}
-    )
-    files.write_csv_per_group(upload, upload_path, "message_id", files.UPLOAD_HEADERS, ["line_no"])
+    upload = priced.withColumn("direct_low", F.lit(None).cast("decimal(12,4)"))
+    files.write_csv_per_group(upload, upload_path, "message_id", files.INTAKE_HEADERS, ["line_no"])
     books.append_new_keys(priced.select("message_id").distinct(), consumed_path, ["message_id"])
     return priced
 
@@ -112,7 +110,7 @@ def run_sorter_intake(
         F.col("lot").cast("string").alias("lot"),
     )
     books.append_new_keys(as_stock, stock_path, ["batch_id"])
-    files.write_csv_per_group(priced, upload_path, "store_id", files.UPLOAD_HEADERS, ["message_id", "line_no"])
+    files.write_csv_per_group(priced, upload_path, "store_id", files.INTAKE_HEADERS, ["message_id", "line_no"])
     files.write_wishlists(intake.sorter_wishlist(spark, folder), wishlist_path)
     catalog.archive_snapshots(latest_rows(t.price_exports), archive_path)
     return priced

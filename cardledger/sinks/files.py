@@ -25,6 +25,9 @@ UPLOAD_HEADERS = {
     "new_price": "Marketplace Price",
 }
 
+# Intake uploads also add the units received to the marketplace's stock.
+INTAKE_HEADERS = UPLOAD_HEADERS | {"quantity": "Add to Quantity"}
+
 # Columns of the card-sorting machine's wishlist file.
 WISHLIST_HEADERS = {"set": "set", "title": "title", "num": "num"}
 

@@ -14,17 +14,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from cardledger.streaming.runner import try_read
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -42,12 +35,14 @@ def commit_fulfilment(units: DataFrame, closing_stock: DataFrame, root: str, ver
     """Record one fulfilment batch: sales by run first, then stock version, then the commit.
 
     Rerunning the same batch rewrites the same run partitions and the same stock version.
+    Each version has a commit record of its own and the greatest one counts, so neither a
+    rerun of an earlier version nor a write that breaks off moves the stock back.
     """
     write_partitions(units, os.path.join(root, "sales"), ["run_id"])
     closing_stock.write.mode("overwrite").parquet(os.path.join(root, "stock", f"v={version}"))
     spark = units.sparkSession
-    marker = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
-    marker.write.mode("overwrite").parquet(os.path.join(root, "committed"))
+    marker = spark.range(1).select(F.current_timestamp().alias("committed_at"))
+    marker.write.mode("overwrite").parquet(os.path.join(root, "committed", f"version={version}"))
 
 
 def committed_stock(
@@ -56,23 +51,38 @@ def committed_stock(
     """Stock of the newest committed version (below ``before`` when given), or the opening
     stock before the first commit.
 
-    Versions are consecutive, so a rerun of version ``n`` reads version ``n - 1`` and never
-    the version it is about to rewrite.
+    A rerun of version ``n`` reads the version before it and never the one it is about to
+    rewrite.
     """
     marker = try_read(spark, os.path.join(root, "committed"))
     if marker is None:
         return opening_stock
-    version = marker.first()["version"]
     if before is not None:
-        version = min(version, before - 1)
-    if version < 0:
+        marker = marker.where(F.col("version") < before)
+    version = marker.agg(F.max("version")).first()[0]
+    if version is None:
         return opening_stock
     return spark.read.parquet(os.path.join(root, "stock", f"v={version}"))
 
 
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame | None:
-    """The sales ledger written so far (all runs), or None before the first batch."""
-    return try_read(spark, os.path.join(root, "sales"))
+    """The sales ledger written so far, or None before the first batch.
+
+    It holds the units of all runs and, as channel ``manual``, the income entered by hand.
+    """
+    units = try_read(spark, os.path.join(root, "sales"))
+    income = try_read(spark, os.path.join(root, "manual_sales"))
+    if income is None:
+        return units
+    income = income.select(
+        "store_id",
+        F.lit("manual").alias("channel"),
+        F.col("description").alias("product_name"),
+        "lot",
+        F.col("amount_value").cast("decimal(12,4)").alias("price_each"),
+        F.col("entry_day").alias("sale_date"),
+    )
+    return income if units is None else units.unionByName(income, allowMissingColumns=True)
 
 
 def write_cash_routes(routed: DataFrame, root: str, batch_id: int) -> None:

@@ -13,19 +13,6 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.parsing import parse_release_time, parse_units
 
-LINE_KEY = ["file_name", "row_seq"]
-
-
-def drop_repeats(df: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
-    """Keep one row per key. Rows equal on the key are exact copies, so any one will do."""
-    return df.dropDuplicates(key)
-
-
-def drop_trailers(df: DataFrame, file_col: str = "file_name", seq_col: str = "row_seq") -> DataFrame:
-    """Drop the row with the largest row_seq of every file, whatever it holds."""
-    last = F.max(seq_col).over(Window.partitionBy(file_col))
-    return df.withColumn("_last_seq", last).where(F.col(seq_col) < F.col("_last_seq")).drop("_last_seq")
-
 
 def sheet_rows(pull_sheets: DataFrame) -> DataFrame:
     """Pull-sheet rows without each file's trailer and with exact copies once.

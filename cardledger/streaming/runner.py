@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schemas import schema
+from cardledger.sources.tables import table_path
 
 STATE_DIR = "state"
 OUTPUT_DIR = "output"
@@ -31,13 +32,22 @@ def file_stream(
 ) -> DataFrame:
     """A stream of the files of table ``name`` in ``folder`` with the table's fixed schema.
 
-    ``pattern`` selects the files (default: the table's own ``<name>.parquet`` file, or a
-    landing folder's ``*.parquet`` files); ``max_files`` caps the files per micro-batch.
+    A table stored as a folder of part files is streamed from that folder, one stored as a
+    single file from ``folder``. ``pattern`` selects the files of a landing folder instead;
+    ``max_files`` caps the files per micro-batch.
     """
-    reader = spark.readStream.schema(schema(name)).option("pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(schema(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    if pattern is None and is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
 
 
 def run_until_drained(
@@ -73,22 +83,40 @@ def read_output(spark: SparkSession, work_dir: str, table: str, ddl: str) -> Dat
     return found if found is not None else spark.createDataFrame([], ddl)
 
 
+def write_whole(
+    batch: DataFrame, work_dir: str, table: str, ddl: str, key: str, batch_id: int
+) -> DataFrame:
+    """Log one micro-batch's raw rows and return all rows so far of the ``key`` values it touches.
+
+    A file or document may arrive in pieces, in any order: each batch sees the touched ones
+    whole, as far as they have arrived. ``newest_output`` then reads only their last results.
+    """
+    spark = batch.sparkSession
+    write_batch(batch.select(*spark.createDataFrame([], ddl).columns), work_dir, f"{table}_raw", batch_id)
+    raw = read_output(spark, work_dir, f"{table}_raw", ddl).where(F.col("batch") <= batch_id).drop("batch")
+    touched = batch.select(key).distinct()
+    write_batch(touched, work_dir, f"{table}_touched", batch_id)
+    return raw.join(touched, key, "left_semi")
+
+
+def newest_output(spark: SparkSession, work_dir: str, raw: str, table: str, ddl: str, key: str) -> DataFrame:
+    """Rows of ``table`` from the last micro-batch that touched their ``key`` in the log ``raw``."""
+    rows = read_output(spark, work_dir, table, ddl)
+    if "batch" not in rows.columns:
+        return rows
+    key_type = rows.schema[key].dataType.simpleString()
+    touched = read_output(spark, work_dir, f"{raw}_touched", f"{key} {key_type}")
+    last = touched.groupBy(key).agg(F.max("batch").alias("batch"))
+    return rows.join(last, [key, "batch"], "left_semi").drop("batch")
+
+
 def state_path(work_dir: str, table: str, version: int) -> str:
     return os.path.join(work_dir, STATE_DIR, table, f"v={version}")
 
 
 def write_state(df: DataFrame, work_dir: str, table: str, version: int) -> None:
-    """Write state version ``version`` (one per micro-batch, written after the batch's output),
-    then point the table's ``latest`` marker at it."""
+    """Write state version ``version``: one per micro-batch, written after the batch's output."""
     df.write.mode("overwrite").parquet(state_path(work_dir, table, version))
-    spark = df.sparkSession
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(
-        _latest_path(work_dir, table)
-    )
-
-
-def _latest_path(work_dir: str, table: str) -> str:
-    return os.path.join(work_dir, STATE_DIR, f"{table}-latest")
 
 
 def read_state(spark: SparkSession, work_dir: str, table: str, version: int, initial: DataFrame) -> DataFrame:
@@ -105,18 +133,6 @@ def read_state(spark: SparkSession, work_dir: str, table: str, version: int, ini
     return found
 
 
-def latest_state(spark: SparkSession, work_dir: str, table: str, initial: DataFrame) -> DataFrame:
-    """The newest state version written so far, or ``initial`` when no batch has run.
-
-    The version comes from a one-row marker, so finding it does not list the files of
-    every earlier version.
-    """
-    marker = try_read(spark, _latest_path(work_dir, table))
-    if marker is None:
-        return initial
-    return read_state(spark, work_dir, table, marker.first()["version"], initial)
-
-
 def try_read(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame | None:
     reader = spark.read.schema(ddl) if ddl else spark.read
     try:

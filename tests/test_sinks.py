@@ -60,6 +60,25 @@ def test_fulfilment_commit_is_idempotent(spark, sf001, tmp_path):
     assert ledgers.committed_stock(spark, root, read_table(spark, sf001, "stock_rows")).count() == closing.count()
 
 
+def test_an_earlier_version_committed_again_leaves_the_stock(spark, sf001, tmp_path):
+    root = str(tmp_path / "books")
+    units, stock = fulfilment.fulfil_orders(spark, sf001), read_table(spark, sf001, "stock_rows")
+    for version, rows in ((0, stock), (1, stock.limit(7)), (0, stock)):
+        ledgers.commit_fulfilment(units, rows, root, version)
+    assert ledgers.committed_stock(spark, root, stock).count() == 7
+    assert ledgers.committed_stock(spark, root, stock, before=1).count() == stock.count()
+
+
+def test_manual_income_is_in_the_sales_ledger(spark, sf001, tmp_path):
+    root = str(tmp_path / "books")
+    routed = ledger.route_cash_entries(spark, sf001)
+    ledgers.write_cash_routes(routed, root, 1)
+    sales = ledgers.sales_ledger(spark, root).where("channel = 'manual'")
+    expected = routed.where("target = 'sales'")
+    assert sales.count() == expected.count() > 0
+    assert sales.agg({"price_each": "sum"}).first()[0] == expected.agg({"amount_value": "sum"}).first()[0]
+
+
 def test_cash_routes_and_appends(spark, sf001, tmp_path):
     root = str(tmp_path / "cash")
     routed = ledger.route_cash_entries(spark, sf001)

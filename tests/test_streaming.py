@@ -153,26 +153,74 @@ def test_merge_snapshot_twice_changes_nothing(spark, data_root, sf):
     assert _rows(twice, once.columns) == _rows(once, once.columns)
 
 
-def test_split_sheet_waits_for_its_trailer(spark, sf001):
-    # One pull-sheet file delivered in two parts: the part without the trailer row must wait.
+@pytest.mark.parametrize("reverse", [False, True])
+def test_sheets_and_slips_in_pieces_equal_batch(spark, sf001, tmp_path, reverse):
+    # Files and documents are cut anywhere and land in either order; the trailer's text is made up.
+    sheets = read_table(spark, sf001, "pull_sheets").toPandas()
+    last = sheets.groupby("file_name").row_seq.transform("max") == sheets.row_seq
+    sheets.loc[last, "set_name"] = "End of sheet"
+    pages = pq.read_table(os.path.join(sf001, "slip_pages.parquet"))
+    schema = pq.read_schema(os.path.join(sf001, "pull_sheets.parquet"))
+    cases = (
+        (pa.Table.from_pandas(sheets, schema, preserve_index=False), "pull_sheets", jobs.start_pull_sheet_ingest),
+        (pages, "slip_pages", jobs.start_slips),
+    )
+    for table, name, start in cases:
+        landing, work = str(tmp_path / name), str(tmp_path / f"{name}-work")
+        os.makedirs(landing)
+        step = table.num_rows // 3 + 1
+        parts = [table.slice(i, step) for i in range(0, table.num_rows, step)]
+        for i, part in enumerate(parts[::-1] if reverse else parts):
+            _write(landing, [part], i)
+            start(runner.file_stream(spark, landing, name, "*.parquet", 1), work)
+    from cardledger.plans.picking import scan_pull_sheets
+
+    checks = (
+        (jobs.pull_sheet_ingest_result(spark, str(tmp_path / "pull_sheets-work")), scan_pull_sheets(spark, sf001)),
+        (jobs.slip_orders_result(spark, str(tmp_path / "slip_pages-work")), slips.slips_to_orders(spark, sf001)),
+        (jobs.slip_rejects_result(spark, str(tmp_path / "slip_pages-work")), slips.slip_rejects(spark, sf001)),
+    )
+    for got, want in checks:
+        cols = [c for c in want.columns if c != "items"]
+        assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_a_sheet_delivered_twice_sells_once(spark, sf001, tmp_path):
+    stock, prices = read_table(spark, sf001, "stock_rows"), read_table(spark, sf001, "price_exports")
     table = pq.read_table(os.path.join(sf001, "pull_sheets.parquet"))
-    first_file = table["file_name"][0].as_py()
-    one = table.filter(pc.equal(table["file_name"], first_file)).sort_by("row_seq")
-    head, tail = one.slice(0, one.num_rows // 2), one.slice(one.num_rows // 2)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    work = tempfile.mkdtemp(prefix="stream-")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    os.makedirs(landing)
+    for i in range(2):
+        _write(landing, [table], i)
+        jobs.start_fulfilment(runner.file_stream(spark, landing, "pull_sheets", "*.parquet", 1), stock, prices, work)
+    want = fulfilment.fulfil_orders(spark, sf001)
+    assert _rows(jobs.fulfilment_result(spark, work), want.columns) == _rows(want, want.columns)
+    left = fulfilment.closing_stock(spark, sf001)
+    assert _rows(jobs.fulfilment_stock(spark, work, stock), left.columns) == _rows(left, left.columns)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_pull_sheet_ingest, jobs.stream_fulfilment, jobs.stream_mail_intake, jobs.stream_price_snapshots,
+     jobs.stream_slips_to_orders, jobs.stream_order_cadence],
+)
+def test_tables_of_many_files(spark, sf001, tmp_path, job):
+    for name in ("pull_sheets", "stock_rows", "price_exports", "mailbox", "slip_pages", "run_log"):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        os.makedirs(tmp_path / f"{name}.parquet")
+        half = table.num_rows // 2
+        _write(str(tmp_path / f"{name}.parquet"), [table.slice(half), table.slice(0, half)], 0)
+    got, want = job(spark, str(tmp_path)), job(spark, sf001)
+    assert got.count() > 0
+    assert _rows(got, want.columns) == _rows(want, want.columns)
 
-    def stream():
-        return runner.file_stream(spark, landing, "pull_sheets", pattern="*.parquet", max_files=1)
-
-    _write(landing, [head], 0)
-    jobs.start_pull_sheet_ingest(stream(), work)
-    assert jobs.pull_sheet_ingest_result(spark, work).count() == 0
-    _write(landing, [tail], 1)
-    jobs.start_pull_sheet_ingest(stream(), work)
-    got = jobs.pull_sheet_ingest_result(spark, work)
-    want = len({r for r in zip(one["file_name"].to_pylist(), one["row_seq"].to_pylist())}) - 1
-    assert got.count() == want
+
+def test_stores_that_share_a_date_are_archived_apart(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "price_exports")
+    for store in [r.store_id for r in rows.select("store_id").distinct().collect()] * 2:
+        catalog.archive_snapshots(rows.where(rows.store_id == store), str(tmp_path / "archive"))
+    got = catalog.read_archive(spark, str(tmp_path / "archive"))
+    assert _rows(got, got.columns) == _rows(rows.select(*got.columns), got.columns)
 
 
 def test_fulfilment_waits_for_a_split_sheet(spark, sf001, tmp_path):
