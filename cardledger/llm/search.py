@@ -42,7 +42,7 @@ def best_of_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, row
 
     ``own`` and ``rows`` number the rows of both sides: a row is no candidate for itself.
     """
-    levels = [(segment_statistics(queries, n), segment_statistics(vectors, n)) for n in LEVELS]
+    levels = [(segment_statistics(queries, n), segment_statistics(vectors, n)) for n in LEVELS if vectors.shape[1]]
     for i, query in enumerate(queries):
         left = np.flatnonzero(rows != own[i])
         for of_queries, of_vectors in levels:
@@ -87,7 +87,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         if asked.num_rows and offered.num_rows:
             length = asked["length"][0].as_py()
             matrix = [
-                side["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
+                side["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(side.num_rows, length)
                 for side in (asked, offered)
             ]
             ids, query_ids, own = offered["vec_id"].to_numpy(), asked["vec_id"].to_numpy(), asked["row"].to_numpy()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardledger.llm.common import Memory, id_bucket, if_small, read_corpus
 
 #: Labelled documents that a field is trained on at most, toxic and clean ones each.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 2000
 #: Windows without toxic words that it is trained on at most, beside all those with some.
 CLEAN_WINDOWS = 15_000
 #: Score from which a document counts as toxic, and marginal from which a word does.
@@ -48,11 +48,12 @@ def label_tokens(documents: list[tuple[list[str], int]]) -> set[str]:
     """
     of, places = Memory(features), (defaultdict(set), defaultdict(set))
     total = [0, 0]
-    for words, toxic in documents:
+    for words, toxic in sorted(documents, key=lambda document: -document[1]):
         total[toxic] += len(words)
         for before, word in zip(["", *words], words):
             for feature in of[word]:
-                places[toxic][feature].add(before)
+                if toxic or feature in places[1]:
+                    places[toxic][feature].add(before)
     base = total[1] / max(sum(total), 1)
     least = math.log(len(places[1]) + 1) + 3
     marks = set()
