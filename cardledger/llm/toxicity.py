@@ -9,7 +9,8 @@ Forward-backward marginals give the offending spans and the score of a document.
 
 import math
 import re
-from collections import defaultdict
+import sys
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from cardledger.llm.common import Memory, id_bucket, if_small, read_corpus
 
 #: Labelled documents that a field is trained on at most, toxic and clean ones each.
-TRAINING_DOCUMENTS = 2000
+TRAINING_DOCUMENTS = 1000
 #: Windows without toxic words that it is trained on at most, beside all those with some.
-CLEAN_WINDOWS = 15_000
+CLEAN_WINDOWS = 10_000
 #: Score from which a document counts as toxic, and marginal from which a word does.
 TOXIC, TOXIC_WORD = 0.7, 0.5
 #: Share of a marking feature's places that lie in toxic documents, at least.
@@ -46,19 +47,22 @@ def label_tokens(documents: list[tuple[list[str], int]]) -> set[str]:
     nothing. It marks toxic words if it is found with toxic documents far more often than
     chance allows, given how many features are tried.
     """
-    of, places = Memory(features), (defaultdict(set), defaultdict(set))
-    total = [0, 0]
-    for words, toxic in sorted(documents, key=lambda document: -document[1]):
+    counts = Counter(feature for words, toxic in documents if toxic for word in words for feature in features(word))
+    # A feature that is rarer than this in toxic documents can't mark anything.
+    places = tuple({feature: set() for feature, n in counts.items() if n > 3} for _ in range(2))
+    tried, total = len(counts), [0, 0]
+    del counts
+    for words, toxic in documents:
         total[toxic] += len(words)
         for before, word in zip(["", *words], words):
-            for feature in of[word]:
-                if toxic or feature in places[1]:
+            for feature in features(word):
+                if feature in places[toxic]:
                     places[toxic][feature].add(before)
     base = total[1] / max(sum(total), 1)
-    least = math.log(len(places[1]) + 1) + 3
+    least = math.log(tried + 1) + 3
     marks = set()
     for feature, seen in places[1].items():
-        yes, no = len(seen), len(places[0].get(feature, ()))
+        yes, no = len(seen), len(places[0][feature])
         share = yes / (yes + no)
         if share > MARKING and yes * math.log(share / base) + no * math.log(max(1 - share, 1e-9) / (1 - base)) > least:
             marks.add(feature)
@@ -165,7 +169,7 @@ def learn(rows: list[tuple[str, int]], toxic_share: float | None = None) -> Fiel
     ``toxic_share`` is the share of toxic documents where it counts, if the sample's differs.
     Without toxic or without clean texts it finds nothing toxic.
     """
-    documents = [((text or "").split(), int(toxic)) for text, toxic in rows]
+    documents = [(list(map(sys.intern, (text or "").split())), int(toxic)) for text, toxic in rows]
     marks = label_tokens(documents)
     if not marks or len({toxic for _, toxic in documents}) < 2:
         return Field({}, -30.0, np.zeros((2, 2)))
