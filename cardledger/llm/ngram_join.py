@@ -92,12 +92,15 @@ def block_keys(shingles: np.ndarray, threshold: Threshold) -> np.ndarray:
     keys = []
     own = threshold.size_class(len(shingles))
     for size_class in range(max(own - 1, 0), own + 1):
-        count = threshold.blocks(size_class)
+        least = threshold.blocks(size_class)
+        spare = 3 + least // 12
+        count = least + spare
         numbers = np.arange(count, dtype=U64)
         sums, filled = block_sums(shingles, count, 3)
         keys.append(mix(sums + mix(numbers, 4 + size_class), 5)[filled])
-        # An empty block says little: it is told apart by the blocks of a second deal.
-        for empty in np.flatnonzero(~filled):
+        # Linked sets have more equal blocks than there are spare ones. Only where all of them can be
+        # empty, which says little, empty blocks are told apart by the blocks of a second deal.
+        for empty in np.flatnonzero(~filled) if count - filled.sum() > spare else ():
             again, _ = block_sums(shingles, count, 6)
             keys.append(mix(again + mix(numbers + U64(count * (int(empty) + 1)), 4 + size_class), 7))
     return np.concatenate(keys)
