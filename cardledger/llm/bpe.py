@@ -34,6 +34,8 @@ REMEMBERED = 600_000
 AT_ONCE = 1_000_000
 #: Bytes from which a word's pairs are kept in a heap.
 LONG_WORD = 48
+#: Words of one length from which they are merged side by side instead of one by one.
+SIDE_BY_SIDE = 30
 TOKEN_BITS = 24
 TOKEN = (1 << TOKEN_BITS) - 1
 NO_MERGE = 1 << 62
@@ -65,6 +67,9 @@ class Tokenizer:
             (vocabulary[a], vocabulary[b]): order << TOKEN_BITS | vocabulary[a + b]
             for order, (a, b) in enumerate(merges)
         }
+        #: The same in arrays, sorted by pair; the last entry is greater than any pair.
+        pairs = np.array([a << TOKEN_BITS | b for a, b in self.merges] + [NO_MERGE])
+        self.pairs, self.orders = np.sort(pairs), np.array([*self.merges.values(), NO_MERGE])[np.argsort(pairs)]
         self.byte_ids = [vocabulary[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])]
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.pieces = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
@@ -125,6 +130,50 @@ class Tokenizer:
                     heapq.heappush(heap, (merges[new], left, new))
         return array("i", [i for i in ids if i is not None]).tobytes()
 
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, as by ``merge``."""
+        merged, lengths = [b""] * len(words), {}
+        for i, word in enumerate(words):
+            lengths.setdefault(len(word), []).append(i)
+        for length, places in lengths.items():
+            group = [words[i] for i in places]
+            many = len(group) >= SIDE_BY_SIDE and 0 < length <= LONG_WORD
+            for i, ids in zip(places, self.merge_side_by_side(group) if many else map(self.merge, group)):
+                merged[i] = ids
+        return merged
+
+    def merge_side_by_side(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of one length. Each step merges one pair of every word that still has any."""
+        letters = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)
+        ids, rows, merged = np.array(self.byte_ids)[letters], np.arange(len(words)), [b""] * len(words)
+        waiting = self.order(ids[:, :-1], ids[:, 1:])
+        while len(rows):
+            width = ids.shape[1]
+            at = waiting.argmin(axis=1) if width > 1 else np.zeros(len(rows), np.int64)
+            best = waiting[np.arange(len(rows)), at] if width > 1 else np.full(len(rows), NO_MERGE)
+            more = best != NO_MERGE
+            packed = ids[~more].astype(np.int32).tobytes()
+            for i, row in enumerate(rows[~more].tolist()):
+                merged[row] = packed[4 * width * i : 4 * width * (i + 1)]
+            ids, waiting, rows, at, best = ids[more], waiting[more], rows[more], at[more], best[more]
+            if not len(rows):
+                break
+            # The merged token takes the place of the left one; the right one and the pair go.
+            here = np.arange(len(rows))
+            ids[here, at] = best & TOKEN
+            ids = ids[np.arange(width) != at[:, None] + 1].reshape(len(rows), width - 1)
+            waiting = waiting[np.arange(width - 1) != at[:, None]].reshape(len(rows), width - 2)
+            for inside, left in ((at > 0, at - 1), (at < width - 2, at)):
+                row, left = here[inside], left[inside]
+                waiting[row, left] = self.order(ids[row, left], ids[row, left + 1])
+        return merged
+
+    def order(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The entries of ``merges`` for pairs of ids, or ``NO_MERGE``."""
+        pairs = left << TOKEN_BITS | right
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[found] == pairs, self.orders[found], NO_MERGE)
+
     def chunks(self, text: str) -> list[str | tuple[str]]:
         """Cut a text at places where words never span. Strings of added tokens are chunks of their own."""
         for token in self.added:
@@ -150,8 +199,9 @@ class Tokenizer:
         ids = dict.fromkeys(word for found in words.values() for word in found)
         raw = [word.encode() for word in ids]
         known = self.lexicon.find(raw) if self.lexicon and raw else [None] * len(raw)
-        for word, letters, found in zip(ids, raw, known):
-            ids[word] = self.merge(letters) if found is None else found
+        ids.update((word, found) for word, found in zip(ids, known) if found is not None)
+        others = [word for word, found in ids.items() if found is None]
+        ids.update(zip(others, self.merge_all([word.encode() for word in others])))
         self.memory.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in words.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -199,7 +249,8 @@ class Codec:
     def __init__(self, spark: SparkSession, path: str, words: list[str] = ()):
         tokenizer = Tokenizer(path)
         if words:
-            block = compile_lexicon({w.encode(): tokenizer.merge(w.encode()) for w in words})
+            raw = [word.encode() for word in words]
+            block = compile_lexicon(dict(zip(raw, tokenizer.merge_all(raw))))
             tokenizer.lexicon_file = share_file(spark, block, f"lexicon-{os.urandom(6).hex()}.bin")
         shared = spark.sparkContext.broadcast(tokenizer)
 

@@ -105,3 +105,15 @@ def test_corpus_round_trip(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     texts = {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in documents.collect()}
     assert {r.doc_id: r.decoded_sha256 for r in encode_documents(documents).collect()} == texts
+
+
+def test_words_merged_side_by_side(library, tokenizer):
+    words = [f"{a}{b}{'ing' * c}é".encode() for a in ("walk", "xq", "Th") for b in range(40) for c in range(20)]
+    words += [b"a", b"", *(bytes([n]) for n in range(97, 123)), *([b"again"] * 40)]
+    merged = tokenizer.merge_all(words)
+    assert merged == [tokenizer.merge(word) for word in words]
+    letters = [i for i, word in enumerate(words) if word.startswith(b"walk0i")]
+    assert letters
+    for i in letters:
+        found = list(memoryview(tokenizer.encode([words[i].decode()])[0]).cast("i"))
+        assert found == library.encode(words[i].decode(), add_special_tokens=False).ids
