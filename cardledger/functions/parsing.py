@@ -19,6 +19,8 @@ ROUNDED_MONEY = "decimal(18,2)"
 _SPACE = " \t\n\r\x0b\x0c"
 # White space and dollar signs at either end of a money cell.
 _EDGE_MONEY = r"^[\s$]+|[\s$]+$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{6})?$"
+_US_TIME = r"(?i)^(\d{1,2}/\d{1,2}/\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
 
 
 def strip(col: Column | str) -> Column:
@@ -62,8 +64,23 @@ def normalize_lot(col: Column | str) -> Column:
     )
 
 
-def _ntz(ts: Column) -> Column:
-    return ts.cast("timestamp_ntz")
+def _iso_time(text: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss', with or without six digits of a second, as it stands on the clock.
+
+    Spark's own parsing by pattern goes through the session's time zone, where some clock
+    times do not exist, so times are cast from ISO text instead.
+    """
+    return F.when(text.rlike(_ISO_TIME), _try_cast(text, "timestamp_ntz"))
+
+
+def _us_time(text: Column) -> Column:
+    """'M/d/yyyy h:mm:ss AM' as it stands on the clock."""
+    day, hour, minute, second, half = (F.regexp_extract(text, _US_TIME, i) for i in range(1, 6))
+    hour = _try_cast(hour, "int")
+    on_24 = hour % 12 + F.when(F.upper(half) == "PM", 12).otherwise(0)
+    clock = F.concat_ws(":", F.lpad(on_24.cast("string"), 2, "0"), minute, second)
+    iso = F.concat(F.try_to_date(day, "M/d/yyyy").cast("string"), F.lit(" "), clock)
+    return F.when(hour.between(1, 12), _try_cast(iso, "timestamp_ntz"))
 
 
 def parse_day(col: Column | str) -> Column:
@@ -84,16 +101,9 @@ def parse_iso_day(col: Column | str) -> Column:
 def parse_run_time(col: Column | str) -> Column:
     """Run-log timestamp text in any of its four spellings to a timestamp without time zone."""
     c = _c(col)
-    return _ntz(
-        F.coalesce(
-            F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-            F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")),
-            F.try_to_timestamp(c, F.lit("M/d/yyyy h:mm:ss a")),
-            F.try_to_timestamp(c, F.lit("M/d/yyyy")),
-        )
-    )
+    return F.coalesce(_iso_time(c), _us_time(c), F.try_to_date(c, "M/d/yyyy").cast("timestamp_ntz"))
 
 
 def parse_release_time(col: Column | str) -> Column:
     """Set release text such as '4/19/2024 12:00:00 AM' to a timestamp without time zone."""
-    return _ntz(F.try_to_timestamp(_c(col), F.lit("M/d/yyyy h:mm:ss a")))
+    return _us_time(_c(col))

@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.functions.parsing import normalize_lot, parse_day, parse_money, parse_run_time, parse_units
+from cardledger.functions.parsing import (
+    normalize_lot, parse_day, parse_money, parse_release_time, parse_run_time, parse_units,
+)
 from cardledger.functions.pricing import DIRECT_POLICY, LIVE_POLICY, TEST_POLICY, floor_price, listing_price
 from cardledger.plans import catalog, ledger, runs
 from cardledger.sources.pull_sheets import quarantine_pull_lines
@@ -95,6 +97,23 @@ def test_parse_dates(spark):
     ]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_times_stay_as_on_the_clock(spark, zone):
+    # Clocks in New York skip from 2:00 to 3:00 on this day.
+    texts = ["2025-03-09 02:30:00", "2025-03-09 02:30:00.000001", "3/9/2025 2:30:00 AM", "3/9/2025 12:00:00 AM",
+             "3/9/2025 12:00:00 PM", "3/9/2025", "3/9/2025 13:00:00 PM", "2025-02-30 01:00:00", "", None]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        run = _one(spark, parse_run_time("t").cast("string"), [(t,) for t in texts], "t string")
+        release = _one(spark, parse_release_time("t").cast("string"), [(t,) for t in texts], "t string")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    us = ["2025-03-09 02:30:00", "2025-03-09 00:00:00", "2025-03-09 12:00:00"]
+    assert run == ["2025-03-09 02:30:00", "2025-03-09 02:30:00.000001", *us, "2025-03-09 00:00:00"] + [None] * 4
+    assert release == [None, None, *us] + [None] * 5
+
+
 def test_cadence_gaps(spark):
     # Gaps of 5 minutes, 47 hours and 48 hours give 3, 1 and 2 days; the first run has none.
     log = spark.createDataFrame(
