@@ -266,8 +266,13 @@ class Codec:
             parts = np.split(ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths(ids))[:-1])
             return pa.array(map(tokenizer.decode, parts), pa.string(), mask=ids.is_null().to_numpy(False))
 
+        def both(texts):
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
         self.encode_udf = F.arrow_udf(encode, ArrayType(IntegerType()), F.ArrowUDFType.SCALAR)
         self.decode_udf = F.arrow_udf(decode, StringType(), F.ArrowUDFType.SCALAR)
+        self.both_udf = F.arrow_udf(both, "ids array<int>, decoded string", F.ArrowUDFType.SCALAR)
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text as an array; null stays null."""
@@ -277,6 +282,13 @@ class Codec:
         """Text of token ids; null stays null."""
         return self.decode_udf(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Token ids of a text and what they decode to, as a struct ``ids, decoded``.
+
+        Spark would encode twice if ``decode`` and something else used the same ``encode``.
+        """
+        return self.both_udf(text)
+
 
 def tokenizer_path() -> str:
     """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -291,8 +303,7 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     codec = Codec(documents.sparkSession, path or tokenizer_path(), frequent_words(rows.select("text")))
-    coded = rows.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    coded = coded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+    coded = rows.select("doc_id", codec.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
