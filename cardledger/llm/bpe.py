@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from cardledger.llm.common import read_corpus, share_file
+from cardledger.llm.common import read_corpus, share_file, share_value
 from cardledger.llm.lexicon import Lexicon, compile_lexicon
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -252,17 +252,17 @@ class Codec:
             raw = [word.encode() for word in words]
             block = compile_lexicon(dict(zip(raw, tokenizer.merge_all(raw))))
             tokenizer.lexicon_file = share_file(spark, block, f"lexicon-{os.urandom(6).hex()}.bin")
-        shared = spark.sparkContext.broadcast(tokenizer)
+        shared = share_value(spark, tokenizer)
 
         def encode(texts):
-            tokenizer = shared.value.open()
+            tokenizer = shared().open()
             ids = tokenizer.encode([text or "" for text in texts.to_pylist()])
             offsets = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
             return pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
 
         def decode(ids):
-            tokenizer = shared.value
+            tokenizer = shared()
             parts = np.split(ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths(ids))[:-1])
             return pa.array(map(tokenizer.decode, parts), pa.string(), mask=ids.is_null().to_numpy(False))
 

@@ -1,7 +1,10 @@
 """Helpers shared by the corpus operators."""
 
 import os
+import pickle
+from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +50,21 @@ def share_file(spark: SparkSession, data: bytes, name: str) -> str:
     return name
 
 
+def share_value(spark: SparkSession, value) -> Callable[[], object]:
+    """Broadcast ``value``; tasks call the result to get it, and each Python worker unpacks it once.
+
+    It travels with the code of its class, so executors need not have this package installed.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get():
+        if not hasattr(shared, "unpacked"):
+            shared.unpacked = pickle.loads(shared.value)
+        return shared.unpacked
+
+    return get
+
+
 class Memory(dict):
     """Results of ``compute`` for arguments seen lately; it is emptied when full."""
 

@@ -134,8 +134,8 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *(a.view(np.int64) for a in arrays)]))
 
 
-def keyed_sets(documents: DataFrame, length: int, threshold: Threshold) -> DataFrame:
-    """``doc_id, set_id, n_shingles`` of every row, with the shingles of small sets and the block keys of large ones.
+def keyed_sets(documents: DataFrame, place: Column, length: int, threshold: Threshold) -> DataFrame:
+    """``doc_id, place, set_id, n_shingles`` of every row, with the shingles of small sets and the block keys of large ones.
 
     ``set_id`` digests the whole set; it is null for an empty one.
     """
@@ -149,11 +149,11 @@ def keyed_sets(documents: DataFrame, length: int, threshold: Threshold) -> DataF
             blocks = [block_keys(s, threshold) if len(s) >= HEAVY_FROM else none for s in sets]
             columns = [pa.array(ids, pa.int64()), pa.array(list(map(len, sets)), pa.int64()), lists(small), lists(blocks)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns], ["doc_id", "set_id", "n_shingles", "small", "blocks"]
+                [batch.column(0), batch.column(2), *columns], ["doc_id", "place", "set_id", "n_shingles", "small", "blocks"]
             )
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    ddl = "doc_id long, set_id long, n_shingles long, small array<long>, blocks array<long>"
+    rows = documents.select(F.col("doc_id").cast("long"), "text", place.cast("long").alias("place"))
+    ddl = "doc_id long, place long, set_id long, n_shingles long, small array<long>, blocks array<long>"
     return rows.mapInArrow(build, ddl)
 
 
@@ -276,16 +276,31 @@ def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 90) ->
     gives no id to its component. Other columns are ignored, an empty table gives no rows.
     Shingles and sets are compared by 64-bit digests.
     """
+    return grouped_rows(documents, F.lit(None), length, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped_rows(documents: DataFrame, place: Column, length: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates`` with ``place`` and ``kept``.
+
+    ``place`` is a number that tells all rows apart. ``kept`` marks one row of each component,
+    one with the smallest ``doc_id``, and all rows without shingles.
+    """
     threshold = Threshold(percent)
-    sets = keyed_sets(documents, length, threshold).checkpoint()
-    rows = sets.select("doc_id", "set_id", "n_shingles")
+    sets = keyed_sets(documents, place, length, threshold).checkpoint()
+    rows = sets.select("doc_id", "place", "set_id", "n_shingles")
     found = set_links(documents, sets, length, threshold).withColumnRenamed("node", "set_id")
-    first = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id", "place")).alias("keeper")
+    first = rows.where("set_id is not null").groupBy("set_id").agg(keeper)
     first = first.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")).checkpoint()
-    smallest = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = if_small(first.join(smallest, "component").select("set_id", "component_id"))
+    keepers = first.groupBy("component").agg(F.min("keeper").alias("keeper"))
+    named = first.select("set_id", "component").join(keepers, "component")
+    named = if_small(named.select("set_id", F.col("keeper.doc_id").alias("smallest"), F.col("keeper.place").alias("kept_place")))
     return rows.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
+        (F.col("set_id").isNull() | (F.col("place") == F.col("kept_place"))).alias("kept"),
+        "place",
     )
 
 
@@ -295,10 +310,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(documents: DataFrame, length: int = 3, percent: int = 90) -> DataFrame:
-    """``documents`` with one document of each group: the one with the smallest ``doc_id``.
+    """``documents``, read straight from files, with one row of each group: one with the smallest ``doc_id``.
 
-    Rows without an id stay, as nothing names them.
+    Rows are told apart by file and position, so rows that share an id or have none are judged
+    each by its own text. Texts without words stay.
     """
-    found = near_duplicates(documents, length, percent).where("component_id != doc_id")
-    copies = if_small(found.select(F.col("doc_id").alias("_copy")).checkpoint())
-    return documents.join(copies, documents["doc_id"] == copies["_copy"], "left_anti")
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    found = grouped_rows(documents, place, length, percent).where("not kept")
+    copies = if_small(found.select(F.col("place").alias("_copy")).checkpoint())
+    return documents.withColumn("_at", place).join(copies, F.col("_at") == F.col("_copy"), "left_anti").select(documents.columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import Memory, id_bucket, if_small, read_corpus
+from cardledger.llm.common import Memory, id_bucket, read_corpus, share_value
 
 #: Labelled documents that a field is trained on at most, toxic and clean ones each.
 TRAINING_DOCUMENTS = 1000
@@ -110,6 +110,10 @@ class Field:
             found[i] = odds[starts[: len(emissions[i])] + k]
         return found
 
+    def word_odds(self, texts: list[str | None], emission: Memory) -> list[np.ndarray]:
+        """``marginals`` of whole texts, with ``emission`` remembering those of words."""
+        return self.marginals([np.fromiter(map(emission.__getitem__, (text or "").split()), float) for text in texts])
+
     def score(self, odds: np.ndarray) -> float:
         """Probability that a text with these marginals is toxic; 0 for a text without words."""
         if not len(odds):
@@ -205,14 +209,14 @@ def score_texts(documents: DataFrame, field: Field) -> DataFrame:
     Null and empty texts score 0 and have no spans. Rows that repeat are scored each; other
     columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(field)
+    shared = share_value(documents.sparkSession, field)
 
     def score(batches):
-        field = shared.value
+        field = shared()
         emission = Memory(field.emission)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            odds = field.marginals([np.fromiter(map(emission.__getitem__, text.split()), float) for text in texts])
+            odds = field.word_odds(texts, emission)
             spans = []
             for text, found in zip(texts, odds):
                 toxic = set(np.flatnonzero(found >= math.log(TOXIC_WORD / (1 - TOXIC_WORD))).tolist())
@@ -258,7 +262,18 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that count as toxic. Rows without an id stay, as nothing names them."""
-    scored = score_texts(documents, fit(documents, labels)).where(F.col("score") >= TOXIC)
-    toxic = if_small(scored.select(F.col("doc_id").alias("_toxic")).distinct().checkpoint())
-    return documents.join(toxic, documents["doc_id"] == toxic["_toxic"], "left_anti")
+    """``documents`` without those that count as toxic.
+
+    Each row is judged by its own text, so rows that share an id or have none may differ.
+    """
+    shared = share_value(documents.sparkSession, fit(documents, labels))
+    at = documents.columns.index("text")
+
+    def keep(batches):
+        field = shared()
+        emission = Memory(field.emission)
+        for batch in batches:
+            odds = field.word_odds(batch.column(at).to_pylist(), emission)
+            yield batch.filter(pa.array([field.score(o) < TOXIC for o in odds], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import Memory, read_corpus
+from cardledger.llm.common import Memory, read_corpus, share_value
 
 ALLOW, BLOCK = "allow", "block"
 #: Verdicts for hosts with their subdomains and the paths below; the longest rule that fits wins.
@@ -148,10 +148,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     decided = ruled.where("ruling is not null").select(F.col("ruling").alias("label"), rest.alias("text"))
     urls = {row.label: row["count"] for row in decided.groupBy("label").count().collect()}
     bayes = Bayes(frequent(count_words(decided, segmenter.words)), urls)
-    shared = pages.sparkSession.sparkContext.broadcast((segmenter, bayes))
+    shared = share_value(pages.sparkSession, (segmenter, bayes))
 
     def judge(batches):
-        segmenter, bayes = shared.value
+        segmenter, bayes = shared()
         odds = Memory(lambda names: bayes.odds(segmenter.words(names)))
         for batch in batches:
             found = pa.array([odds[names] for names in batch.column("names").to_pylist()], pa.float64())

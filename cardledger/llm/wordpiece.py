@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm.bpe import Tokenizer, tokenizer_path
-from cardledger.llm.common import Memory, read_corpus
+from cardledger.llm.common import Memory, read_corpus, share_value
 
 ROOT, NONE = 0, -1
 
@@ -81,10 +81,10 @@ def count_pieces(documents: DataFrame, pieces: list[bytes]) -> DataFrame:
     the vocabulary cannot spell counts as one token and as unknown. Null and empty texts
     have zeros; other columns are ignored, repeated rows are counted each.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(PieceCounter(pieces))
+    shared = share_value(documents.sparkSession, PieceCounter(pieces))
 
     def count(batches):
-        counter = shared.value
+        counter = shared()
         lengths = Memory(lambda word: counter.count(b" " + word))
         for batch in batches:
             rows = []

@@ -47,6 +47,19 @@ def test_odd_documents(spark):
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
 
 
+def test_toxic_rows_go_and_others_with_their_id_stay(spark):
+    """The insults and the other words are made up for the test."""
+    clean = [f"word{i} stands by thing{i % 7} and more{i % 11}" for i in range(60)]
+    toxic = [f"word{i} you zorgnak thing{i % 7}" for i in range(60)]
+    rows = [(i, text) for i, text in enumerate(clean + toxic)]
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i, _ in rows], "doc_id long, toxic int")
+    odd = [(1, "word3 you zorgnak thing4"), (None, None), (None, "word5 you zorgnak")]
+    documents = spark.createDataFrame([(*row, 0.5) for row in rows + odd], "doc_id long, text string, score double")
+    kept = toxicity.drop_toxic(documents, labels)
+    assert kept.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([*enumerate(clean), (0, "")])
+
+
 def test_urls(spark):
     rows = [
         ("https://Shop.Example.com/en/1?x=/", "shop.example.com", "/en/1", "example.com/en/", "block"),

@@ -78,6 +78,16 @@ def test_corpus(spark, sf01):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _, c in expected if d == c)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
+    long, other = " ".join(f"w{i}" for i in range(80)), " ".join(f"v{i}" for i in range(80))
+    rows = [(1, long), (2, f"{long} x"), (2, other), (1, f"{long} y"), (None, f"{other} z"), (None, "on its own here"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "rows"))
+    kept = [tuple(row) for row in drop_near_copies(spark.read.parquet(str(tmp_path / "rows"))).collect()]
+    assert len(kept) == 4
+    assert {(2, other), (None, "on its own here"), (3, None)} < set(kept)
+    assert len({(1, long), (1, f"{long} y")} & set(kept)) == 1
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
