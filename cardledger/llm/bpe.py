@@ -296,7 +296,7 @@ def tokenizer_path() -> str:
 
 
 def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Encode and decode every text: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+    """Encode and decode every text: ``doc_id, n_tokens, ids, decoded``.
 
     A null text counts as empty, which has no tokens. Rows that repeat an id or a text are
     encoded each on its own, other columns are ignored, and an empty table gives no rows.
@@ -304,14 +304,14 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     codec = Codec(documents.sparkSession, path or tokenizer_path(), frequent_words(rows.select("text")))
     coded = rows.select("doc_id", codec.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 def encoded_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of every document."""
-    return encode_documents(read_corpus(spark, folder, "documents"))
+    return encode_documents(read_corpus(spark, folder, "documents")).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

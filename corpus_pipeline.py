@@ -37,7 +37,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of what is left."""
+    """Token ids of what is left, with their number and the text that they decode to."""
     return encode_documents(docs)
 
 

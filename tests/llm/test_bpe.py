@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer as Library
 
-from cardledger.llm.bpe import Codec, Tokenizer, encode_documents, frequent_words, tokenizer_path
+import corpus_pipeline
+from cardledger.llm.bpe import Codec, Tokenizer, encode_documents, encoded_corpus, frequent_words, tokenizer_path
 from cardledger.llm.lexicon import Lexicon, compile_lexicon
 
 
@@ -82,12 +83,17 @@ def test_documents(spark, library):
     assert len(found) == len(rows)
     for i, text, *_ in rows:
         expected = library.encode(text or "", add_special_tokens=False).ids
-        assert found[i].n_tokens == len(expected)
-        assert found[i].ids_sha256 == hashlib.sha256(",".join(map(str, expected)).encode()).hexdigest()
-        assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+        assert (found[i].n_tokens, found[i].ids, found[i].decoded) == (len(expected), expected, text or "")
     assert encode_documents(documents.limit(0)).count() == 0
 
 
+def test_prepared_corpus_holds_token_ids(spark, library, tmp_path):
+    documents = spark.createDataFrame([(1, "the cat"), (2, None)], "doc_id long, text string")
+    corpus_pipeline.encoded(spark, documents, "").write.parquet(str(tmp_path / "encoded"))
+    found = {row.doc_id: row.ids for row in spark.read.parquet(str(tmp_path / "encoded")).collect()}
+    assert found == {1: library.encode("the cat", add_special_tokens=False).ids, 2: []}
+
+
 def test_columns_keep_null_and_return_ids(spark):
     codec = Codec(spark, tokenizer_path())
     rows = spark.createDataFrame([("the cat",), (None,)], "text string")
@@ -101,10 +107,15 @@ def test_frequent_words_come_from_all_rows(spark):
     assert frequent_words(texts, 2) == [" the", " cat"]
 
 
-def test_corpus_round_trip(spark, sf001):
+def test_corpus_round_trip(spark, library, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
-    texts = {r.doc_id: hashlib.sha256((r.text or "").encode()).hexdigest() for r in documents.collect()}
-    assert {r.doc_id: r.decoded_sha256 for r in encode_documents(documents).collect()} == texts
+    expected = {}
+    for row in documents.collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        digests = (hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), row.text or ""))
+        expected[row.doc_id] = (len(ids), *digests)
+    found = encoded_corpus(spark, sf001).collect()
+    assert {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in found} == expected
 
 
 def test_words_merged_side_by_side(library, tokenizer):
