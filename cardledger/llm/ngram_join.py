@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cardledger.llm.common import if_small, read_corpus
 from cardledger.llm.components import components
 
-#: Sets up to this size may be light. The heavy side begins no lower than HEAVY_FROM.
-LIGHT_UPTO, HEAVY_FROM = 29, 9
+#: Least and greatest size up to which sets may be light.
+LIGHT_FROM, LIGHT_UPTO = 9, 29
 #: Cost of scanning one entry of an inverted list, in enumerated subsets.
 SCAN_COST = 4
 #: 64-bit words of a parity sketch.
@@ -140,13 +140,14 @@ def keyed_sets(documents: DataFrame, place: Column, length: int, threshold: Thre
     ``set_id`` digests the whole set; it is null for an empty one.
     """
     none = np.zeros(0, U64)
+    least = heavy_from(LIGHT_FROM, threshold)
 
     def build(batches):
         for batch in batches:
             sets = [shingle_set(text, length) for text in batch.column(1).to_pylist()]
             ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
             small = [s if len(s) <= LIGHT_UPTO else none for s in sets]
-            blocks = [block_keys(s, threshold) if len(s) >= HEAVY_FROM else none for s in sets]
+            blocks = [block_keys(s, threshold) if len(s) >= least else none for s in sets]
             columns = [pa.array(ids, pa.int64()), pa.array(list(map(len, sets)), pa.int64()), lists(small), lists(blocks)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), *columns], ["doc_id", "place", "set_id", "n_shingles", "small", "blocks"]
@@ -168,7 +169,7 @@ def light_boundary(sets: DataFrame, threshold: Threshold) -> int:
             row["count"] * threshold.blocks(threshold.size_class(row.n_shingles)) * 2 for row in heavy
         )
 
-    return min(range(HEAVY_FROM, LIGHT_UPTO + 1), key=cost)
+    return min(range(LIGHT_FROM, LIGHT_UPTO + 1), key=cost)
 
 
 def heavy_from(upto: int, threshold: Threshold) -> int:

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cardledger.llm.components import components
-from cardledger.llm.ngram_join import Threshold, drop_near_copies, near_duplicates
+from cardledger.llm.ngram_join import Threshold, drop_near_copies, keyed_sets, light_boundary, near_duplicates
 
 
 def shingles(text, length=3):
@@ -61,6 +63,14 @@ def test_equals_all_pairs(spark, length, percent):
     assert sorted(map(tuple, got), key=str) == brute_force(rows, length, percent)
 
 
+def test_partners_on_both_sides_of_the_boundary(spark):
+    """Sets of 8 and 10 shingles share 8 of 10, and only those of up to 9 are light."""
+    text = " ".join(f"w{i}" for i in range(12))
+    documents = spark.createDataFrame([(1, text), (2, f"{text} and more")], "doc_id long, text string")
+    assert light_boundary(keyed_sets(documents, F.lit(0), 5, Threshold(80)), Threshold(80)) == 9
+    assert sorted(map(tuple, near_duplicates(documents, 5, 80).collect())) == [(1, 8, 1), (2, 10, 1)]
+
+
 def test_crowded_group(spark):
     """Many different copies of one text, of which only some are linked directly."""
     rows = list(enumerate(texts(5, [140], 250)))
