@@ -180,8 +180,9 @@ class Tokenizer:
             if token in text:
                 before, *others = map(self.chunks, text.split(token))
                 return before + [chunk for other in others for chunk in [(token,), *other]]
-        # With as many single spaces and line ends as gaps between words there are no longer gaps.
-        plain = text.count(" ") + text.count("\n") == len(text.split()) - 1
+        # With as many characters of white space as gaps between words there are no longer gaps.
+        words = text.split()
+        plain = len(text) - len("".join(words)) == len(words) - 1
         found = []
         for i, part in enumerate([text] if plain else GAPS.split(text)):
             if i % 2:

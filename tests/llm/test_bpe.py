@@ -34,6 +34,8 @@ ODD = [
     "   ",
     "a  b   c \n d\n\n  e  ",
     " x\x1c y\x1d\x1d z\x85\x85q\u3000\u3000 w",
+    "c\xa0d\xa0e \xa0 \xa0 \xa0b",
+    "a\tb\tc\td\te     f",
     "it's they'll 'tis don't  's",
     "made <|endoftext|> up <|endoftext|><|endoftext|>",
     "x" * 5000,
