@@ -3,7 +3,8 @@
 Names such as ``freebets`` are cut into words by a unigram model: of all ways to cut, the one
 with the most probable words wins (Viterbi). Word frequencies come from the text of the pages
 themselves. URLs that no rule covers are judged by multinomial naive Bayes on these words,
-trained on the URLs that the rules decide.
+trained on the URLs that the rules decide. Both models keep every word: their counts stay in
+tables, which are joined with the different names of the URLs.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import Memory, read_corpus, share_value
+from cardledger.llm.common import if_small, read_corpus
 
 ALLOW, BLOCK = "allow", "block"
 #: Verdicts for hosts with their subdomains and the paths below; the longest rule that fits wins.
@@ -26,8 +27,8 @@ RULES = (
     (BLOCK, "net/es/"),
     (BLOCK, "net/fr/"),
 )
-#: Words that the unigram model and the classifier keep, the most frequent ones; letters in a word.
-MODEL_WORDS, LONGEST = 50_000, 24
+#: Letters in a word.
+LONGEST = 24
 
 TAGS = re.compile(r"<(script|style)\b.*?</\1>|<[^>]*>", re.DOTALL | re.IGNORECASE)
 LETTERS = re.compile(r"[a-z]+")
@@ -51,19 +52,18 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
-def count_words(texts: DataFrame, words_of) -> DataFrame:
-    """``label, word, n``: how often ``words_of(text)`` gives a word, for each label, over all rows of ``(label, text)``."""
+def count_words(html: DataFrame) -> DataFrame:
+    """``word, n``: how often each word occurs in all pages, given as a table of one column."""
 
     def count(batches):
-        counts: Counter[tuple[str, str]] = Counter()
+        counts: Counter[str] = Counter()
         for batch in batches:
-            for label, text in zip(*(column.to_pylist() for column in batch.columns)):
-                counts.update((label, word) for word in words_of(text or ""))
-        labels, words = zip(*counts) if counts else ((), ())
-        columns = pa.array(labels, pa.string()), pa.array(words, pa.string()), pa.array(list(counts.values()), pa.int64())
-        yield pa.RecordBatch.from_arrays(list(columns), ["label", "word", "n"])
+            for text in batch.column(0).to_pylist():
+                counts.update(page_words(text or ""))
+        columns = pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())
+        yield pa.RecordBatch.from_arrays(list(columns), ["word", "n"])
 
-    return texts.mapInArrow(count, "label string, word string, n long").groupBy("label", "word").agg(F.sum("n").alias("n"))
+    return html.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def page_words(html: str) -> list[str]:
@@ -71,10 +71,13 @@ def page_words(html: str) -> list[str]:
 
 
 class Segmenter:
-    """Cuts names into the most probable words, given how often words occur."""
+    """Cuts names into the most probable words, given how often words occur.
 
-    def __init__(self, counts: dict[str, int]):
-        self.total = sum(counts.values()) + 1
+    ``counts`` may lack words that are no part of the names, if ``total`` says how many there are in all.
+    """
+
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        self.total = (sum(counts.values()) if total is None else total) + 1
         self.costs = {word: math.log(self.total / n) for word, n in counts.items()}
 
     def cost(self, word: str) -> float:
@@ -98,30 +101,46 @@ class Segmenter:
         return [word for name in LETTERS.findall(names.lower()) for word in self.split(name)]
 
 
-class Bayes:
-    """Multinomial naive Bayes with one added count for each word."""
+def names_in(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit("([a-z]+)"))
+
+
+def words_in_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """``names (name, allow, block)`` with ``word``: a row for each word that a name is cut into."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    pieces = F.expr(
+        "array_distinct(flatten(transform(sequence(1, length(name)), start -> transform("
+        f"sequence(1, least({LONGEST}, length(name) - start + 1)), size -> substring(name, start, size)))))"
+    )
+    known = counts.join(if_small(names.select("name", F.explode(pieces).alias("word"))), "word")
+    known = known.groupBy("name").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
+
+    def cut(batches):
+        for batch in batches:
+            found = [
+                Segmenter(dict(zip(words or (), counts or ())), total).split(name)
+                for name, words, counts in zip(*(batch.column(c).to_pylist() for c in ("name", "words", "counts")))
+            ]
+            columns = [batch.column(c) for c in ("name", ALLOW, BLOCK)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.string()))], ["name", ALLOW, BLOCK, "cut"])
 
-    def __init__(self, counts: dict[str, dict[str, int]], urls: dict[str, int]):
-        known = {word for words in counts.values() for word in words}
-        self.prior = {label: math.log((urls.get(label, 0) + 1) / (sum(urls.values()) + 2)) for label in (ALLOW, BLOCK)}
-        self.words = {}
-        for label in (ALLOW, BLOCK):
-            own = counts.get(label, {})
-            total = sum(own.values()) + len(known)
-            self.words[label] = {word: math.log((own.get(word, 0) + 1) / total) for word in known}
+    rows = names.join(known, "name", "left").mapInArrow(cut, f"name string, {ALLOW} long, {BLOCK} long, cut array<string>")
+    return rows.select("name", ALLOW, BLOCK, F.explode("cut").alias("word"))
 
-    def odds(self, words: list[str]) -> float:
-        """Log-odds that a URL with these words is to be blocked; words never seen say nothing."""
-        score = {label: self.prior[label] + sum(self.words[label].get(w, 0.0) for w in words) for label in self.prior}
-        return score[BLOCK] - score[ALLOW]
 
+def name_odds(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """``name, odds``: what the words of a name add to the log-odds that its URL is to be blocked.
 
-def frequent(counts: DataFrame) -> dict[str, dict[str, int]]:
-    """The most frequent words of each label as dictionaries."""
-    found: dict[str, dict[str, int]] = {}
-    for row in counts.orderBy(F.desc("n"), "word", "label").limit(MODEL_WORDS).collect():
-        found.setdefault(row.label, {})[row.word] = row.n
-    return found
+    ``names`` says how often a name is in allowed and in blocked URLs. Every word has one added
+    count for each verdict; words in neither say nothing.
+    """
+    words = words_in_names(names, counts).checkpoint()
+    seen = words.groupBy("word").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+    seen = seen.where(F.col(ALLOW) + F.col(BLOCK) > 0).checkpoint()
+    known, *totals = seen.agg(F.count("*"), F.sum(ALLOW), F.sum(BLOCK)).first()
+    allow, block = (F.log((F.col(c) + 1) / F.lit((n or 0) + known)) for c, n in zip((ALLOW, BLOCK), totals))
+    odds = words.join(if_small(seen.select("word", (block - allow).alias("odds"))), "word", "left")
+    return odds.groupBy("name").agg(F.sum(F.coalesce("odds", F.lit(0.0))).alias("odds"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -132,33 +151,33 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     are judged by the classifier's prior. Rows that repeat are judged each, other columns
     are ignored, an empty table gives no rows.
     """
-    words = frequent(count_words(pages.select(F.lit("page").alias("label"), "html"), page_words))
-    segmenter = Segmenter(words.get("page", {}))
     host, path = url_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = parts.withColumn("rule", rule).withColumn("ruling", verdict)
     ruled = ruled.withColumn("names", F.concat(F.regexp_replace("host", r"[^.]*$", ""), "path"))
+    # Rows may repeat: the number of a row, settled by the checkpoint, tells them apart.
+    ruled = ruled.withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     # What a rule names itself says nothing about other URLs: learn from the rest of the host and path.
     rest = F.concat(
         F.expr("left(host, length(host) - length(substring_index(rule, '/', 1)))"),
         F.expr("substring(path, length(rule) - instr(rule, '/') + 2)"),
     )
-    decided = ruled.where("ruling is not null").select(F.col("ruling").alias("label"), rest.alias("text"))
-    urls = {row.label: row["count"] for row in decided.groupBy("label").count().collect()}
-    bayes = Bayes(frequent(count_words(decided, segmenter.words)), urls)
-    shared = share_value(pages.sparkSession, (segmenter, bayes))
-
-    def judge(batches):
-        segmenter, bayes = shared()
-        odds = Memory(lambda names: bayes.odds(segmenter.words(names)))
-        for batch in batches:
-            found = pa.array([odds[names] for names in batch.column("names").to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "block_odds"])
+    decided = ruled.where("ruling is not null")
+    urls = {row.ruling: row["count"] for row in decided.groupBy("ruling").count().collect()}
+    prior = math.log((urls.get(BLOCK, 0) + 1) / (urls.get(ALLOW, 0) + 1))
+    learned = [(F.col("ruling") == label).cast("long").alias(label) for label in (ALLOW, BLOCK)]
+    others = [F.lit(0).cast("long").alias(label) for label in (ALLOW, BLOCK)]
+    names = decided.select(F.explode(names_in(rest)).alias("name"), *learned).unionByName(
+        ruled.select(F.explode(names_in(F.col("names"))).alias("name"), *others)
+    )
+    names = names.groupBy("name").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK)).checkpoint()
+    odds = name_odds(names, count_words(pages.select("html")).checkpoint()).checkpoint()
 
-    ddl = "page_id long, host string, path string, rule string, ruling string, names string, block_odds double"
-    judged = ruled.withColumn("page_id", F.col("page_id").cast("long")).mapInArrow(judge, ddl)
+    parts = ruled.select("row", F.explode(names_in(F.col("names"))).alias("name"))
+    sums = parts.join(if_small(odds), "name").groupBy("row").agg(F.sum("odds").alias("odds"))
+    judged = ruled.join(sums, "row", "left").withColumn("block_odds", F.coalesce("odds", F.lit(0.0)) + prior)
     own = F.when(F.col("block_odds") > 0, BLOCK).otherwise(ALLOW)
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruling", own).alias("verdict"), "block_odds")
 

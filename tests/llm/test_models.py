@@ -1,6 +1,8 @@
 """Toxicity, quality and URL verdicts: accuracy on held-out rows, and odd rows."""
 
 import itertools
+import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -82,3 +84,22 @@ def test_urls(spark):
 def test_names_are_cut_into_words():
     segmenter = urls.Segmenter({"free": 50, "bets": 20, "the": 90, "ebb": 1})
     assert segmenter.words("freebets/The-free") == ["free", "bets", "the", "free"]
+
+
+def test_rare_words_of_urls_count(spark):
+    """Words that are seen once, beside many others that are seen more often."""
+    others = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4), 50_001)]
+    html = " ".join([*others, *others, "zebra", "stripes"])
+    texts = {"allow": "/".join([*others, *others, "zebra"]), "block": "stripes/zebra/stripes"}
+    places = [f"x://com/{texts['allow']}", f"x://net/es/{texts['block']}", "x://q.org/zebrastripes", "x://q.org/stripes/unseen"]
+    pages = spark.createDataFrame([(i, url, "" if i else html) for i, url in enumerate(places)], "page_id long, url string, html string")
+    found = {row.page_id: row for row in urls.judge_urls(pages).collect()}
+
+    segmenter = urls.Segmenter(Counter(html.split()))
+    counts = {label: Counter(segmenter.words(text)) for label, text in texts.items()}
+    known = len(counts["allow"] | counts["block"])
+    chance = {label: lambda w, c=c: math.log((c[w] + 1) / (c.total() + known)) for label, c in counts.items()}
+    for page_id, words in ((2, ["zebra", "stripes"]), (3, ["stripes"])):
+        expected = sum(chance["block"](w) - chance["allow"](w) for w in words)
+        assert math.isclose(found[page_id].block_odds, expected, rel_tol=1e-9)
+        assert found[page_id].verdict == "block"
