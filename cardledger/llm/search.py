@@ -5,23 +5,22 @@ bound the distance of two vectors from below, and so their inner product from ab
 segments first, finer ones for those that may still be among the best, and exact products for
 the survivors.
 
-Queries and candidates are dealt into blocks. Every block of queries meets every block of
-candidates in a task of its own, which passes on the best of each query only.
+Queries go to all tasks, a bounded number at a time, and each task passes on only the best of
+the vectors that it reads.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.common import read_corpus
+from cardledger.llm.vectors import Block, by_length, query_parts, scan, whole_vectors
+from cardledger.session import new_work_dir
 
-#: Rows of a block of queries and of a block of candidates.
-QUERY_ROWS, CANDIDATE_ROWS = 4096, 8192
 #: Segments per vector, coarse to fine.
 LEVELS = (1, 4, 16)
-#: Components are multiplied by this and rounded down to integers.
-SCALE = 256.0
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -66,46 +65,21 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     same length only. A row that repeats an id is a row of its own, as query and as
     candidate. Fewer than ``k`` candidates give fewer rows, an empty table gives none.
     """
-    spark = vectors.sparkSession
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    rows = rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.coalesce(usable, F.lit(False)))
-    rows = rows.select("vec_id", "is_query", whole.alias("vector"), F.size("embedding").alias("length"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    query_blocks, blocks = asked // QUERY_ROWS + 1, total // CANDIDATE_ROWS + 1
-
-    place = F.xxhash64("row")
-    queries = rows.where("is_query").withColumn("query_block", F.pmod(place, F.lit(query_blocks)))
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    candidates = rows.withColumn("block", F.pmod(place, F.lit(blocks)))
-    candidates = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        found = [], [], [], []
-        if asked.num_rows and offered.num_rows:
-            length = asked["length"][0].as_py()
-            matrix = [
-                side["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(side.num_rows, length)
-                for side in (asked, offered)
-            ]
-            ids, query_ids, own = offered["vec_id"].to_numpy(), asked["vec_id"].to_numpy(), asked["row"].to_numpy()
-            best = best_of_block(matrix[0], own, matrix[1], offered["row"].to_numpy(), ids, k)
-            for i, (positions, scores) in enumerate(best):
-                found[0].extend([own[i]] * len(scores))
-                found[1].extend([query_ids[i]] * len(scores))
-                found[2].extend(ids[positions])
-                found[3].extend(scores)
-        names = ["query_row", "query_id", "vec_id", "score"]
-        return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, found)})
-
-    key = ["query_block", "block", "length"]
-    near = queries.groupBy(*key).cogroup(candidates.groupBy(*key))
-    near = near.applyInArrow(search, "query_row long, query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-    ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    rows = whole_vectors(vectors, is_query=F.coalesce(is_query, F.lit(False)))
+
+    def search(queries: Block, block: Block) -> Iterator[tuple]:
+        (asked, of_queries), (offered, own) = queries, block
+        matches = best_of_block(asked, of_queries["row"], offered, own["row"], own["vec_id"], k)
+        for row, query_id, (places, scores) in zip(of_queries["row"], of_queries["vec_id"], matches):
+            yield from ((row, query_id, own["vec_id"][at], score) for at, score in zip(places, scores))
+
+    path = new_work_dir(vectors.sparkSession, "matches")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    for part in query_parts(rows.where("is_query").drop("is_query")):
+        near = scan(rows.drop("is_query"), by_length(part.toArrow()), search, ["query", "query_id", "vec_id", "score"])
+        ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
+    return vectors.sparkSession.read.parquet(path)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ from cardledger.llm.common import Memory, id_bucket, read_corpus, share_value
 
 #: Labelled documents that a field is trained on at most, toxic and clean ones each.
 TRAINING_DOCUMENTS = 1000
+#: Characters of a text that it is trained on at most; longer labelled texts are scored, but not learned from.
+TRAINING_CHARACTERS = 100_000
 #: Windows without toxic words that it is trained on at most, beside all those with some.
 CLEAN_WINDOWS = 10_000
 #: Score from which a document counts as toxic, and marginal from which a word does.
@@ -193,14 +195,15 @@ def learn(rows: list[tuple[str, int]], toxic_share: float | None = None) -> Fiel
     return field
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, label: str, held_out: Column, most: int) -> list[tuple[str, int]]:
-    """Up to ``most`` texts of each label, chosen by a hash of their id, without held-out rows."""
-    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    rows = documents.select("doc_id", "text").join(known, "doc_id").where(~held_out)
-    chosen = known.where(~held_out).withColumn("order", F.xxhash64("doc_id"))
-    ids = [chosen.where(F.col("label") == value).orderBy("order", "doc_id").limit(most) for value in (0, 1)]
-    rows = rows.join(F.broadcast(ids[0].unionByName(ids[1]).select("doc_id").distinct()), "doc_id")
-    return [(row.text, row.label) for row in rows.orderBy("doc_id", "text", "label").select("text", "label").collect()]
+def training_rows(documents: DataFrame, labels: DataFrame, label: str, held_out: Column, most: int) -> DataFrame:
+    """``text, label`` of up to ``most`` documents of each label, chosen by a hash of their id, without held-out rows.
+
+    They are chosen among the labels alone, so texts are read where they lie and only the chosen ones move.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & ~held_out).select("doc_id", F.col(label).cast("int").alias("label"))
+    chosen = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for value in (0, 1)]
+    chosen = chosen[0].unionByName(chosen[1]).distinct()
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text", "label").select("text", "label")
 
 
 def score_texts(documents: DataFrame, field: Field) -> DataFrame:
@@ -240,8 +243,9 @@ def split_spans(text: str) -> list[tuple[int, int]]:
 def fit(documents: DataFrame, labels: DataFrame) -> Field:
     """A field for ``documents`` from those ``labels.toxic`` that are not held out."""
     rows = training_rows(documents, labels, "toxic", held_out(F.col("doc_id")), TRAINING_DOCUMENTS)
+    rows = rows.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS).collect()
     share = labels.where(~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0]
-    return learn(rows, share)
+    return learn([(row.text, row.label) for row in rows], share)
 
 
 def held_out(doc_id: Column) -> Column:

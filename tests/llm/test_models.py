@@ -42,8 +42,8 @@ def test_odd_documents(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, score int")
     for scored in (
         toxicity.score_texts(documents, toxicity.learn([])),
-        quality.score_texts(documents, quality.learn([])),
-        quality.score_texts(documents, quality.learn([("good words here", 1), ("| | |", 0)])),
+        quality.score_texts(documents, quality.learn(quality.feature_rows([]), np.zeros(0, bool))),
+        quality.score_texts(documents, quality.learn(quality.feature_rows(["good words here", "| | |"]), np.array([True, False]))),
     ):
         scores = [r.score for r in scored.collect()]
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
