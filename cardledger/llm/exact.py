@@ -128,6 +128,6 @@ def exact_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """``documents`` without copies: the rows that ``exact_duplicates`` keeps, unchanged."""
-    kept = exact_duplicates(documents).where("kept").select(F.col("place").alias("_place"))
-    places = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return documents.withColumn("_at", places).join(kept, F.col("_at") == F.col("_place")).select(documents.columns)
+    place = F.struct(documents["_metadata.file_path"].alias("file"), documents["_metadata.row_index"].alias("row"))
+    copies = if_small(exact_duplicates(documents).where("not kept").select("place").checkpoint())
+    return documents.join(copies, place == copies["place"], "left_anti")

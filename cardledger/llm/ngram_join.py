@@ -18,11 +18,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import if_small, read_corpus
+from cardledger.llm.common import REMEMBERED, if_small, read_corpus, share_value
 from cardledger.llm.components import components
+from cardledger.llm.digests import U64, bitmap, mix
 
 #: Least and greatest size up to which sets may be light.
 LIGHT_FROM, LIGHT_UPTO = 9, 29
@@ -30,15 +31,8 @@ LIGHT_FROM, LIGHT_UPTO = 9, 29
 SCAN_COST = 4
 #: 64-bit words of a parity sketch.
 SKETCH = 8
-U64 = np.uint64
-
-
-def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Scramble 64-bit values, differently for each seed."""
-    values = values + U64(seed * 0x9E3779B97F4A7C15 % (1 << 64))
-    values = (values ^ (values >> U64(30))) * U64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> U64(27))) * U64(0x94D049BB133111EB)
-    return values ^ (values >> U64(31))
+#: Where a row is read from.
+PLACE = "struct<file: string, row: long>"
 
 
 def shingle_set(text: str | None, length: int) -> np.ndarray:
@@ -114,7 +108,7 @@ def block_sums(shingles: np.ndarray, count: int, seed: int) -> tuple[np.ndarray,
     return sums, np.bincount(block, minlength=count) > 0
 
 
-def subset_keys(shingles: np.ndarray, threshold: Threshold, upto: int) -> list[int]:
+def subset_keys(shingles: np.ndarray, threshold: Threshold, upto: int) -> np.ndarray:
     """Keys of the subsets that a light set has to enumerate."""
     size, keys = len(shingles), []
     for shared in threshold.subset_sizes(size, upto):
@@ -134,28 +128,24 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *(a.view(np.int64) for a in arrays)]))
 
 
-def keyed_sets(documents: DataFrame, place: Column, length: int, threshold: Threshold) -> DataFrame:
-    """``doc_id, place, set_id, n_shingles`` of every row, with the shingles of small sets and the block keys of large ones.
+def set_digest(shingles: np.ndarray) -> int | None:
+    """Digest of a whole set; null for an empty one."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
-    ``set_id`` digests the whole set; it is null for an empty one.
-    """
-    none = np.zeros(0, U64)
-    least = heavy_from(LIGHT_FROM, threshold)
+
+def sized_sets(documents: DataFrame, place: Column, length: int) -> DataFrame:
+    """``doc_id, place, set_id, n_shingles`` of every row."""
 
     def build(batches):
         for batch in batches:
             sets = [shingle_set(text, length) for text in batch.column(1).to_pylist()]
-            ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-            small = [s if len(s) <= LIGHT_UPTO else none for s in sets]
-            blocks = [block_keys(s, threshold) if len(s) >= least else none for s in sets]
-            columns = [pa.array(ids, pa.int64()), pa.array(list(map(len, sets)), pa.int64()), lists(small), lists(blocks)]
+            columns = [pa.array(map(set_digest, sets), pa.int64()), pa.array(list(map(len, sets)), pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *columns], ["doc_id", "place", "set_id", "n_shingles", "small", "blocks"]
+                [batch.column(0), batch.column(2), *columns], ["doc_id", "place", "set_id", "n_shingles"]
             )
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text", place.cast("long").alias("place"))
-    ddl = "doc_id long, place long, set_id long, n_shingles long, small array<long>, blocks array<long>"
-    return rows.mapInArrow(build, ddl)
+    rows = documents.select(F.col("doc_id").cast("long"), "text", place.alias("place"))
+    return rows.mapInArrow(build, f"doc_id long, place {PLACE}, set_id long, n_shingles long")
 
 
 def light_boundary(sets: DataFrame, threshold: Threshold) -> int:
@@ -177,34 +167,57 @@ def heavy_from(upto: int, threshold: Threshold) -> int:
     return -(-threshold.percent * (upto + 1) // 100)
 
 
-def repeated_keys(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """``key, set_id``: the members of every list that holds two different sets at least."""
-    upto = light_boundary(sets, threshold)
+def repeated_keys(documents: DataFrame, length: int, threshold: Threshold, upto: int) -> DataFrame:
+    """``key, set_id``: the members of every list that holds two different sets at least.
 
-    def enumerate_subsets(batches):
-        for batch in batches:
-            found = [subset_keys(np.array(s, np.int64).view(U64), threshold, upto) for s in batch.column(1).to_pylist()]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-            keys = np.concatenate([np.zeros(0, U64), *found]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids)], ["key", "set_id"])
+    Entries are shuffled by key once; what is repeated shows within a partition.
+    """
+    least = heavy_from(upto, threshold)
 
-    light = sets.where(F.col("n_shingles").between(1, upto)).select("set_id", "small")
-    light = light.mapInArrow(enumerate_subsets, "key long, set_id long")
-    heavy = sets.where(F.col("n_shingles") >= heavy_from(upto, threshold)).select(F.explode("blocks").alias("key"), "set_id")
-    entries = light.unionByName(heavy)
-    repeated = entries.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b")
-    return entries.join(if_small(repeated.select("key").checkpoint()), "key").distinct().checkpoint()
+    def build(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            keys, ids = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
+            for text in batch.column(0).to_pylist():
+                shingles = shingle_set(text, length)
+                digest = set_digest(shingles)
+                # Copies have the same keys, so each task gives them once, as far as it remembers.
+                if digest is None or digest in seen:
+                    continue
+                if len(seen) >= REMEMBERED:
+                    seen.clear()
+                seen.add(digest)
+                before = len(keys)
+                if len(shingles) <= upto:
+                    keys.append(subset_keys(shingles, threshold, upto))
+                if len(shingles) >= least:
+                    keys.append(block_keys(shingles, threshold))
+                ids.append(np.full(sum(map(len, keys[before:])), digest, np.int64))
+            columns = np.concatenate(keys).view(np.int64), np.concatenate(ids)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "set_id"])
+
+    entries = documents.select("text").mapInArrow(build, "key long, set_id long")
+    same = Window.partitionBy("key")
+    entries = entries.withColumns({"a": F.min("set_id").over(same), "b": F.max("set_id").over(same)})
+    return entries.where("a != b").select("key", "set_id").distinct().checkpoint()
 
 
 def shingles_of(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``set_id, n, sketch, shingles`` of the ``wanted`` sets, once each."""
+    """``set_id, n, sketch, shingles`` of the ``wanted`` sets, once each.
+
+    Tasks know the wanted ones from a bitmap, so few others leave them.
+    """
+    shared = share_value(documents.sparkSession, bitmap(documents.sparkSession, wanted.select(F.col("set_id").alias("key"))))
 
     def build(batches):
+        wanted = shared()
         for batch in batches:
             sets = [s for s in (shingle_set(text, length) for text in batch.column(0).to_pylist()) if len(s)]
-            ids = pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64())
+            ids = np.array(list(map(set_digest, sets)), np.int64)
+            held = wanted.holds(ids.view(U64))
+            sets = [s for s, holds in zip(sets, held) if holds]
             yield pa.RecordBatch.from_arrays(
-                [ids, lists([sketch(s) for s in sets]), lists(sets)], ["set_id", "sketch", "shingles"]
+                [pa.array(ids[held]), lists([sketch(s) for s in sets]), lists(sets)], ["set_id", "sketch", "shingles"]
             )
 
     built = documents.select("text").mapInArrow(build, "set_id long, sketch array<long>, shingles array<long>")
@@ -233,7 +246,7 @@ def linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame
 
 def set_links(documents: DataFrame, sets: DataFrame, length: int, threshold: Threshold) -> DataFrame:
     """``node, component`` for every set that is linked with a different one."""
-    members = repeated_keys(sets, threshold)
+    members = repeated_keys(documents, length, threshold, light_boundary(sets, threshold))
     weight = members.groupBy("set_id").agg(F.count("*").alias("weight"))
     whole = shingles_of(documents, weight.select("set_id"), length)
     brief = whole.select("set_id", F.struct("n", "sketch").alias("brief"))
@@ -277,19 +290,18 @@ def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 90) ->
     gives no id to its component. Other columns are ignored, an empty table gives no rows.
     Shingles and sets are compared by 64-bit digests.
     """
-    return grouped_rows(documents, F.lit(None), length, percent).select("doc_id", "n_shingles", "component_id")
+    return grouped_rows(documents, F.lit(None).cast(PLACE), length, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def grouped_rows(documents: DataFrame, place: Column, length: int, percent: int) -> DataFrame:
     """The columns of ``near_duplicates`` with ``place`` and ``kept``.
 
-    ``place`` is a number that tells all rows apart. ``kept`` marks one row of each component,
+    ``place (file, row)`` tells all rows apart. ``kept`` marks one row of each component,
     one with the smallest ``doc_id``, and all rows without shingles.
     """
     threshold = Threshold(percent)
-    sets = keyed_sets(documents, place, length, threshold).checkpoint()
-    rows = sets.select("doc_id", "place", "set_id", "n_shingles")
-    found = set_links(documents, sets, length, threshold).withColumnRenamed("node", "set_id")
+    rows = sized_sets(documents, place, length).checkpoint()
+    found = set_links(documents, rows, length, threshold).withColumnRenamed("node", "set_id")
     keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id", "place")).alias("keeper")
     first = rows.where("set_id is not null").groupBy("set_id").agg(keeper)
     first = first.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")).checkpoint()
@@ -316,7 +328,7 @@ def drop_near_copies(documents: DataFrame, length: int = 3, percent: int = 90) -
     Rows are told apart by file and position, so rows that share an id or have none are judged
     each by its own text. Texts without words stay.
     """
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    place = F.struct(documents["_metadata.file_path"].alias("file"), documents["_metadata.row_index"].alias("row"))
     found = grouped_rows(documents, place, length, percent).where("not kept")
-    copies = if_small(found.select(F.col("place").alias("_copy")).checkpoint())
-    return documents.withColumn("_at", place).join(copies, F.col("_at") == F.col("_copy"), "left_anti").select(documents.columns)
+    copies = if_small(found.select("place").checkpoint())
+    return documents.join(copies, place == copies["place"], "left_anti")

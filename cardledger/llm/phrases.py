@@ -20,14 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.common import Memory, if_small, read_corpus, share_value
-from cardledger.llm.ngram_join import U64, mix
+from cardledger.llm.digests import U64, Bitmap, bitmap, mix
 
 #: Occurrences of a phrase, words in it at most, and phrases reported for each language.
 SUPPORT, LONGEST, TOP = 100, 5, 2000
 #: Shards that the corpus is dealt into.
 SHARDS = 4
-#: Bits of a bitmap for each phrase in it, and at most.
-BITS_EACH, MOST_BITS = 16, 1 << 27
 #: Characters that a task cuts into words at once.
 CHARACTERS = 4_000_000
 #: Marks that end a piece become full stops, tabs become spaces.
@@ -57,28 +55,6 @@ def phrase_keys(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarr
         yield length, places, keys
 
 
-class Bitmap:
-    """A set of digests that may also seem to hold others."""
-
-    def __init__(self, words: np.ndarray, bits: int):
-        self.words, self.last = words, U64(bits - 1)
-
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = keys & self.last
-        return (self.words[(at >> U64(6)).astype(np.int64)] >> (at & U64(63))) & U64(1) == 1
-
-
-def bitmap(spark: SparkSession, keys: DataFrame) -> Bitmap:
-    """The ``key`` column of ``keys`` as a bitmap. At most ``MOST_BITS`` bits pass the driver."""
-    bits = 1 << min(max(int(keys.count()) * BITS_EACH, 1 << 16).bit_length(), MOST_BITS.bit_length() - 1)
-    at = F.col("key").bitwiseAND(F.lit(bits - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63)).cast("int"))
-    filled = keys.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(bits // 64, U64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(U64)
-    return Bitmap(words, bits)
-
-
 def groups(batch: pa.RecordBatch, shards: int) -> Iterator[tuple[str, int, list[str]]]:
     """Texts of a batch by language and shard, some at a time. A text's shard comes from the text itself."""
     found: dict[tuple[str, int], list[str]] = {}

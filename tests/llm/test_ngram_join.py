@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.llm.components import components
-from cardledger.llm.ngram_join import Threshold, drop_near_copies, keyed_sets, light_boundary, near_duplicates
+from cardledger.llm.ngram_join import Threshold, drop_near_copies, light_boundary, near_duplicates, sized_sets
 
 
 def shingles(text, length=3):
@@ -67,7 +67,7 @@ def test_partners_on_both_sides_of_the_boundary(spark):
     """Sets of 8 and 10 shingles share 8 of 10, and only those of up to 9 are light."""
     text = " ".join(f"w{i}" for i in range(12))
     documents = spark.createDataFrame([(1, text), (2, f"{text} and more")], "doc_id long, text string")
-    assert light_boundary(keyed_sets(documents, F.lit(0), 5, Threshold(80)), Threshold(80)) == 9
+    assert light_boundary(sized_sets(documents, F.lit(None), 5), Threshold(80)) == 9
     assert sorted(map(tuple, near_duplicates(documents, 5, 80).collect())) == [(1, 8, 1), (2, 10, 1)]
 
 
@@ -98,8 +98,21 @@ def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
     assert len({(1, long), (1, f"{long} y")} & set(kept)) == 1
 
 
-def test_empty_table(spark):
-    assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+def test_empty_table(spark, tmp_path):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert near_duplicates(empty).count() == 0
+    empty.write.parquet(str(tmp_path / "rows"))
+    assert drop_near_copies(spark.read.parquet(str(tmp_path / "rows"))).count() == 0
+
+
+def test_other_columns_stay_as_they_are(spark, tmp_path):
+    """Columns named like those of the operator, and a text much longer than others."""
+    long = " ".join(f"w{i % 9973}" for i in range(60_000))
+    rows = [(1, long, "a", 1), (2, f"{long} more", "b", 2), (3, "some other text", None, 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, place string, _at int")
+    documents.write.parquet(str(tmp_path / "rows"))
+    kept = drop_near_copies(spark.read.parquet(str(tmp_path / "rows")))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
 
 
 def test_linked_sizes_share_blocks_and_classes():
