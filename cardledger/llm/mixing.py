@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source has a target number of words. A document is due ``target / source size`` copies:
-the whole part of that is certain, the rest is its inclusion probability for one more copy.
-Documents are ranked by random odds divided by inclusion odds, and the first ones are taken
-until the source's words are reached. The cut in this order is found by narrowing an interval
+Every source has a target number of words. The whole part of ``target / source size`` is the number
+of copies that each of its documents gets for certain. The words still missing come from one more
+copy of some documents. Long ones bring more of them, so a document's inclusion probability grows
+with its size, up to 1. Documents are ranked by random odds divided by inclusion odds, and the
+first ones are taken until the source's words are reached. The cut in this order is found by narrowing an interval
 of ranks with partial sums, so no source is ever sorted or gathered in one place, and the
 plan that comes out is one small row per source.
 """
@@ -60,14 +61,35 @@ def source_targets(
     )
 
 
+def size_class(size: Column) -> Column:
+    """The size that a document's inclusion probability is in proportion to, rounded down to a quarter of an octave."""
+    return F.pow(F.lit(2.0), F.floor(F.log2(size) * 4) / 4)
+
+
+def inclusion_scales(sized: DataFrame, needed: DataFrame) -> DataFrame:
+    """``source, scale``: documents are included with probability ``min(1, scale * size class)``.
+
+    ``needed (source, needed)`` says how many words they bring on average. The largest classes may
+    reach 1; the scale is the one that fits the classes below.
+    """
+    classes = sized.where("size > 0").groupBy("source", size_class(F.col("size")).alias("class")).agg(F.sum("size").alias("words"))
+    classes = join_sources(classes, needed)
+    order = Window.partitionBy("source").orderBy(F.desc("class"))
+    larger = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("class")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    classes = classes.withColumn("scale", (F.col("needed") - larger) / rest)
+    return classes.where(F.col("scale") * F.col("class") <= 1).groupBy("source").agg(F.max_by("scale", "class").alias("scale"))
+
+
 def rank(seed: int) -> Column:
     """Place of a row in its source's order: random odds over inclusion odds, as an integer.
 
     The random number comes from the row's own values, so that reruns agree.
     """
     drawn = (F.pmod(F.xxhash64("doc_id", "source", "size", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    odds = drawn / (1 - drawn) * (1 - F.col("chance")) / F.col("chance")
-    return F.when(F.col("chance") > 0, F.least((odds / (1 + odds) * float(RANKS)).cast("long"), F.lit(RANKS - 1)))
+    chance = F.least(F.col("scale") * size_class(F.col("size")), F.lit(1.0))
+    odds = drawn / (1 - drawn) * (1 - chance) / chance
+    return F.when((F.col("size") > 0) & (chance > 0), F.least((odds / (1 + odds) * float(RANKS)).cast("long"), F.lit(RANKS - 1)))
 
 
 def join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -84,13 +106,14 @@ def sampling_plan(sized: DataFrame, targets: DataFrame, seed: int = 7) -> DataFr
     ``closer``, then changes sides, if that brings the words nearer to the target.
     """
     due = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
-    plan = targets.withColumn("certain", F.floor(due)).withColumn("chance", due - F.floor(due))
-    plan = plan.withColumn("needed", F.col("chance") * F.col("source_size"))
+    plan = targets.withColumn("certain", F.floor(due)).withColumn("needed", (due - F.floor(due)) * F.col("source_size"))
+    narrow = sized.select("doc_id", "source", "size")
+    scales = inclusion_scales(narrow, plan.select("source", "needed")).withColumnRenamed("source", "_scaled")
+    plan = plan.join(scales, F.col("source").eqNullSafe(F.col("_scaled")), "left").drop("_scaled")
     plan = plan.withColumn("cut", F.lit(0).cast("long")).withColumn("below", F.lit(0).cast("long"))
     plan = plan.withColumn("at_size", F.lit(0).cast("long")).checkpoint()
-    narrow = sized.select("doc_id", "source", "size")
-    ranked = join_sources(narrow, plan.select("source", "chance")).withColumn("rank", rank(seed)).drop("chance")
-    ranked = ranked.where("rank is not null and size > 0")
+    ranked = join_sources(narrow, plan.select("source", "scale")).withColumn("rank", rank(seed)).drop("scale")
+    ranked = ranked.where("rank is not null")
 
     for step in range(STEPS):
         width = RANKS >> (BITS * (step + 1))
@@ -114,14 +137,15 @@ def sampling_plan(sized: DataFrame, targets: DataFrame, seed: int = 7) -> DataFr
     plan = plan.withColumn("gap", gap - F.when(F.col("at_cut"), F.col("at_size")).otherwise(0))
     chosen = join_sources(ranked, plan.select("source", "cut", "at_cut", "gap"))
     # A taken document may leave where too many words were taken, another may come where some are missing.
-    moves = chosen.where(F.when(F.col("gap") > 0, ~is_taken()).otherwise(is_taken()))
+    # Documents that are included for certain, at rank 0, stay.
+    moves = chosen.where(F.when(F.col("gap") > 0, ~is_taken()).otherwise(is_taken() & (F.col("rank") > 0)))
     left = F.abs(F.abs("gap") - F.col("size"))
     closer = moves.where(left < F.abs("gap")).groupBy("source").agg(
         F.min(F.struct(left.alias("left"), "rank", "doc_id", "size")).alias("closer")
     )
     closer = closer.withColumnRenamed("source", "_closer")
     plan = plan.join(closer, F.col("source").eqNullSafe(F.col("_closer")), "left").drop("_closer")
-    return plan.select("source", "source_size", "target", "certain", "chance", "cut", "at_cut", "closer").checkpoint()
+    return plan.select("source", "source_size", "target", "certain", "scale", "cut", "at_cut", "closer").checkpoint()
 
 
 def is_taken() -> Column:
@@ -138,7 +162,7 @@ def with_copies(sized: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
     )
     taken = F.coalesce(is_taken(), F.lit(False)) != F.coalesce(moved, F.lit(False))
     return rows.withColumn("copies", F.col("certain") + taken.cast("long")).drop(
-        "rank", "certain", "chance", "cut", "at_cut", "closer"
+        "rank", "certain", "scale", "cut", "at_cut", "closer"
     )
 
 
