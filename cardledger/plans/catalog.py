@@ -403,25 +403,28 @@ def stock_values(stock_rows: DataFrame, price_exports: DataFrame) -> DataFrame:
 CURRENT_VALUES = ("product_name", "market_price", "low_price", "listing_price")
 
 
-def snapshot_listings(price_exports: DataFrame) -> DataFrame:
-    """One row per (store, snapshot, sku): the lowest-row_seq row of the sku in that file."""
-    return first_row_per_sku(price_exports, CURRENT_VALUES)
+def latest_listings(rows: DataFrame) -> DataFrame:
+    """``latest`` for each (store, sku): its last snapshot's date and values, from its first row there.
 
+    One maximum over all rows, so their order, copies and pieces of files don't matter, and a
+    stream can keep it up to date.
+    """
+    row = F.struct("snapshot_date", (-F.col("row_seq")).alias("place"), *CURRENT_VALUES)
+    return rows.groupBy("store_id", "sku_id").agg(F.max(row).alias("latest"))
 
-def current_prices(listings: DataFrame) -> DataFrame:
-    """The current price table: each (store, sku) with the values of its latest listing.
 
-    A partial aggregate with ``max_by`` over snapshot dates, so the result equals merging the
-    snapshots one by one in date order, and merging a snapshot twice changes nothing.
-    """
-    latest = F.max_by(F.struct("snapshot_date", *CURRENT_VALUES), "snapshot_date").alias("_last")
-    current = listings.groupBy("store_id", "sku_id").agg(latest).select(
+def listing_values(latest: DataFrame) -> DataFrame:
+    return latest.select(
         "store_id",
         "sku_id",
-        F.col("_last.snapshot_date").alias("last_seen"),
-        *[F.col(f"_last.{c}").alias(c) for c in CURRENT_VALUES],
+        F.col("latest.snapshot_date").alias("last_seen"),
+        *[F.col(f"latest.{c}").alias(c) for c in CURRENT_VALUES],
     )
-    return with_listed_now(current)
+
+
+def current_prices(price_exports: DataFrame) -> DataFrame:
+    """The current price table: each (store, sku) with the values of its latest listing."""
+    return with_listed_now(listing_values(latest_listings(price_exports)))
 
 
 def with_listed_now(current: DataFrame) -> DataFrame:
@@ -435,28 +438,6 @@ def with_listed_now(current: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot(current: DataFrame, listings: DataFrame) -> DataFrame:
-    """Merge new snapshot listings into a current price table (upsert by store and sku).
-
-    A listing replaces the current row when its snapshot date is the same or later; older
-    snapshots and unlisted skus leave the row as it is. Applying the same listings twice
-    gives the same table.
-    """
-    incoming = current_prices(listings).drop("listed_now")
-    cols = ["last_seen", *CURRENT_VALUES]
-    old = current.drop("listed_now").select("store_id", "sku_id", F.struct(*cols).alias("_old"))
-    new = incoming.select("store_id", "sku_id", F.struct(*cols).alias("_new"))
-    both = old.join(new, ["store_id", "sku_id"], "full_outer")
-    take_new = F.col("_old").isNull() | (
-        F.col("_new").isNotNull() & (F.col("_new.last_seen") >= F.col("_old.last_seen"))
-    )
-    chosen = F.when(take_new, F.col("_new")).otherwise(F.col("_old"))
-    merged = both.select("store_id", "sku_id", chosen.alias("_row")).select(
-        "store_id", "sku_id", *[F.col(f"_row.{c}").alias(c) for c in cols]
-    )
-    return with_listed_now(merged)
-
-
 ARCHIVE_COLUMNS = [
     "store_id",
     "snapshot_date",
@@ -488,6 +469,25 @@ def archive_snapshots(rows: DataFrame, archive_path: str) -> None:
     )
 
 
+def extend_archive(rows: DataFrame, archive_path: str, merged_path: str) -> None:
+    """Add ``rows`` to the archive beside the other rows of their files; a row that is loaded again replaces itself.
+
+    Only the touched dates and stores are read. They are put together at ``merged_path`` first,
+    since a partition can't be read and replaced at once.
+    """
+    spark = rows.sparkSession
+    first, last = rows.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    if first is None:
+        return
+    location = spark._jvm.org.apache.hadoop.fs.Path(archive_path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        old = read_archive(spark, archive_path).where(F.col("snapshot_date").between(first, last))
+        old = old.join(rows.select("snapshot_date", "store_id").distinct(), ["snapshot_date", "store_id"], "left_semi")
+        rows = rows.unionByName(old.join(rows.select("file_name", "row_seq"), ["file_name", "row_seq"], "left_anti"))
+    rows.write.mode("overwrite").parquet(merged_path)
+    archive_snapshots(spark.read.parquet(merged_path), archive_path)
+
+
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive's rows; ``snapshot_date`` comes back from the partition folders."""
     rows = spark.read.parquet(archive_path).withColumn("store_id", F.col("store_id").cast("bigint"))
@@ -500,7 +500,7 @@ def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_current_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return current_prices(snapshot_listings(Tables(spark, folder).price_exports))
+    return current_prices(Tables(spark, folder).price_exports)
 
 
 def archive_price_snapshots(spark: SparkSession, folder: str) -> DataFrame:

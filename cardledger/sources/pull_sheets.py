@@ -42,12 +42,21 @@ def pull_lines(pull_sheets: DataFrame) -> DataFrame:
     ``units`` is NULL when the quantity is not a number; a line sells
     ``greatest(units, 0)`` units, and lines with ``units < 1`` sell nothing.
     """
-    return sheet_rows(pull_sheets).withColumn("units", parse_units("quantity"))
+    return with_units(sheet_rows(pull_sheets))
+
+
+def with_units(rows: DataFrame) -> DataFrame:
+    """Rows that are known to be lines, with their parsed ``units``."""
+    return rows.withColumn("units", parse_units("quantity"))
 
 
 def scan_pull_sheets(pull_sheets: DataFrame) -> DataFrame:
     """Clean demand lines in one canonical schema for both channels and accounts."""
-    return pull_lines(pull_sheets).select(
+    return canonical_lines(pull_lines(pull_sheets))
+
+
+def canonical_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "file_name",
         "row_seq",
         "store_id",

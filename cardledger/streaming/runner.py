@@ -1,13 +1,13 @@
-"""Shared pieces of the streaming jobs: file sources, micro-batch runs and versioned state.
+"""Shared pieces of the streaming jobs: file sources, micro-batch runs and their output.
 
 Every stream reads files with the Structured Streaming file source, which records in its
 checkpoint which files each micro-batch consumed; input files are never deleted or moved.
-Micro-batches are handled in ``foreachBatch``: each writes its output under a folder named
-by its batch id (``batch=<id>``) with overwrite, so a replayed batch replaces its own output
-instead of adding to it. Small state carried from batch to batch (the last run of every
-store) is written as one version per batch id; batch ``n`` reads version ``n - 1`` and
-writes version ``n`` last, so a replay of ``n`` starts from the same state. Large state
-(stock, current prices) is versioned by partition instead, see :mod:`.state`.
+What has to be remembered by key (rows of a sheet, the current price of a product) is kept in
+Spark's own streaming state, on disk. Micro-batches are handled in ``foreachBatch``: each
+writes its output under a folder named by its batch id (``batch=<id>``) with overwrite, so a
+replayed batch replaces its own output instead of adding to it. Small state carried from batch
+to batch (the last run of every store) is written as one version per batch id; batch ``n``
+reads version ``n - 1`` and writes version ``n`` last, so a replay starts from the same state.
 """
 
 from __future__ import annotations
@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 from cardledger.schemas import schema
 from cardledger.sources.tables import table_path
 
+#: Streaming state on disk, without space set aside in advance: there is a small store for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+#: Parts that a log of raw rows is split into by key, so that a micro-batch reads only some of it.
+LOG_PARTS = 64
+
 STATE_DIR = "state"
 OUTPUT_DIR = "output"
 CHECKPOINT_DIR = "checkpoint"
@@ -51,21 +59,28 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def run_until_drained(
-    stream: DataFrame, handler: Callable[[DataFrame, int], None], work_dir: str, name: str
+    stream: DataFrame, handler: Callable[[DataFrame, int], None] | None, work_dir: str, name: str, mode: str = "append"
 ) -> None:
     """Run ``handler`` on every micro-batch of everything available now, then stop.
 
     The checkpoint lives in ``work_dir``; running again with the same ``work_dir`` resumes
-    after the last committed batch and consumes only files that arrived since.
+    after the last committed batch and consumes only files that arrived since. Without a
+    ``handler`` only the stream's own state is kept.
     """
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handler)
-        .option("checkpointLocation", os.path.join(work_dir, CHECKPOINT_DIR))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    spark = stream.sparkSession
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        writer = stream.writeStream.queryName(name).outputMode(mode).trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", os.path.join(work_dir, CHECKPOINT_DIR))
+        (writer.foreachBatch(handler) if handler else writer.format("noop")).start().awaitTermination()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def batch_path(work_dir: str, table: str, batch_id: int) -> str:
@@ -83,6 +98,12 @@ def read_output(spark: SparkSession, work_dir: str, table: str, ddl: str) -> Dat
     return found if found is not None else spark.createDataFrame([], ddl)
 
 
+def kept_batch(df: DataFrame, work_dir: str, table: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows and read them back, so that what made them runs once."""
+    write_batch(df, work_dir, table, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(batch_path(work_dir, table, batch_id))
+
+
 def write_whole(
     batch: DataFrame, work_dir: str, table: str, ddl: str, key: str, batch_id: int
 ) -> DataFrame:
@@ -90,12 +111,21 @@ def write_whole(
 
     A file or document may arrive in pieces, in any order: each batch sees the touched ones
     whole, as far as they have arrived. ``newest_output`` then reads only their last results.
+    The log is split by key into ``LOG_PARTS``, and only the parts that hold touched keys are read.
     """
     spark = batch.sparkSession
-    write_batch(batch.select(*spark.createDataFrame([], ddl).columns), work_dir, f"{table}_raw", batch_id)
-    raw = read_output(spark, work_dir, f"{table}_raw", ddl).where(F.col("batch") <= batch_id).drop("batch")
-    touched = batch.select(key).distinct()
-    write_batch(touched, work_dir, f"{table}_touched", batch_id)
+    columns = spark.createDataFrame([], ddl).columns
+    path = os.path.join(work_dir, OUTPUT_DIR, f"{table}_raw")
+    part = F.pmod(F.xxhash64(key), F.lit(LOG_PARTS)).cast("int")
+    logged = batch.select(*columns, part.alias("part"), F.lit(batch_id).alias("batch"))
+    writer = logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("part", "batch").parquet(path)
+    touched = kept_batch(batch.select(key).distinct(), work_dir, f"{table}_touched", batch_id)
+    parts = [row.part for row in touched.select(part.alias("part")).distinct().collect()]
+    raw = try_read(spark, path, f"{ddl}, part int, batch bigint")
+    if raw is None or not parts:
+        return spark.createDataFrame([], ddl)
+    raw = raw.where(F.col("part").isin(parts) & (F.col("batch") <= batch_id)).select(*columns)
     return raw.join(touched, key, "left_semi")
 
 

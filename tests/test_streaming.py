@@ -145,14 +145,48 @@ def test_slip_stream_equals_batch(spark, sf001):
     assert _rows(got_rejects, want_rejects.columns) == _rows(want_rejects, want_rejects.columns)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001"])
-def test_merge_snapshot_twice_changes_nothing(spark, data_root, sf):
-    listings = catalog.snapshot_listings(read_table(spark, os.path.join(data_root, sf), "price_exports"))
-    once = catalog.current_prices(listings)
-    twice = catalog.merge_snapshot(once, listings)
+def test_prices_loaded_twice_change_nothing(spark, sf001):
+    rows = read_table(spark, sf001, "price_exports")
+    once, twice = catalog.current_prices(rows), catalog.current_prices(rows.unionByName(rows))
     assert _rows(twice, once.columns) == _rows(once, once.columns)
 
 
+def test_price_files_in_pieces_equal_batch(spark, sf001, tmp_path):
+    """Files are cut anywhere, and their later rows land first."""
+    table = pq.read_table(os.path.join(sf001, "price_exports.parquet"))
+    landing, work, archive = str(tmp_path / "landing"), str(tmp_path / "work"), str(tmp_path / "archive")
+    os.makedirs(landing)
+    step = table.num_rows // 4 + 1
+    for i, start in enumerate(range(0, table.num_rows, step)[::-1]):
+        _write(landing, [table.slice(start, step)], i)
+        jobs.start_price_snapshots(runner.file_stream(spark, landing, "price_exports", "*.parquet", 1), work, archive)
+    want = catalog.upsert_current_prices(spark, sf001)
+    assert _rows(jobs.current_prices_result(spark, work), want.columns) == _rows(want, want.columns)
+    archived = read_table(spark, sf001, "price_exports").select(*catalog.ARCHIVE_COLUMNS)
+    assert _rows(catalog.read_archive(spark, archive), archived.columns) == _rows(archived, archived.columns)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_sheets_cut_anywhere_sell_what_the_batch_job_sells(spark, data_root, tmp_path, tables):
+    """Sheets land in order of arrival, cut at odd places, also after lines without a product; each piece is a new start."""
+    folder = os.path.join(data_root, tables)
+    table = pq.read_table(os.path.join(folder, "pull_sheets.parquet")).sort_by(
+        [("arrived_at", "ascending"), ("file_name", "ascending"), ("row_seq", "ascending")]
+    )
+    stock, prices = read_table(spark, folder, "stock_rows"), read_table(spark, folder, "price_exports")
+    unnamed = pc.indices_nonzero(pc.is_null(table["product_name"])).to_pylist()
+    cuts = sorted({0, table.num_rows // 3, unnamed[len(unnamed) // 2] + 1, table.num_rows})
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    os.makedirs(landing)
+    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        _write(landing, [table.slice(start, end - start)], i)
+        jobs.start_fulfilment(runner.file_stream(spark, landing, "pull_sheets", "*.parquet", 1), stock, prices, work)
+    want = fulfilment.fulfil_orders(spark, folder)
+    assert _rows(jobs.fulfilment_result(spark, work), want.columns) == _rows(want, want.columns)
+    left = fulfilment.closing_stock(spark, folder)
+    assert _rows(jobs.fulfilment_stock(spark, work, stock), left.columns) == _rows(left, left.columns)
+
+
 @pytest.mark.parametrize("reverse", [False, True])
 def test_sheets_and_slips_in_pieces_equal_batch(spark, sf001, tmp_path, reverse):
     # Files and documents are cut anywhere and land in either order; the trailer's text is made up.
@@ -223,8 +257,8 @@ def test_stores_that_share_a_date_are_archived_apart(spark, sf001, tmp_path):
     assert _rows(got, got.columns) == _rows(rows.select(*got.columns), got.columns)
 
 
-def test_fulfilment_waits_for_a_split_sheet(spark, sf001, tmp_path):
-    # One pull-sheet file delivered in two parts; the first batch has nothing complete to sell.
+def test_fulfilment_holds_back_the_last_row_of_a_split_sheet(spark, sf001, tmp_path):
+    # One pull-sheet file delivered in two parts; the last row of the first part could be the trailer.
     table = pq.read_table(os.path.join(sf001, "pull_sheets.parquet"))
     first_file = table["file_name"][0].as_py()
     one = table.filter(pc.equal(table["file_name"], first_file)).sort_by("row_seq")
@@ -243,7 +277,8 @@ def test_fulfilment_waits_for_a_split_sheet(spark, sf001, tmp_path):
 
     _write(landing, [one.slice(0, one.num_rows // 2)], 0)
     run()
-    assert jobs.fulfilment_result(spark, work).count() == 0
+    rows = [r.row_seq for r in jobs.fulfilment_result(spark, work).select("row_seq").distinct().collect()]
+    assert rows and max(rows) < one.num_rows // 2
     _write(landing, [one.slice(one.num_rows // 2)], 1)
     run()
     want = fulfilment.fulfil_orders(spark, tables)
