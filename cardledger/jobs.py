@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "stock_name_matches": fulfilment.stock_name_matches,
     "fulfil_with_receipts": fulfilment.fulfil_with_receipts,
     "replayed_stock": fulfilment.replayed_stock,
+    "sell_after_intake": fulfilment.sell_after_intake,
     # pull sheets and picking
     "scan_pull_sheets": picking.scan_pull_sheets,
     "quarantine_pull_lines": picking.quarantine_lines,
@@ -59,6 +60,9 @@ JOBS: dict[str, Job] = {
     "intake_value_by_lot": ledger.intake_value_by_lot,
     "lot_performance": ledger.lot_performance,
     "lot_sell_through": ledger.lot_sell_through,
+    "lot_income": ledger.lot_income,
+    "restock_list": ledger.restock_list,
+    "stock_aging": ledger.stock_aging,
     # runs and shipping
     "order_cadence": runs.order_cadence,
     "weekday_order_rates": runs.weekday_order_rates,

@@ -45,12 +45,16 @@ def running_ranges(
     lo_col: str = "lo",
     hi_col: str = "hi",
     chunks: int | None = None,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the half-open range ``[lo, hi)`` it occupies in its group's running total.
 
     Rows are ordered by ``order_cols`` within ``group_cols``; the order must be total
     within a group. ``qty_col`` must be non-negative and non-null. Null group values form
     a group of their own.
+
+    ``per_group`` adds its columns to the rows of each group (null where it has none). It is joined with the
+    small table of chunks, so rows of a hot group need not come together for it.
     """
     chunked = range_chunks(df, group_cols + order_cols, chunks)
     part = group_cols + ["_chunk"]
@@ -60,7 +64,9 @@ def running_ranges(
     totals = chunked.groupBy(*part).agg(F.sum(qty_col).alias("_chunk_total"))
     offset_w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, F.coalesce(F.sum("_chunk_total").over(offset_w), F.lit(0)).alias("_offset"))
-    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in part], "_offset")
+    if per_group is not None:
+        offsets = offsets.join(per_group, group_cols, "left")
+    offsets = offsets.withColumnsRenamed({c: f"_o_{c}" for c in part})
     same_chunk = None
     for c in part:
         term = F.col(c).eqNullSafe(F.col(f"_o_{c}"))

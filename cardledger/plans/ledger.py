@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.parsing import normalize_lot, parse_day, parse_iso_day, parse_money
@@ -92,6 +92,81 @@ def routed_entries(cash_entries: DataFrame) -> DataFrame:
     )
 
 
+def income_per_lot(
+    unit_ledger: DataFrame,
+    income_entries: DataFrame,
+    start: dt.date = PERIOD_START,
+    as_of: dt.datetime = PERIOD_AS_OF,
+) -> DataFrame:
+    """Per store and lot: unit sales, manual income and both together, within the period.
+
+    ``income_entries`` are routed cash entries of target 'sales'; those without a lot count as lot 0.
+    Ledger entries of channel 'manual' are manual income as well. Sums are rounded at the end.
+    """
+    manual = F.coalesce(F.col("channel") == "manual", F.lit(False)).alias("manual")
+    sales = parsed_sales(unit_ledger).select("store_id", "lot", "sale_day", "price", manual)
+    entries = income_entries.select(
+        "store_id",
+        F.coalesce("lot", F.lit(0)).alias("lot"),
+        F.col("entry_day").alias("sale_day"),
+        F.col("amount_value").alias("price"),
+        F.lit(True).alias("manual"),
+    )
+
+    def total(amount: Column) -> Column:
+        return F.bround(F.coalesce(F.sum(amount), F.lit(0)), 2).cast("decimal(18,2)")
+
+    return in_period(sales.unionByName(entries), start, as_of).groupBy("store_id", "lot").agg(
+        total(F.when(~F.col("manual"), F.col("price"))).alias("unit_sales"),
+        total(F.when(F.col("manual"), F.col("price"))).alias("manual_income"),
+        total(F.col("price")).alias("revenue"),
+    )
+
+
+def cards_to_restock(unit_ledger: DataFrame, stock_rows: DataFrame, as_of: dt.date, days: int = 180) -> DataFrame:
+    """Card keys of which a store sold more in the ``days`` before ``as_of`` than it has left.
+
+    Both sides are summed per card key before they meet. A key that holds a null has no stock.
+    """
+    day = F.col("sale_day")
+    recent = parsed_sales(unit_ledger).where(
+        (F.col("channel") != "manual") & day.between(F.date_sub(F.lit(as_of), days), F.date_sub(F.lit(as_of), 1))
+    )
+    sold = recent.groupBy("store_id", *CARD_KEY).agg(F.count(F.lit(1)).alias("units_sold"), F.max(day).alias("last_sale"))
+    held = stock_rows.where(F.col("quantity") > 0).groupBy("store_id", *CARD_KEY).agg(F.sum("quantity").alias("held"))
+    on_hand = F.coalesce("held", F.lit(0)).cast("bigint")
+    return (
+        sold.join(held, ["store_id", *CARD_KEY], "left")
+        .where(F.col("units_sold") > on_hand)
+        .select(
+            "store_id",
+            *CARD_KEY,
+            "units_sold",
+            on_hand.alias("units_on_hand"),
+            (F.col("units_sold") - on_hand).alias("units_to_buy"),
+            "last_sale",
+        )
+    )
+
+
+def stock_by_age(stock_rows: DataFrame, stock_receipts: DataFrame, as_of: dt.datetime = PERIOD_AS_OF) -> DataFrame:
+    """Units on hand per store, lot and days since receipt.
+
+    Stock is summed per batch and lot first, so the receipts meet few rows. Stock without a
+    receipt time, or with one after ``as_of``, is of unknown age.
+    """
+    held = stock_rows.where(F.col("quantity") > 0).groupBy("store_id", "batch_id", normalize_lot("lot").alias("lot"))
+    held = held.agg(F.sum("quantity").alias("units"))
+    now = F.lit(as_of).cast("timestamp_ntz")
+    received = stock_receipts.select("batch_id", F.col("received_at").cast("timestamp_ntz").alias("received_at"))
+    days = F.floor(F.timestamp_diff("SECOND", F.col("received_at"), now) / 86400)
+    bucket = F.when(F.col("received_at").isNull() | (F.col("received_at") > now), F.lit("unknown"))
+    for most, name in ((30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365")):
+        bucket = bucket.when(days <= most, F.lit(name))
+    aged = held.join(received, "batch_id", "left").withColumn("age_bucket", bucket.otherwise(F.lit("366+")))
+    return aged.groupBy("store_id", "lot", "age_bucket").agg(F.sum("units").cast("bigint").alias("units"))
+
+
 def cash_by_month(unit_ledger: DataFrame, cash_entries: DataFrame) -> DataFrame:
     """Per store and month: sales revenue, other income, costs and net, in one aggregation.
 
@@ -265,3 +340,18 @@ def lot_performance(spark: SparkSession, folder: str) -> DataFrame:
 def lot_sell_through(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sell_through(period_sales(t.unit_ledger), t.intake_rows)
+
+
+def lot_income(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return income_per_lot(t.unit_ledger, routed_entries(t.cash_entries).where("target = 'sales'"))
+
+
+def restock_list(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cards_to_restock(t.unit_ledger, t.stock_rows, PERIOD_AS_OF.date())
+
+
+def stock_aging(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stock_by_age(t.stock_rows, t.stock_receipts)

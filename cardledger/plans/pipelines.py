@@ -54,6 +54,29 @@ def run_intake(spark: SparkSession, folder: str, stock_path: str, upload_path: s
     return priced
 
 
+def stock_of_messages(spark: SparkSession, folder: str, priced: DataFrame, stock_path: str) -> DataFrame:
+    """Priced records of messages as stock rows, each message a batch that is newer than all stock.
+
+    Batch numbers are kept beside the stock table, so a run that is repeated reuses them.
+    """
+    t = Tables(spark, folder)
+    batches = t.stock_rows.select("batch_id")
+    held = books.try_read(spark, stock_path)
+    batches = batches if held is None else batches.unionByName(held.select("batch_id"))
+    receipts = t.mailbox.select("message_id", "received_at").join(priced.select("message_id"), "message_id", "left_semi")
+    numbers = books.number_batches(receipts, batches, f"{stock_path}-batches")
+    return priced.join(numbers, "message_id").select(
+        "store_id",
+        "batch_id",
+        F.col("line_no").cast("bigint").alias("row_seq"),
+        "product_name",
+        "set_name",
+        "condition",
+        "quantity",
+        F.col("lot").cast("string").alias("lot"),
+    )
+
+
 def run_mail_intake(
     spark: SparkSession, folder: str, stock_path: str, upload_path: str, consumed_path: str, lot: int = 0,
     threshold: str | None = None,
@@ -62,23 +85,14 @@ def run_mail_intake(
     stock, write one upload file per message, then record the messages as consumed.
 
     The consumed-message table is written last, so a run that stops early is simply run
-    again; stock appends are keyed by message, so nothing is appended twice.
+    again; messages keep their stock batch numbers, so nothing is appended twice.
     """
     mailbox = Tables(spark, folder).mailbox
     seen = books.try_read(spark, consumed_path)
     fresh = mailbox if seen is None else mailbox.join(seen.select("message_id"), "message_id", "left_anti")
-    priced = intake.mail_intake(fresh, lot, threshold)
-    as_stock = priced.select(
-        "store_id",
-        F.xxhash64("message_id").alias("batch_id"),
-        F.col("line_no").cast("bigint").alias("row_seq"),
-        "product_name",
-        "set_name",
-        "condition",
-        "quantity",
-        F.col("lot").cast("string").alias("lot"),
-    )
-    books.append_new_keys(as_stock, stock_path, ["batch_id"])
+    # Written tables decide what is fresh, so it is settled before they change.
+    priced = intake.mail_intake(fresh, lot, threshold).checkpoint()
+    books.append_new_keys(stock_of_messages(spark, folder, priced, stock_path), stock_path, ["batch_id"])
     upload = priced.withColumn("direct_low", F.lit(None).cast("decimal(12,4)"))
     files.write_csv_per_group(upload, upload_path, "message_id", files.INTAKE_HEADERS, ["line_no"])
     books.append_new_keys(priced.select("message_id").distinct(), consumed_path, ["message_id"])
@@ -91,31 +105,41 @@ def run_sorter_intake(
 ) -> DataFrame:
     """Price the sorter's scan results, append them to stock, refresh the wishlist and
     archive each store's latest pricing export.
-
-    Sorter messages carry no batch number, so a stock batch id is derived from the message
-    id (a 64-bit hash), which keeps a second run of the same message from appending it.
     """
     t = Tables(spark, folder)
     priced = intake.priced_sorter_records(t.mailbox, lot).withColumn(
         "direct_low", F.lit(None).cast("decimal(12,4)")
     )
-    as_stock = priced.select(
-        "store_id",
-        F.xxhash64("message_id").alias("batch_id"),
-        F.col("line_no").cast("bigint").alias("row_seq"),
-        "product_name",
-        "set_name",
-        "condition",
-        "quantity",
-        F.col("lot").cast("string").alias("lot"),
-    )
-    books.append_new_keys(as_stock, stock_path, ["batch_id"])
+    books.append_new_keys(stock_of_messages(spark, folder, priced, stock_path), stock_path, ["batch_id"])
     files.write_csv_per_group(priced, upload_path, "store_id", files.INTAKE_HEADERS, ["message_id", "line_no"])
     files.write_wishlists(intake.sorter_wishlist(spark, folder), wishlist_path)
     catalog.archive_snapshots(latest_rows(t.price_exports), archive_path)
     return priced
 
 
+def run_sales_after_intake(
+    spark: SparkSession, folder: str, books_root: str, upload_path: str, version: int, lot: int = 0
+) -> DataFrame:
+    """Take in unread mail as each store's newest stock, then sell all pull-sheet units from the whole stock.
+
+    New cards are priced into upload files, sold units go to the sales ledger and what is left
+    becomes stock version ``version``. A rerun takes in no message again and sells no unit twice.
+    """
+    received = os.path.join(books_root, "received")
+    run_mail_intake(spark, folder, received, upload_path, os.path.join(books_root, "consumed"), lot)
+    t = Tables(spark, folder)
+    opening = books.committed_stock(spark, books_root, t.stock_rows, before=version)
+    new = spark.read.parquet(received)
+    taken = books.try_read(spark, os.path.join(books_root, "taken_in"))
+    if taken is not None:
+        new = new.join(taken.where(F.col("version") < version), "batch_id", "left_anti").checkpoint()
+    new.select("batch_id").distinct().write.mode("overwrite").parquet(os.path.join(books_root, "taken_in", f"version={version}"))
+    stock = opening.unionByName(new)
+    units = fulfilment.sold_units(t.pull_sheets, stock, t.price_exports)
+    books.commit_fulfilment(units, fulfilment.remaining_stock(t.pull_sheets, stock), books_root, version)
+    return units
+
+
 def run_revenue_reports(spark: SparkSession, folder: str, report_path: str) -> DataFrame:
     """Revenue per lot over the reporting period, one CSV per store sorted by lot."""
     revenue = ledger.revenue_by_lot(spark, folder)
@@ -141,10 +165,22 @@ def run_envelopes(spark: SparkSession, folder: str, out_path: str, sender: tuple
 def run_cash_entries(spark: SparkSession, folder: str, books_root: str, batch_id: int) -> DataFrame:
     """Route a batch of manual cash entries into costs, manual sales and quarantine."""
     routed = ledger.route_cash_entries(spark, folder)
-    books.write_cash_routes(routed, os.path.join(books_root, "cash"), batch_id)
+    books.write_cash_routes(routed, books_root, batch_id)
     return routed
 
 
+def run_lot_income(spark: SparkSession, folder: str, books_root: str, report_path: str, batch_id: int) -> DataFrame:
+    """Post the cash entries to the ledgers, then report each lot's income from the unit ledger and the posted income.
+
+    Posting batch ``batch_id`` again replaces it, so no entry counts twice.
+    """
+    run_cash_entries(spark, folder, books_root, batch_id)
+    posted = spark.read.parquet(os.path.join(books_root, "manual_sales"))
+    report = ledger.income_per_lot(Tables(spark, folder).unit_ledger, posted)
+    files.write_revenue_reports(report, report_path)
+    return report
+
+
 def run_pull_sheet_lines(spark: SparkSession, folder: str, lines_path: str) -> DataFrame:
     """Write the clean demand lines as a table partitioned by run (a rerun replaces its runs)."""
     lines = picking.scan_pull_sheets(spark, folder)

@@ -28,6 +28,7 @@ DDL = {
         "store_id bigint, batch_id bigint, row_seq bigint, product_name string, set_name string, "
         "condition string, quantity bigint, lot string"
     ),
+    "stock_receipts": "batch_id bigint, store_id bigint, received_at timestamp_ntz",
     "pull_sheets": (
         "file_name string, store_id bigint, run_id bigint, account string, channel string, "
         "arrived_at timestamp_ntz, row_seq bigint, set_name string, quantity string, "

@@ -1,13 +1,13 @@
 """Ledgers and stock kept as Parquet tables that can be rewritten safely.
 
-* Ledgers are partitioned by the batch that produced them (run, message, intake batch);
-  writing a batch replaces only its own partitions (dynamic partition overwrite), so a
-  rerun of a batch leaves the same ledger.
-* Stock is written as a new version per fulfilment batch. A version counts only once the
-  commit record points at it, and that record is written after the sales and the stock of
-  the batch, so readers never see stock that is ahead of the sales ledger.
+* Each commit owns its rows of the sales ledger, by version and run. Writing a version again
+  replaces its own rows and no others, also where two versions share a run.
+* Stock is written as a new version per fulfilment batch. A version counts only once its
+  commit record is there, which is written after the sales and the stock of the batch, so
+  readers never see one without the other.
 * Appends that must not repeat (intake into stock, runs into the order log) first drop
   the keys already present.
+* New stock batches are numbered after all others, and keep their numbers.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.operators.prefix import running_ranges
 from cardledger.streaming.runner import try_read
 
 
@@ -32,13 +33,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
 
 
 def commit_fulfilment(units: DataFrame, closing_stock: DataFrame, root: str, version: int) -> None:
-    """Record one fulfilment batch: sales by run first, then stock version, then the commit.
+    """Record one fulfilment batch: sales by run first, then the stock, then the commit.
 
-    Rerunning the same batch rewrites the same run partitions and the same stock version.
-    Each version has a commit record of its own and the greatest one counts, so neither a
-    rerun of an earlier version nor a write that breaks off moves the stock back.
+    Rerunning the same batch rewrites the rows and the stock of its own version only. The greatest
+    committed version counts as the stock, so neither a rerun of an earlier version nor a
+    write that breaks off moves it back.
     """
-    write_partitions(units, os.path.join(root, "sales"), ["run_id"])
+    units.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(root, "sales", f"version={version}"))
     closing_stock.write.mode("overwrite").parquet(os.path.join(root, "stock", f"v={version}"))
     spark = units.sparkSession
     marker = spark.range(1).select(F.current_timestamp().alias("committed_at"))
@@ -68,9 +69,12 @@ def committed_stock(
 def sales_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     """The sales ledger written so far, or None before the first batch.
 
-    It holds the units of all runs and, as channel ``manual``, the income entered by hand.
+    It holds the units of all committed versions and, as channel ``manual``, the income entered by hand.
     """
     units = try_read(spark, os.path.join(root, "sales"))
+    committed = try_read(spark, os.path.join(root, "committed"))
+    if units is not None:
+        units = None if committed is None else units.join(committed.select("version"), "version", "left_semi")
     income = try_read(spark, os.path.join(root, "manual_sales"))
     if income is None:
         return units
@@ -87,12 +91,30 @@ def sales_ledger(spark: SparkSession, root: str) -> DataFrame | None:
 
 def write_cash_routes(routed: DataFrame, root: str, batch_id: int) -> None:
     """Costs, manual income and rejected entries of one batch into their three tables."""
-    tagged = routed.withColumn("batch_id", F.lit(batch_id))
     for target, table in (("costs", "costs"), ("sales", "manual_sales"), ("rejected", "quarantine")):
-        rows = tagged.where(F.col("target") == target).drop("target")
+        rows = routed.where(F.col("target") == target).drop("target")
         if target == "costs":
             rows = rows.drop("lot")
-        write_partitions(rows, os.path.join(root, table), ["batch_id"])
+        rows.write.mode("overwrite").parquet(os.path.join(root, table, f"batch_id={batch_id}"))
+
+
+def number_batches(receipts: DataFrame, stock_batches: DataFrame, path: str) -> DataFrame:
+    """``message_id, batch_id``: a stock batch number for each of ``receipts (message_id, received_at)``.
+
+    New messages are numbered by time after the greatest number in ``stock_batches (batch_id)`` and in the
+    register at ``path``, which keeps all numbers given. So new stock is sold after older
+    stock, and a message that is taken in again has its old number.
+    """
+    spark = receipts.sparkSession
+    known = try_read(spark, path)
+    new, last = receipts, stock_batches.agg(F.max("batch_id")).first()[0] or 0
+    if known is not None:
+        new = receipts.join(known, "message_id", "left_anti")
+        last = max(last, known.agg(F.max("batch_id")).first()[0] or 0)
+    one = new.select("message_id", "received_at", F.lit(0).alias("all"), F.lit(1).cast("bigint").alias("one"))
+    placed = running_ranges(one, ["all"], ["received_at", "message_id"], "one", "before", "place")
+    placed.select("message_id", (F.col("place") + last).alias("batch_id")).write.mode("append").parquet(path)
+    return spark.read.parquet(path).join(receipts.select("message_id"), "message_id", "left_semi")
 
 
 def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> None:

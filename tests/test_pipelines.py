@@ -5,9 +5,11 @@ from __future__ import annotations
 import glob
 import os
 
-from cardledger.plans import pipelines
+from pyspark.sql import functions as F
+
+from cardledger.plans import fulfilment, ledger, pipelines
 from cardledger.sinks import ledger as books
-from cardledger.sources.tables import read_table
+from cardledger.sources.tables import Tables, read_table
 
 
 def test_fulfilment_run_twice(spark, sf001, tmp_path):
@@ -48,7 +50,7 @@ def test_report_log_envelope_and_cash_runs(spark, sf001, tmp_path):
     pipelines.run_envelopes(spark, sf001, str(tmp_path / "env"), ("Shop", "1 Main St", "Town, ST 00000"))
     assert glob.glob(str(tmp_path / "env" / "run_id=*" / "*.txt"))
     routed = pipelines.run_cash_entries(spark, sf001, str(tmp_path / "books"), 1)
-    assert spark.read.parquet(str(tmp_path / "books" / "cash" / "costs")).count() == routed.where("target = 'costs'").count()
+    assert spark.read.parquet(str(tmp_path / "books" / "costs")).count() == routed.where("target = 'costs'").count()
 
 
 def test_mail_intake_consumes_each_message_once(spark, sf001, tmp_path):
@@ -56,7 +58,51 @@ def test_mail_intake_consumes_each_message_once(spark, sf001, tmp_path):
     first = pipelines.run_mail_intake(spark, sf001, paths["stock"], paths["upload"], paths["consumed"]).count()
     second = pipelines.run_mail_intake(spark, sf001, paths["stock"], paths["upload"], paths["consumed"]).count()
     assert first > 0 and second == 0
-    assert spark.read.parquet(paths["stock"]).count() == first
+    stock = spark.read.parquet(paths["stock"])
+    assert stock.count() == first
+    oldest_new = stock.agg({"batch_id": "min"}).first()[0]
+    assert oldest_new > read_table(spark, sf001, "stock_rows").agg({"batch_id": "max"}).first()[0]
+
+
+def test_channels_of_a_run_committed_apart_both_stay(spark, sf001, tmp_path):
+    root, units = str(tmp_path / "books"), fulfilment.fulfil_orders(spark, sf001)
+    stock = read_table(spark, sf001, "stock_rows")
+    for version, channel in ((0, "normal"), (1, "direct"), (0, "normal")):
+        books.commit_fulfilment(units.where(units.channel == channel), stock, root, version)
+    assert books.sales_ledger(spark, root).count() == units.count()
+
+
+def test_manual_income_reaches_the_sales_ledger_and_the_lot_report(spark, sf001, tmp_path):
+    root = str(tmp_path / "books")
+    for _ in range(2):
+        report = pipelines.run_lot_income(spark, sf001, root, str(tmp_path / "report"), 3)
+        want = ledger.lot_income(spark, sf001)
+        assert sorted(map(str, report.collect())) == sorted(map(str, want.collect()))
+    income = ledger.route_cash_entries(spark, sf001).where("target = 'sales'")
+    assert books.sales_ledger(spark, root).where("channel = 'manual'").count() == income.count() > 0
+
+
+def test_new_cards_are_sold_after_older_stock(spark, sf001, tmp_path):
+    root = str(tmp_path / "books")
+    for _ in range(2):
+        units = pipelines.run_sales_after_intake(spark, sf001, root, str(tmp_path / "upload"), 0)
+        by_receipt = fulfilment.sell_after_intake(spark, sf001)
+        served = by_receipt.agg({"sold_units": "sum"}).first()[0]
+        sales = books.sales_ledger(spark, root)
+        assert sales.count() == units.count()
+        assert sales.where("not shortfall").count() == served
+        left = books.committed_stock(spark, root, None).where("quantity > 0").agg({"quantity": "sum"}).first()[0]
+        assert left == by_receipt.agg({"units_left": "sum"}).first()[0]
+
+
+def test_without_mail_what_is_left_is_the_closing_stock(spark, sf001):
+    rows = Tables(spark, sf001)
+    mail = fulfilment.mail_body_records(rows.mailbox).limit(0).withColumn("received_at", F.current_timestamp())
+    left = fulfilment.sales_by_receipt(rows.pull_sheets, rows.stock_rows, mail).where("units_left > 0")
+    closing = fulfilment.closing_stock(spark, sf001).where("quantity > 0")
+    assert sorted((int(r.receipt), r.row_no, r.units_left) for r in left.collect()) == sorted(
+        (r.batch_id, r.row_seq, r.quantity) for r in closing.collect()
+    )
 
 
 def test_table_runs_are_idempotent(spark, sf001, tmp_path):
