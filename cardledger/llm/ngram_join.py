@@ -134,18 +134,17 @@ def set_digest(shingles: np.ndarray) -> int | None:
 
 
 def sized_sets(documents: DataFrame, place: Column, length: int) -> DataFrame:
-    """``doc_id, place, set_id, n_shingles`` of every row."""
+    """``doc_id, place, set_id, n_shingles, sketch`` of every row."""
 
     def build(batches):
         for batch in batches:
             sets = [shingle_set(text, length) for text in batch.column(1).to_pylist()]
-            columns = [pa.array(map(set_digest, sets), pa.int64()), pa.array(list(map(len, sets)), pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *columns], ["doc_id", "place", "set_id", "n_shingles"]
-            )
+            ids, sizes = pa.array(map(set_digest, sets), pa.int64()), pa.array(list(map(len, sets)), pa.int64())
+            columns = [batch.column(0), batch.column(2), ids, sizes, lists([sketch(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "set_id", "n_shingles", "sketch"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text", place.alias("place"))
-    return rows.mapInArrow(build, f"doc_id long, place {PLACE}, set_id long, n_shingles long")
+    return rows.mapInArrow(build, f"doc_id long, place {PLACE}, set_id long, n_shingles long, sketch array<long>")
 
 
 def light_boundary(sets: DataFrame, threshold: Threshold) -> int:
@@ -203,7 +202,7 @@ def repeated_keys(documents: DataFrame, length: int, threshold: Threshold, upto:
 
 
 def shingles_of(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``set_id, n, sketch, shingles`` of the ``wanted`` sets, once each.
+    """``set_id, shingles`` of the ``wanted`` sets, once each.
 
     Tasks know the wanted ones from a bitmap, so few others leave them.
     """
@@ -216,14 +215,11 @@ def shingles_of(documents: DataFrame, wanted: DataFrame, length: int) -> DataFra
             ids = np.array(list(map(set_digest, sets)), np.int64)
             held = wanted.holds(ids.view(U64))
             sets = [s for s, holds in zip(sets, held) if holds]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[held]), lists([sketch(s) for s in sets]), lists(sets)], ["set_id", "sketch", "shingles"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(ids[held]), lists(sets)], ["set_id", "shingles"])
 
-    built = documents.select("text").mapInArrow(build, "set_id long, sketch array<long>, shingles array<long>")
+    built = documents.select("text").mapInArrow(build, "set_id long, shingles array<long>")
     found = built.join(if_small(wanted), "set_id")
-    once = found.groupBy("set_id").agg(F.first("sketch").alias("sketch"), F.first("shingles").alias("shingles"))
-    return once.withColumn("n", F.size("shingles")).checkpoint()
+    return found.groupBy("set_id").agg(F.first("shingles").alias("shingles")).checkpoint()
 
 
 def may_link(a: str, b: str, threshold: Threshold) -> Column:
@@ -235,28 +231,34 @@ def may_link(a: str, b: str, threshold: Threshold) -> Column:
     return differ * (100 + threshold.percent) <= total * (100 - threshold.percent)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Those of the ``pairs (node, other)`` of sets that reach the similarity."""
+def linked(pairs: DataFrame, documents: DataFrame, length: int, threshold: Threshold) -> DataFrame:
+    """Those of the ``pairs (node, other)`` of sets that reach the similarity. Only their sets are read in full."""
+    pairs = pairs.distinct().checkpoint()
+    if pairs.isEmpty():
+        return pairs
+    wanted = pairs.select(F.col("node").alias("set_id")).union(pairs.select("other")).distinct().checkpoint()
+    sets = shingles_of(documents, wanted, length)
     a, b = (sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set")) for name in ("node", "other"))
     both = pairs.join(a, "node").join(b, "other")
     shared = F.size(F.array_intersect("node_set", "other_set"))
     union = F.size("node_set") + F.size("other_set") - shared
-    return both.where(100 * shared >= threshold.percent * union).select("node", "other")
+    return both.where(100 * shared >= threshold.percent * union).select("node", "other").checkpoint()
 
 
 def set_links(documents: DataFrame, sets: DataFrame, length: int, threshold: Threshold) -> DataFrame:
     """``node, component`` for every set that is linked with a different one."""
     members = repeated_keys(documents, length, threshold, light_boundary(sets, threshold))
     weight = members.groupBy("set_id").agg(F.count("*").alias("weight"))
-    whole = shingles_of(documents, weight.select("set_id"), length)
-    brief = whole.select("set_id", F.struct("n", "sketch").alias("brief"))
+    brief = F.first(F.struct(F.col("n_shingles").alias("n"), "sketch")).alias("brief")
+    brief = sets.join(weight.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(brief).checkpoint()
 
     # The member of a list that is in most lists is closest to all others.
     central = members.join(weight, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("top"))
     central = central.select("key", F.col("top.set_id").alias("center")).checkpoint()
-    stars = members.join(central, "key").where("set_id != center")
-    stars = stars.select(F.col("set_id").alias("node"), F.col("center").alias("other")).distinct()
-    stars = linked(stars, whole, threshold).checkpoint()
+    stars = members.join(central, "key").where("set_id != center").select("set_id", "center").distinct()
+    x, y = (brief.select(F.col("set_id").alias(name), F.col("brief").alias(f"{name}_brief")) for name in ("set_id", "center"))
+    stars = stars.join(x, "set_id").join(y, "center").where(may_link("set_id_brief", "center_brief", threshold))
+    stars = linked(stars.select(F.col("set_id").alias("node"), F.col("center").alias("other")), documents, length, threshold)
     found = components(stars).checkpoint()
 
     # What is left: members of one list in different components, one of them outside its center's.
@@ -273,8 +275,8 @@ def set_links(documents: DataFrame, sets: DataFrame, length: int, threshold: Thr
         & ((F.col("y.component") == F.col("x.main")) | (F.col("x.set_id") < F.col("y.set_id")))
         & may_link("x.brief", "y.brief", threshold),
     )
-    apart = apart.select(F.col("x.set_id").alias("node"), F.col("y.set_id").alias("other")).distinct()
-    more = linked(apart, whole, threshold).checkpoint()
+    apart = apart.select(F.col("x.set_id").alias("node"), F.col("y.set_id").alias("other"))
+    more = linked(apart, documents, length, threshold)
     if more.isEmpty():
         return found
     return components(stars.unionByName(more))
@@ -300,8 +302,9 @@ def grouped_rows(documents: DataFrame, place: Column, length: int, percent: int)
     one with the smallest ``doc_id``, and all rows without shingles.
     """
     threshold = Threshold(percent)
-    rows = sized_sets(documents, place, length).checkpoint()
-    found = set_links(documents, rows, length, threshold).withColumnRenamed("node", "set_id")
+    sets = sized_sets(documents, place, length).checkpoint()
+    rows = sets.select("doc_id", "place", "set_id", "n_shingles")
+    found = set_links(documents, sets, length, threshold).withColumnRenamed("node", "set_id")
     keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id", "place")).alias("keeper")
     first = rows.where("set_id is not null").groupBy("set_id").agg(keeper)
     first = first.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")).checkpoint()
