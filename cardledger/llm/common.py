@@ -2,8 +2,11 @@
 
 import os
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ BROADCAST_ROWS = 1_000_000
 #: Results that a ``Memory`` holds.
 REMEMBERED = 400_000
 
+#: Bytes of text that a task works on at once, unless one text alone has more.
+PORTION = 6_000_000
+
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,6 +36,18 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def portions(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts of at most ``PORTION`` bytes in column ``text``, so that memory stays bounded."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(sizes, dtype=np.int64), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(int(np.searchsorted(ends, before + PORTION, side="right")), start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """Fold of a document: CRC-32 of its id as text, modulo ``buckets``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % buckets

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import REMEMBERED, if_small, read_corpus, share_value
+from cardledger.llm.common import REMEMBERED, if_small, portions, read_corpus, share_value
 from cardledger.llm.components import components
 from cardledger.llm.digests import U64, bitmap, mix
 
@@ -137,7 +137,7 @@ def sized_sets(documents: DataFrame, place: Column, length: int) -> DataFrame:
     """``doc_id, place, set_id, n_shingles, sketch`` of every row."""
 
     def build(batches):
-        for batch in batches:
+        for batch in portions(batches, 1):
             sets = [shingle_set(text, length) for text in batch.column(1).to_pylist()]
             ids, sizes = pa.array(map(set_digest, sets), pa.int64()), pa.array(list(map(len, sets)), pa.int64())
             columns = [batch.column(0), batch.column(2), ids, sizes, lists([sketch(s) for s in sets])]
@@ -175,7 +175,7 @@ def repeated_keys(documents: DataFrame, length: int, threshold: Threshold, upto:
 
     def build(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for batch in portions(batches, 0):
             keys, ids = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
             for text in batch.column(0).to_pylist():
                 shingles = shingle_set(text, length)
@@ -210,7 +210,7 @@ def shingles_of(documents: DataFrame, wanted: DataFrame, length: int) -> DataFra
 
     def build(batches):
         wanted = shared()
-        for batch in batches:
+        for batch in portions(batches, 0):
             sets = [s for s in (shingle_set(text, length) for text in batch.column(0).to_pylist()) if len(s)]
             ids = np.array(list(map(set_digest, sets)), np.int64)
             held = wanted.holds(ids.view(U64))

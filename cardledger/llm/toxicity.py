@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import Memory, id_bucket, read_corpus, share_value
+from cardledger.llm.common import Memory, id_bucket, portions, read_corpus, share_value
 
 #: Labelled documents that a field is trained on at most, toxic and clean ones each.
 TRAINING_DOCUMENTS = 1000
@@ -217,7 +217,7 @@ def score_texts(documents: DataFrame, field: Field) -> DataFrame:
     def score(batches):
         field = shared()
         emission = Memory(field.emission)
-        for batch in batches:
+        for batch in portions(batches, 1):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             odds = field.word_odds(texts, emission)
             spans = []
@@ -276,7 +276,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     def keep(batches):
         field = shared()
         emission = Memory(field.emission)
-        for batch in batches:
+        for batch in portions(batches, at):
             odds = field.word_odds(batch.column(at).to_pylist(), emission)
             yield batch.filter(pa.array([field.score(o) < TOXIC for o in odds], pa.bool_()))
 
