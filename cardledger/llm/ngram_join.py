@@ -264,7 +264,9 @@ def set_links(documents: DataFrame, sets: DataFrame, length: int, threshold: Thr
     # What is left: members of one list in different components, one of them outside its center's.
     named = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
-    mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    mixed = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
+    # In a list of two, the center has met the other.
+    mixed = mixed.where("a != b and n > 2")
     named = named.join(mixed.select("key"), "key").join(brief, "set_id").checkpoint()
     main = central.join(named.select("key", F.col("set_id").alias("center"), F.col("component").alias("main")), ["key", "center"])
     outside = named.join(main.select("key", "main"), "key").where("component != main")

@@ -8,6 +8,7 @@ Forward-backward marginals give the offending spans and the score of a document.
 """
 
 import math
+import pickle
 import re
 import sys
 from collections import Counter
@@ -241,11 +242,21 @@ def split_spans(text: str) -> list[tuple[int, int]]:
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> Field:
-    """A field for ``documents`` from those ``labels.toxic`` that are not held out."""
+    """A field for ``documents`` from those ``labels.toxic`` that are not held out.
+
+    One task learns it from the bounded sample of texts; only the field comes to the driver.
+    """
     rows = training_rows(documents, labels, "toxic", held_out(F.col("doc_id")), TRAINING_DOCUMENTS)
-    rows = rows.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS).collect()
+    rows = rows.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS)
     share = labels.where(~held_out(F.col("doc_id"))).agg(F.avg("toxic")).first()[0]
-    return learn([(row.text, row.label) for row in rows], share)
+
+    def train(batches):
+        texts = [row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+        field = learn(sorted(texts, key=lambda row: (row[0] or "", row[1])), share)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(field))], pa.binary())], ["field"])
+
+    found = rows.repartition(1).mapInArrow(train, "field binary").first()
+    return Field(**pickle.loads(found.field)) if found else learn([])
 
 
 def held_out(doc_id: Column) -> Column:

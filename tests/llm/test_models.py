@@ -62,6 +62,15 @@ def test_toxic_rows_go_and_others_with_their_id_stay(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([*enumerate(clean), (0, "")])
 
 
+def test_empty_tables(spark):
+    documents = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(documents, labels).count() == 0
+    assert quality.score_texts(documents, quality.learn(*quality.labelled_features(documents.selectExpr("text", "1 label")))).count() == 0
+    one = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
+    assert toxicity.drop_toxic(one, labels).count() == 3
+
+
 def test_urls(spark):
     rows = [
         ("https://Shop.Example.com/en/1?x=/", "shop.example.com", "/en/1", "example.com/en/", "block"),
