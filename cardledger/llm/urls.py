@@ -27,8 +27,8 @@ RULES = (
     (BLOCK, "net/es/"),
     (BLOCK, "net/fr/"),
 )
-#: Letters in a word.
-LONGEST = 24
+#: First letters of a word by which names are searched for it.
+KEY = 24
 
 TAGS = re.compile(r"<(script|style)\b.*?</\1>|<[^>]*>", re.DOTALL | re.IGNORECASE)
 LETTERS = re.compile(r"[a-z]+")
@@ -67,7 +67,7 @@ def count_words(html: DataFrame) -> DataFrame:
 
 
 def page_words(html: str) -> list[str]:
-    return [word for word in LETTERS.findall(TAGS.sub(" ", html).lower()) if len(word) <= LONGEST]
+    return LETTERS.findall(TAGS.sub(" ", html).lower())
 
 
 class Segmenter:
@@ -77,19 +77,25 @@ class Segmenter:
     """
 
     def __init__(self, counts: dict[str, int], total: int | None = None):
-        self.total = (sum(counts.values()) if total is None else total) + 1
-        self.costs = {word: math.log(self.total / n) for word, n in counts.items()}
-
-    def cost(self, word: str) -> float:
-        """An unseen word costs more with each letter than any cut into seen ones is likely to."""
-        return self.costs.get(word, math.log(self.total) + math.log(10) * len(word))
+        total = (sum(counts.values()) if total is None else total) + 1
+        self.costs = {word: math.log(total / n) for word, n in counts.items()}
+        self.lengths = sorted({len(word) for word in counts}, reverse=True)
+        # An unseen word costs more with each letter than any cut into seen ones is likely to.
+        self.unseen, self.letter = math.log(total), math.log(10)
 
     def split(self, name: str) -> list[str]:
         best, cut = [0.0], [0]
+        # Where an unseen word had best begin: the cost up to there, less that of the letters before it.
+        begin = (0.0, 0)
         for end in range(1, len(name) + 1):
-            cost, start = min((best[i] + self.cost(name[i:end]), i) for i in range(max(0, end - LONGEST), end))
+            options = [(begin[0] + self.unseen + self.letter * end, begin[1])]
+            for length in self.lengths:
+                if length <= end and (word := name[end - length : end]) in self.costs:
+                    options.append((best[end - length] + self.costs[word], end - length))
+            cost, start = min(options)
             best.append(cost)
             cut.append(start)
+            begin = min(begin, (cost - self.letter * end, end))
         words, end = [], len(name)
         while end:
             words.append(name[cut[end] : end])
@@ -106,33 +112,33 @@ def names_in(text: Column) -> Column:
 
 
 def words_in_names(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """``names (name, allow, block)`` with ``word``: a row for each word that a name is cut into."""
+    """``names (id, name, allow, block)`` with ``word``: a row for each word that a name is cut into."""
     total = counts.agg(F.sum("n")).first()[0] or 0
-    pieces = F.expr(
-        "array_distinct(flatten(transform(sequence(1, length(name)), start -> transform("
-        f"sequence(1, least({LONGEST}, length(name) - start + 1)), size -> substring(name, start, size)))))"
-    )
-    known = counts.join(if_small(names.select("name", F.explode(pieces).alias("word"))), "word")
-    known = known.groupBy("name").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
+    ends = F.expr(f"transform(sequence(1, length(name)), start -> substring(name, start, {KEY}))")
+    ends = names.select("id", F.explode(ends).alias("rest"))
+    pieces = ends.select("id", F.explode(F.expr("transform(sequence(1, length(rest)), size -> left(rest, size))")).alias("key"))
+    # A longer word is found by its first letters; if the name goes on differently, it is of no use there, nor harm.
+    known = counts.withColumn("key", F.left("word", F.lit(KEY))).join(if_small(pieces), "key")
+    known = known.groupBy("id").agg(F.collect_set(F.struct("word", "n")).alias("known"))
 
     def cut(batches):
         for batch in batches:
             found = [
-                Segmenter(dict(zip(words or (), counts or ())), total).split(name)
-                for name, words, counts in zip(*(batch.column(c).to_pylist() for c in ("name", "words", "counts")))
+                Segmenter({word["word"]: word["n"] for word in known or ()}, total).split(name)
+                for name, known in zip(*(batch.column(c).to_pylist() for c in ("name", "known")))
             ]
             columns = [batch.column(c) for c in ("name", ALLOW, BLOCK)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.string()))], ["name", ALLOW, BLOCK, "cut"])
 
-    rows = names.join(known, "name", "left").mapInArrow(cut, f"name string, {ALLOW} long, {BLOCK} long, cut array<string>")
+    rows = names.join(known, "id", "left").mapInArrow(cut, f"name string, {ALLOW} long, {BLOCK} long, cut array<string>")
     return rows.select("name", ALLOW, BLOCK, F.explode("cut").alias("word"))
 
 
 def name_odds(names: DataFrame, counts: DataFrame) -> DataFrame:
     """``name, odds``: what the words of a name add to the log-odds that its URL is to be blocked.
 
-    ``names`` says how often a name is in allowed and in blocked URLs. Every word has one added
-    count for each verdict; words in neither say nothing.
+    ``names (id, name, allow, block)`` says how often a name is in allowed and in blocked URLs.
+    Every word has one added count for each verdict; words in neither say nothing.
     """
     words = words_in_names(names, counts).checkpoint()
     seen = words.groupBy("word").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
@@ -172,7 +178,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     names = decided.select(F.explode(names_in(rest)).alias("name"), *learned).unionByName(
         ruled.select(F.explode(names_in(F.col("names"))).alias("name"), *others)
     )
-    names = names.groupBy("name").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK)).checkpoint()
+    names = names.groupBy("name").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+    names = names.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     odds = name_odds(names, count_words(pages.select("html")).checkpoint()).checkpoint()
 
     parts = ruled.select("row", F.explode(names_in(F.col("names"))).alias("name"))

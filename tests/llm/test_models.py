@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -95,6 +96,35 @@ def test_names_are_cut_into_words():
     assert segmenter.words("freebets/The-free") == ["free", "bets", "the", "free"]
 
 
+def test_names_are_cut_at_the_least_cost():
+    """Against all ways to cut short names made of few letters."""
+    draw = random.Random(5)
+    counts = {"".join(draw.choices("ab", k=draw.randint(1, 4))): draw.randint(1, 900) for _ in range(9)}
+    segmenter, total = urls.Segmenter(counts), sum(counts.values()) + 1
+
+    def cost(words):
+        return sum(math.log(total / counts[w]) if w in counts else math.log(total) + len(w) * math.log(10) for w in words)
+
+    for name in ("".join(draw.choices("abc", k=draw.randint(1, 9))) for _ in range(60)):
+        ends = [[*places, len(name)] for n in range(len(name)) for places in itertools.combinations(range(1, len(name)), n)]
+        cuts = [[name[a:b] for a, b in zip([0, *places], places)] for places in ends]
+        found = segmenter.split(name)
+        assert "".join(found) == name
+        assert math.isclose(cost(found), min(map(cost, cuts)))
+
+
+def test_long_words_and_long_urls(spark):
+    """Words of any length count, repeated rows are judged alike, and a very long name is one word if nothing in it is known."""
+    word = "donaudampfschifffahrtsgesellschaft"
+    rows = [("x://net/es/" + word, word), ("x://com/other", ""), (f"x://q.org/{word}other", ""), (f"x://q.org/{word}other", "")]
+    rows += [("x://q.org/" + "z" * 20_000, None)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    found = {row.page_id: row for row in urls.judge_urls(pages).collect()}
+    assert urls.Segmenter({word: 1}).words(word + "other") == [word, "other"]
+    assert found[2].block_odds == found[3].block_odds
+    assert found[4].verdict in ("allow", "block") and len(found[4].path) == 20_001
+
+
 def test_rare_words_of_urls_count(spark):
     """Words that are seen once, beside many others that are seen more often."""
     others = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4), 50_001)]
