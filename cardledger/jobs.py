@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, sets, shipping, slips
+from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, sets, shipping, slips, stock_checks
 from cardledger.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     # pricing exports
     "latest_price_exports": catalog.latest_price_exports,
     "reprice_catalog": catalog.reprice_catalog,
+    "reprice_with_history": catalog.reprice_with_history,
     "listing_price_policies": catalog.listing_price_policies,
     "direct_listing_price": catalog.direct_listing_price,
     "floor_prices": catalog.floor_prices,
@@ -46,6 +47,8 @@ JOBS: dict[str, Job] = {
     "listing_changes": catalog.listing_changes,
     "duplicate_price_keys": catalog.duplicate_price_keys,
     "stock_valuation": catalog.stock_valuation,
+    "stock_key_repairs": stock_checks.stock_key_repairs,
+    "stock_listing_audit": stock_checks.stock_listing_audit,
     "upsert_current_prices": catalog.upsert_current_prices,
     "archive_price_snapshots": catalog.archive_price_snapshots,
     # ledgers and reports

@@ -62,6 +62,30 @@ def reprice(rows: DataFrame, fill: str | Decimal = "0.01") -> DataFrame:
     )
 
 
+def reprice_smoothed(price_exports: DataFrame, snapshots: int = 3) -> DataFrame:
+    """Rows of each store's latest export, priced by their average market price over time.
+
+    The average takes the last ``snapshots`` files of the store that list the product, so one unusual
+    snapshot moves a price less; ``prices_used`` counts the prices in it. Only products that are
+    still listed are looked up in older files, and each file gives one price for a product.
+    """
+    listed = latest_rows(price_exports)
+    product = ["store_id", "sku_id"]
+    history = price_exports.join(listed.select(*product).distinct(), product, "left_semi")
+    newest = Window.partitionBy(*product).orderBy(F.desc("snapshot_date"), F.desc("file_name"))
+    recent = first_row_per_sku(history, ("market_price",)).withColumn("age", F.row_number().over(newest))
+    averages = recent.where(F.col("age") <= snapshots).groupBy(*product).agg(
+        F.sum("market_price").alias("total"), F.count("market_price").cast("int").alias("prices_used")
+    )
+    missing = F.lit(Decimal("0.01")).cast(MONEY)
+    # The divisor's narrow type leaves enough decimals to tell a tie.
+    count = F.nullif("prices_used", F.lit(0)).cast("decimal(10,0)")
+    smoothed = F.coalesce(F.bround(F.col("total") / count, 4).cast(MONEY), missing)
+    price = listing_price(F.col("smoothed_price"), F.coalesce("low_price", missing), F.col("total_quantity"), LIVE_POLICY)
+    priced = listed.join(averages, product).withColumn("smoothed_price", smoothed)
+    return priced.withColumn("new_price", price).drop("total")
+
+
 def price_under_policies(price_exports: DataFrame) -> DataFrame:
     """Live and older test-policy prices side by side for every listing, unfilled inputs."""
     market, low, qty = F.col("market_price"), F.col("low_price"), F.col("total_quantity")
@@ -332,6 +356,19 @@ def reprice_catalog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reprice_with_history(spark: SparkSession, folder: str, snapshots: int = 3) -> DataFrame:
+    return reprice_smoothed(Tables(spark, folder).price_exports, snapshots).select(
+        "store_id",
+        "file_name",
+        "row_seq",
+        "sku_id",
+        "market_price",
+        "smoothed_price",
+        "prices_used",
+        "new_price",
+    )
+
+
 def listing_price_policies(spark: SparkSession, folder: str) -> DataFrame:
     return price_under_policies(Tables(spark, folder).price_exports)
 

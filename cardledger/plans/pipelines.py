@@ -42,6 +42,13 @@ def run_repricing(spark: SparkSession, folder: str, upload_path: str) -> DataFra
     return repriced
 
 
+def run_smoothed_repricing(spark: SparkSession, folder: str, upload_path: str, snapshots: int = 3) -> DataFrame:
+    """Reprice each store's latest export by average market prices and write one upload file per store."""
+    repriced = catalog.reprice_smoothed(Tables(spark, folder).price_exports, snapshots)
+    files.write_upload_files(repriced, upload_path)
+    return repriced
+
+
 def run_intake(spark: SparkSession, folder: str, stock_path: str, upload_path: str) -> DataFrame:
     """Append new intake batches to the stock table, then price them into one upload per batch.
 
