@@ -10,7 +10,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.plans import catalog, fulfilment, intake, ledger, picking, runs, sets, shipping, slips, stock_checks
+from cardledger.plans import (
+    catalog,
+    fulfilment,
+    intake,
+    ledger,
+    past_sales,
+    picking,
+    refunds,
+    runs,
+    sets,
+    shipping,
+    slips,
+    stock_checks,
+)
 from cardledger.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -66,6 +79,8 @@ JOBS: dict[str, Job] = {
     "lot_income": ledger.lot_income,
     "restock_list": ledger.restock_list,
     "stock_aging": ledger.stock_aging,
+    "backfill_sale_prices": past_sales.backfill_sale_prices,
+    "sales_against_market": past_sales.sales_against_market,
     # runs and shipping
     "order_cadence": runs.order_cadence,
     "weekday_order_rates": runs.weekday_order_rates,
@@ -94,6 +109,7 @@ JOBS: dict[str, Job] = {
     "pick_list": slips.pick_list,
     "pick_line_text": slips.pick_line_text,
     "order_item_counts": slips.order_item_counts,
+    "order_refunds": refunds.order_refunds,
     # streams
     "stream_pull_sheet_ingest": streams.stream_pull_sheet_ingest,
     "stream_fulfilment": streams.stream_fulfilment,
