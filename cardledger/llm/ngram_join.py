@@ -29,7 +29,7 @@ from cardledger.llm.digests import U64, bitmap, mix
 LIGHT_FROM, LIGHT_UPTO = 9, 29
 #: Cost of scanning one entry of an inverted list, in enumerated subsets.
 SCAN_COST = 4
-#: 64-bit words of a parity sketch.
+#: 64-bit words of the smallest parity sketch.
 SKETCH = 8
 #: Where a row is read from.
 PLACE = "struct<file: string, row: long>"
@@ -118,9 +118,32 @@ def subset_keys(shingles: np.ndarray, threshold: Threshold, upto: int) -> np.nda
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles in each of 512 cells: sets differ in at least as many shingles as cells."""
-    cells = np.bincount((shingles >> U64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) % 2
-    return np.packbits(cells.astype(np.uint8)).view(np.int64)
+    """Parity of the number of shingles in each of many cells: sets differ in at least as many shingles as cells.
+
+    There are 512 cells or, for larger sets, the power of two that reaches their size.
+    """
+    cells = 64 * SKETCH
+    while cells < len(shingles):
+        cells *= 2
+    odd = np.bincount((shingles >> U64(20)).astype(np.int64) % cells, minlength=cells) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def differing_cells(a: Column, b: Column) -> Column:
+    """Cells in which two sketches differ, the larger one folded to the cells of the smaller."""
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(cells: Column, word: Column) -> Column:
+        same = F.sequence(word, F.size(cells) - 1, words)
+        return F.aggregate(same, F.lit(0).cast("long"), lambda total, i: total.bitwiseXOR(F.get(cells, i)))
+
+    any_size = F.aggregate(
+        F.sequence(F.lit(0), words - 1),
+        F.lit(0),
+        lambda total, word: total + F.bit_count(folded(a, word).bitwiseXOR(folded(b, word))),
+    )
+    smallest = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    return F.when(F.greatest(F.size(a), F.size(b)) == SKETCH, smallest).otherwise(any_size)
 
 
 def lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -225,9 +248,7 @@ def shingles_of(documents: DataFrame, wanted: DataFrame, length: int) -> DataFra
 def may_link(a: str, b: str, threshold: Threshold) -> Column:
     """Whether sizes and sketches of two sets allow a link. It never denies one that exists."""
     total = F.col(f"{a}.n") + F.col(f"{b}.n")
-    differ = sum(
-        (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)), F.lit(0)
-    )
+    differ = differing_cells(F.col(f"{a}.sketch"), F.col(f"{b}.sketch"))
     return differ * (100 + threshold.percent) <= total * (100 - threshold.percent)
 
 

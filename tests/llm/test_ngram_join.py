@@ -4,12 +4,21 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
 from cardledger.llm.components import components
-from cardledger.llm.ngram_join import Threshold, drop_near_copies, light_boundary, near_duplicates, sized_sets
+from cardledger.llm.ngram_join import (
+    Threshold,
+    differing_cells,
+    drop_near_copies,
+    light_boundary,
+    near_duplicates,
+    sized_sets,
+    sketch,
+)
 
 
 def shingles(text, length=3):
@@ -130,3 +139,17 @@ def test_components_of_chains_and_stars(spark):
     found = components(spark.createDataFrame(edges, "node long, other long")).collect()
     expected = {i: 0 for i in [*range(61), 300, 301]} | {i: 100 for i in range(100, 140)}
     assert {row.node: row.component for row in found} == expected and len(found) == len(expected)
+
+
+def test_sketches_never_overstate_a_difference(spark):
+    draw = np.random.default_rng(5)
+    rows = []
+    for size, other, shared in ((3, 4, 3), (500, 520, 470), (510, 600, 500), (3000, 3000, 2700), (900, 4000, 900), (5000, 5000, 0)):
+        both = np.unique(draw.integers(0, 2**63, size + other - shared).astype(np.uint64))
+        a, b = both[:size], both[size - shared :]
+        rows.append((sketch(a).tolist(), sketch(b).tolist(), len(both) - shared))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, differ long")
+    found = found.select("differ", differing_cells(found["a"], found["b"]).alias("cells")).collect()
+    assert all(0 < r.cells <= r.differ for r in found)
+    # Unrelated large sets are told apart without their shingles.
+    assert found[-1].cells > 0.4 * 5000
