@@ -12,22 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.parsing import parse_release_time, parse_units
+from cardledger.session import spread
 
 
 def sheet_rows(pull_sheets: DataFrame) -> DataFrame:
     """Pull-sheet rows without each file's trailer and with exact copies once.
 
-    One shuffle by file name serves both steps: within a file, ordered by row_seq, the
+    One shuffle by file name and one sort serve both steps: within a file, ordered by row_seq, the
     per-file maximum marks the trailer and copies sit next to each other, so a row equal in
-    row_seq to the one before it is dropped (copies are equal in every column). A file is
-    one run's sheet, so no partition grows with the data.
+    row_seq to the one before it is dropped (copies are equal in every column). Rows of a file compress
+    well, so partitions are counted, not sized by their compressed bytes: those of a few sheets
+    would unpack to more than a task can sort in memory.
     """
-    by_file = Window.partitionBy("file_name")
-    in_order = by_file.orderBy("row_seq")
+    in_order = Window.partitionBy("file_name").orderBy("row_seq")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        pull_sheets.withColumns(
-            {"_last_seq": F.max("row_seq").over(by_file), "_prev_seq": F.lag("row_seq").over(in_order)}
-        )
+        spread(pull_sheets, "file_name")
+        .withColumns({"_last_seq": F.max("row_seq").over(whole_file), "_prev_seq": F.lag("row_seq").over(in_order)})
         .where(
             (F.col("row_seq") < F.col("_last_seq"))
             & (F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("row_seq")))
