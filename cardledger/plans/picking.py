@@ -1,8 +1,7 @@
 """Pick order of pull sheets: walk the shelves set by set in the order sets first appear.
 
 A picker walks the sets in the order they first show up in the sheet and, within a set, by
-product name. The set order is computed on a small table (one row per file and set) and
-joined back, so only the final per-file ``row_number`` sees every line of a file.
+product name. All of it is computed within a file, so lines are shuffled by file once.
 """
 
 from __future__ import annotations
@@ -29,15 +28,14 @@ def first_seen_sets(lines: DataFrame, group: str = "file_name") -> DataFrame:
 
 def pick_order(lines: DataFrame, group: str = "file_name") -> DataFrame:
     """Lines with ``set_rank`` and a 1-based ``position``: set rank, product name, row."""
-    ranks = first_seen_sets(lines, group).select(
-        F.col(group).alias("_g"), F.col("set_name").alias("_s"), "set_rank"
+    walk = Window.partitionBy(group)
+    in_order = walk.orderBy("_first_row", F.col("product_name").asc_nulls_first(), "row_seq")
+    return (
+        lines.withColumn("_first_row", F.min("row_seq").over(Window.partitionBy(group, "set_name")))
+        .withColumn("position", F.row_number().over(in_order).cast("bigint"))
+        .withColumn("set_rank", (F.dense_rank().over(walk.orderBy("_first_row")) - 1).cast("int"))
+        .drop("_first_row")
     )
-    cond = (F.col(group) == F.col("_g")) & F.col("set_name").eqNullSafe(F.col("_s"))
-    ranked = lines.join(ranks, cond, "inner").drop("_g", "_s")
-    w = Window.partitionBy(group).orderBy(
-        "set_rank", F.col("product_name").asc_nulls_first(), "row_seq"
-    )
-    return ranked.withColumn("position", F.row_number().over(w).cast("bigint"))
 
 
 FRONT_COLUMNS = ["set_name", "quantity", "product_name", "condition"]
