@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators.asof import CARD_KEY, file_for_day, first_row_per_key
+from cardledger.operators.asof import CARD_KEY, first_row_per_key, with_price_file
 from cardledger.plans.ledger import parsed_sales
 from cardledger.session import new_work_dir
 from cardledger.sources.tables import Tables
@@ -19,16 +19,9 @@ def with_export_price(sales: DataFrame, price_exports: DataFrame, price: str) ->
     The listing is the first row with exactly the card key in the store's latest export dated on or
     before ``sale_day``. It is null without such an export or row; older exports aren't searched.
     """
-    days = file_for_day(sales.select("store_id", "sale_day"), price_exports, "sale_day")
-    days = days.where("price_file is not null").select("store_id", "sale_day", "price_file")
-    used = days.select(F.col("price_file").alias("file_name")).distinct()
-    listings = first_row_per_key(price_exports.join(used, "file_name", "left_semi"), values=(price,))
-    listings = listings.withColumnRenamed("file_name", "price_file")
-    return (
-        sales.join(days, ["store_id", "sale_day"], "left")
-        .join(listings, ["price_file", *CARD_KEY], "left")
-        .drop("price_file")
-    )
+    listings = first_row_per_key(price_exports, values=(price,)).withColumnRenamed("file_name", "price_file")
+    dated = with_price_file(sales, price_exports, "sale_day")
+    return dated.join(listings, ["price_file", *CARD_KEY], "left").drop("price_file", "price_date")
 
 
 def filled_ledger(unit_ledger: DataFrame, price_exports: DataFrame) -> DataFrame:
