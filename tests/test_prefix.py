@@ -31,3 +31,15 @@ def test_ranges_equal_plain_running_sum(spark):
     w = Window.partitionBy("g").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = rows.select("g", "seq", (F.sum("q").over(w) - F.col("q")).alias("lo"), F.sum("q").over(w).alias("hi"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rows_between_passes_take_little_space(spark):
+    rows = _rows(spark).withColumn("g", F.concat("g", F.lit(" of a set with a long name" * 4)))
+    before = _shared_bytes(spark)
+    range_chunks(rows, ["g", "seq"], chunks=4)
+    assert _shared_bytes(spark) - before < 40 * rows.count()
+
+
+def _shared_bytes(spark) -> int:
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    return path.getParent().getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path.getParent()).getLength()
