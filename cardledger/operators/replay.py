@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.parsing import normalize_lot
-from cardledger.operators.prefix import range_chunks
+from cardledger.operators.prefix import kept, range_chunks
 
 STORE_KEY = ["store_id", "product_name", "set_name", "condition"]
 EVENT_ORDER = ["_t", "_kind", "_a", "_b"]
@@ -158,7 +158,8 @@ def replay_lines(lines: DataFrame, opening_stock: DataFrame, intake_rows: DataFr
     events = receipts.unionByName(sales, allowMissingColumns=True)
     # Both outputs read the running totals; writing them once to the shared folder keeps
     # the windows from being computed twice and cuts the lineage here.
-    totals = _chunked_totals(events).drop("_r", "_d", "_lr", "_ld", "_lmin", "_lmin_prev").checkpoint(eager=True)
+    totals = _chunked_totals(events).drop("_r", "_d", "_lr", "_ld", "_lmin", "_lmin_prev")
+    totals = kept(totals, "replay")
     served_hi = F.col("D") + F.col("M")
     served_lo = F.col("D") - F.col("qty") + F.col("M_prev")
     sale_rows = totals.where(F.col("_kind") == 1).select(
