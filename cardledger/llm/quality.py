@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm.common import id_bucket, read_corpus
-from cardledger.llm.toxicity import training_rows
+from cardledger.operators.prefix import kept
 
-#: Labelled documents of either kind that the ranking is trained on at most, and pairs made of them.
-TRAINING_DOCUMENTS, PAIRS = 6000, 60_000
+#: Labelled documents that a task learns from at a time, and pairs made of them.
+TRAINING_DOCUMENTS, PAIRS = 12_000, 60_000
+#: Strengths are counted in steps of this size to find the threshold.
+FINENESS = 1e-4
 #: Score at the threshold: documents with this score or more are good.
 GOOD = 0.3
 #: Steps into which a feature's range is cut, rounds of training and the weight of the penalty.
@@ -90,16 +92,20 @@ def labelled_features(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return values, found["label"].to_numpy() == 1
 
 
-def learn(values: np.ndarray, good: np.ndarray) -> Ranking:
+def cuts_of(values: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Cuts of each feature. They follow the quantiles of both kinds, so that a rare kind has its own."""
+    share = np.linspace(0.02, 0.98, STEPS // 2)
+    return np.concatenate([np.quantile(values[good], share, axis=0), np.quantile(values[~good], share, axis=0)]).T
+
+
+def learn(values: np.ndarray, good: np.ndarray, cuts: np.ndarray | None = None) -> Ranking:
     """A ranking in which documents with ``good`` features are preferred to the others.
 
     Without documents of both kinds every text gets the same score.
     """
     if not good.any() or good.all():
         return Ranking(np.zeros((values.shape[1], STEPS)), np.zeros(values.shape[1] * STEPS), 0.0, 1.0)
-    # Cuts follow the quantiles of both kinds, so that a rare kind has its own.
-    share = np.linspace(0.02, 0.98, STEPS // 2)
-    cuts = np.concatenate([np.quantile(values[good], share, axis=0), np.quantile(values[~good], share, axis=0)]).T
+    cuts = cuts_of(values, good) if cuts is None else cuts
     rises = steps(values, cuts)
     draw = np.random.default_rng(0)
     better, worse = (draw.choice(np.flatnonzero(kind), PAIRS) for kind in (good, ~good))
@@ -117,15 +123,63 @@ def learn(values: np.ndarray, good: np.ndarray) -> Ranking:
 
 
 def threshold_of(strength: np.ndarray, good: np.ndarray) -> float:
-    """Quantile of the strengths below which as many documents lie as are labelled poor.
-
-    Both kinds may be sampled in shares of their own; what matters is that they balance.
-    """
+    """Quantile of the strengths below which as many documents lie as are labelled poor."""
     order = np.sort(strength)
     at = int((~good).sum())
     return float((order[at - 1] + order[at]) / 2)
 
 
+def fit(documents: DataFrame, known: DataFrame) -> Ranking:
+    """A ranking learned from every document of ``known (doc_id, label)``, without moving texts.
+
+    The documents are dealt into parts by a hash. Each part's cuts, and then its weights for the cuts of all,
+    are learned in a task and averaged; a part without documents of both kinds has no pairs to learn from. The threshold
+    comes from counts of all strengths.
+    """
+    width = len(features(""))
+
+    def measure(batches):
+        for batch in batches:
+            values = pa.array(list(feature_rows(batch.column(1).to_pylist())), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), values], ["doc_id", "features"])
+
+    measured = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, features array<double>")
+    rows = kept(measured.join(known, "doc_id").select("features", "label"), "features")
+    parts = -(-rows.count() // TRAINING_DOCUMENTS) or 1
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("features"), F.lit(parts))).groupBy("part")
+
+    def average(learned) -> np.ndarray | None:
+        """Mean over all parts of what ``learned`` makes of their features and kinds."""
+
+        def run(table: pa.Table) -> pa.Table:
+            # Sorted, so that equal rows give equal rankings.
+            found = sorted(zip(table["features"].to_pylist(), table["label"].to_pylist()), key=lambda row: row[::-1])
+            values, good = np.array([row[0] for row in found]), np.array([row[1] == 1 for row in found])
+            result = [learned(values, good).ravel()] if good.any() and not good.all() else []
+            return pa.table({"rows": pa.array([len(found)] * len(result), pa.int64()), "found": pa.array(result, pa.list_(pa.float64()))})
+
+        means = dealt.applyInArrow(run, "rows long, found array<double>").orderBy("rows", "found").collect()
+        return np.average([row.found for row in means], axis=0, weights=[row.rows for row in means]) if means else None
+
+    cuts = average(cuts_of)
+    if cuts is None:
+        return learn(np.zeros((0, width)), np.zeros(0, bool))
+    cuts = cuts.reshape(width, STEPS)
+    ranking = Ranking(cuts, average(lambda values, good: learn(values, good, cuts).weights), 0.0, 1.0)
+
+    def strengths(batches):
+        for batch in batches:
+            values = np.array(batch.column(0).to_pylist(), float).reshape(batch.num_rows, width)
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.strengths(values)), batch.column(1)], ["strength", "label"])
+
+    found = rows.mapInArrow(strengths, "strength double, label int")
+    totals = found.agg(F.stddev_pop("strength").alias("spread"), F.count_if(F.col("label") == 0).alias("poor")).first()
+    counts = found.groupBy(F.round(F.col("strength") / FINENESS).alias("step")).agg(F.count("*").alias("n")).orderBy("step").collect()
+    ends, levels = np.cumsum([row.n for row in counts]), [row.step * FINENESS for row in counts]
+    below, above = np.searchsorted(ends, [totals.poor, totals.poor + 1])
+    return Ranking(cuts, ranking.weights, (levels[below] + levels[above]) / 2, max(totals.spread / 2, 1e-6))
+
+
 def score_texts(documents: DataFrame, ranking: Ranking) -> DataFrame:
     """``doc_id, score`` of every row. Null counts as empty, which is scored like any text.
 
@@ -150,9 +204,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of every document."""
     documents = read_corpus(spark, folder, "documents")
     labels = read_corpus(spark, folder, "labels")
-    rows = training_rows(documents, labels, "quality", held_out(F.col("doc_id")), TRAINING_DOCUMENTS)
-    ranking = learn(*labelled_features(rows))
-    return score_texts(documents, ranking).select(
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
+    known = known.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label")).distinct()
+    return score_texts(documents, fit(documents, known)).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",

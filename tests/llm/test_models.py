@@ -142,3 +142,13 @@ def test_rare_words_of_urls_count(spark):
         expected = sum(chance["block"](w) - chance["allow"](w) for w in words)
         assert math.isclose(found[page_id].block_odds, expected, rel_tol=1e-9)
         assert found[page_id].verdict == "block"
+
+
+def test_quality_is_learned_from_every_labelled_document(spark, monkeypatch):
+    # Made-up texts; in small parts, so that the ranking is put together from several.
+    monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 50)
+    rows = [(i, "| = | {} " * 5 if i % 4 == 0 else "plain words that say something, at length. " * (1 + i % 5), int(i % 4 > 0)) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    ranking = quality.fit(documents, documents.select("doc_id", "label"))
+    scores = {r.doc_id: r.score for r in quality.score_texts(documents, ranking).collect()}
+    assert all((scores[i] >= quality.GOOD) == bool(label) for i, _, label in rows)
