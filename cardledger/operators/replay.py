@@ -11,7 +11,7 @@ the units served by all sales up to ``k`` are
 (unrolling ``S_k = min(S_{k-1} + d_k, R_k)``), so serving needs running sums and a running
 minimum, not a loop. Served units are always the oldest received ones, so sale units at
 served positions ``[S_{k-1}, S_k)`` take the receipt units at the same positions of the
-receipt sequence, which an equi-join on (store, key, position) pairs.
+receipt sequence (see :func:`cardledger.operators.fifo.served_pieces`).
 
 The running totals are computed in two levels, as in :mod:`cardledger.operators.prefix`:
 the events are range-partitioned on (key, event order) into ordered chunks, a window runs
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.parsing import normalize_lot
+from cardledger.operators.fifo import served_pieces
 from cardledger.operators.prefix import kept, range_chunks
 
 STORE_KEY = ["store_id", "product_name", "set_name", "condition"]
@@ -193,32 +194,28 @@ def replay_lines(lines: DataFrame, opening_stock: DataFrame, intake_rows: DataFr
 def replay_units(sales: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per unit demanded with the receipt it was served from, or as a shortfall.
 
-    Receipts are exploded only up to the key's served total, so the receipt side never
-    grows beyond the units sold. A shortfall unit takes the lot of its line's last served
+    Lines are cut where their receipt changes before they become units, so units are never shuffled. A shortfall unit takes the lot of its line's last served
     unit, or 0 when the line got nothing.
     """
-    reached = receipts.where(F.col("r_lo") < F.col("S"))
-    supply = reached.select(
-        *STORE_KEY,
-        F.explode(F.sequence(F.col("r_lo"), F.least(F.col("r_hi"), F.col("S")) - 1)).alias("pos"),
-        F.col("lot").alias("_lot"),
-        F.col("batch_id").alias("receipt_batch"),
+    supply = receipts.where(F.col("r_lo") < F.col("S")).select(
+        *STORE_KEY, F.col("r_lo").alias("s_lo"), F.least("r_hi", "S").alias("s_hi"), "lot", F.col("batch_id").alias("receipt_batch")
     )
+    pieces = served_pieces(sales, supply, "served_lo", "served_hi")
     served = F.col("served_hi") - F.col("served_lo")
-    units = sales.select(
-        "*", F.explode(F.sequence(F.lit(1), F.col("take"))).alias("unit_no")
-    ).withColumn(
-        "pos", F.when(F.col("unit_no") <= served, F.col("served_lo") + F.col("unit_no") - 1)
-    )
-    last_pos = sales.where(F.col("served_hi") > F.col("served_lo")).select(
-        *STORE_KEY, "file_name", "row_seq", (F.col("served_hi") - 1).alias("pos")
+    # The last piece of a line also holds its units that found no stock.
+    last = F.when(F.col("_end") == F.col("served_hi"), F.col("take")).otherwise(F.col("_end") - F.col("served_lo"))
+    found = pieces.select(
+        *sales.columns,
+        F.explode(F.sequence(F.col("_at") - F.col("served_lo") + 1, last)).alias("unit_no"),
+        "_supply.lot",
+        "_supply.receipt_batch",
     )
-    last_lot = last_pos.join(supply, STORE_KEY + ["pos"]).select(
-        "file_name", "row_seq", F.col("_lot").alias("_short_lot")
+    missed = sales.where(served <= 0).select(
+        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), "take")).alias("unit_no"), F.lit(0).alias("lot"),
+        F.lit(None).cast("bigint").alias("receipt_batch"),
     )
-    joined = units.join(supply, STORE_KEY + ["pos"], "left").join(last_lot, ["file_name", "row_seq"], "left")
-    short = F.col("pos").isNull()
-    return joined.select(
+    short = F.col("unit_no") > served
+    return found.unionByName(missed).select(
         "file_name",
         "row_seq",
         F.col("unit_no").cast("int").alias("unit_no"),
@@ -228,9 +225,9 @@ def replay_units(sales: DataFrame, receipts: DataFrame) -> DataFrame:
         "set_name",
         "condition",
         "sold_at",
-        F.when(short, F.coalesce("_short_lot", F.lit(0))).otherwise(F.col("_lot")).cast("int").alias("lot"),
+        F.when(short, F.coalesce("lot", F.lit(0))).otherwise(F.col("lot")).cast("int").alias("lot"),
         short.alias("shortfall"),
-        "receipt_batch",
+        F.when(~short, F.col("receipt_batch")).alias("receipt_batch"),
     )
 
 
