@@ -19,6 +19,7 @@ import pytest
 from cardledger.plans import catalog, fulfilment, intake, runs, slips
 from cardledger.sources.tables import read_table
 from cardledger.streaming import jobs, runner
+from cardledger.streaming.sheets import released_lines
 from compare import normalize, row_key
 
 
@@ -283,3 +284,21 @@ def test_fulfilment_holds_back_the_last_row_of_a_split_sheet(spark, sf001, tmp_p
     run()
     want = fulfilment.fulfil_orders(spark, tables)
     assert _rows(jobs.fulfilment_result(spark, work), want.columns) == _rows(want, want.columns)
+
+
+def test_rows_are_released_once_in_any_order(spark, tmp_path, monkeypatch):
+    """Each batch releases new rows but the last so far, also of files that older summaries hold."""
+    monkeypatch.setattr(runner, "SUMMARY_EVERY", 2)
+    batches = [
+        ([("a", 3), ("a", 4), ("b", 1), ("b", 2)], [("a", 3), ("b", 1)]),
+        ([("a", 1), ("a", 1)], [("a", 1)]),
+        ([("a", 4), ("a", 2)], [("a", 2)]),
+        ([("a", 6), ("a", 3)], [("a", 4)]),
+        ([("a", 5), ("a", 6)], [("a", 5)]),
+        ([("b", 3), ("b", 1)], [("b", 2)]),
+    ]
+    for batch_id, (rows, want) in enumerate(batches):
+        rows = spark.createDataFrame([(*r, f"{r[0]}{r[1]}") for r in rows], "file_name string, row_seq bigint, set_name string")
+        for _ in range(2):  # A batch that runs again gives the same rows.
+            got = released_lines(rows, str(tmp_path), batch_id).collect()
+            assert sorted(map(tuple, got)) == [(*r, f"{r[0]}{r[1]}") for r in want]
