@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from cardledger.llm.common import read_corpus, share_file, share_value
+from cardledger.llm.common import bound_batches, read_corpus, share_file, share_value
 from cardledger.llm.lexicon import Lexicon, compile_lexicon
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -248,6 +248,7 @@ class Codec:
     """Column functions that encode and decode with one tokenizer file on all executors."""
 
     def __init__(self, spark: SparkSession, path: str, words: list[str] = ()):
+        bound_batches(spark)
         tokenizer = Tokenizer(path)
         if words:
             raw = [word.encode() for word in words]

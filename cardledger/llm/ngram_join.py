@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import REMEMBERED, if_small, portions, read_corpus, share_value
+from cardledger.llm.common import REMEMBERED, bound_batches, if_small, portions, read_corpus, share_value
 from cardledger.llm.components import components
 from cardledger.llm.digests import U64, bitmap, mix
 
@@ -324,6 +324,7 @@ def grouped_rows(documents: DataFrame, place: Column, length: int, percent: int)
     ``place (file, row)`` tells all rows apart. ``kept`` marks one row of each component,
     one with the smallest ``doc_id``, and all rows without shingles.
     """
+    bound_batches(documents.sparkSession)
     threshold = Threshold(percent)
     sets = sized_sets(documents, place, length).checkpoint()
     rows = sets.select("doc_id", "place", "set_id", "n_shingles")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import Memory, id_bucket, portions, read_corpus, share_value
+from cardledger.llm.common import Memory, bound_batches, id_bucket, portions, read_corpus, share_value
 
 #: Labelled documents that a field is trained on at most, toxic and clean ones each.
 TRAINING_DOCUMENTS = 1000
@@ -213,6 +213,7 @@ def score_texts(documents: DataFrame, field: Field) -> DataFrame:
     Null and empty texts score 0 and have no spans. Rows that repeat are scored each; other
     columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     shared = share_value(documents.sparkSession, field)
 
     def score(batches):
@@ -281,6 +282,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, so rows that share an id or have none may differ.
     """
+    bound_batches(documents.sparkSession)
     shared = share_value(documents.sparkSession, fit(documents, labels))
     at = documents.columns.index("text")
 

@@ -5,10 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
+from cardledger.llm.common import BATCH_BYTES, PORTION
 from cardledger.llm.components import components
 from cardledger.llm.ngram_join import (
     Threshold,
@@ -124,6 +126,26 @@ def test_other_columns_stay_as_they_are(spark, tmp_path):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    """Memory of a task depends on bytes of text, not on how many rows a batch may have."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    text = F.repeat(F.concat(F.lit("word "), F.col("id").cast("string")), 20_000)
+    documents = spark.range(0, 200, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    spark.conf.unset(BATCH_BYTES)
+    near_duplicates(documents.limit(2))
+    try:
+        assert documents.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 1.1 * PORTION
+        spark.conf.set(BATCH_BYTES, "1m")
+        near_duplicates(documents.limit(2))
+        assert spark.conf.get(BATCH_BYTES) == "1m"
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+
+
 def test_linked_sizes_share_blocks_and_classes():
     for percent in (80, 90):
         threshold = Threshold(percent)
