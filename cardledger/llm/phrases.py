@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.common import Memory, if_small, read_corpus, share_value
+from cardledger.llm.common import if_small, read_corpus, share_value
 from cardledger.llm.digests import U64, Bitmap, bitmap, mix
 
 #: Occurrences of a phrase, words in it at most, and phrases reported for each language.
@@ -30,14 +30,53 @@ SHARDS = 4
 CHARACTERS = 4_000_000
 #: Marks that end a piece become full stops, tabs become spaces.
 MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b".......... ")
+SPACE, STOP = b" ."
+#: Bytes from which a word is hashed on its own.
+LONG_WORD = 64
 #: Language of texts without one.
 UNKNOWN = "und"
 
 
-def words_of(texts: list[str]) -> list[bytes]:
-    """Words of the texts, A-Z in lower case, with a full stop after each piece of a text."""
-    raw = " . ".join([*texts, ""]).encode().lower().translate(MARKS)
-    return raw.replace(b".", b" . ").split()
+class Words:
+    """Words of some texts, A-Z in lower case, with a full stop after each piece of a text.
+
+    They stay in one buffer, where ``starts`` and ``ends`` tell them apart. ``digests`` has one for
+    each, and 0 for full stops.
+    """
+
+    def __init__(self, texts: list[str]):
+        # Spaces at the end let the last words be read eight bytes at a time.
+        self.raw = ".".join([*texts, " " * 8]).encode().lower().translate(MARKS)
+        letters = np.frombuffer(self.raw, np.uint8)
+        stops = letters == STOP
+        inside = np.concatenate([[False], (letters != SPACE) & ~stops])
+        first, after = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+        self.starts = np.flatnonzero(first | stops)
+        word = ~stops[self.starts]
+        self.ends = self.starts + 1
+        self.ends[word] = np.flatnonzero(after)
+        self.digests = np.zeros(len(word), U64)
+        self.digests[word] = self.hashed(self.starts[word], self.ends[word])
+
+    def hashed(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Digests of words, never 0: all words take up their next eight bytes together."""
+        eights = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
+        sizes = ends - starts
+        found = mix(sizes.astype(U64))
+        more = np.flatnonzero(sizes < LONG_WORD)
+        for done in range(0, LONG_WORD, 8):
+            more = more[sizes[more] > done]
+            unused = 8 * np.maximum(done + 8 - sizes[more], 0).astype(U64)
+            found[more] = mix(found[more] ^ (eights[starts[more] + done] << unused), 1)
+        for i in np.flatnonzero(sizes >= LONG_WORD).tolist():
+            found[i] = xxhash.xxh3_64_intdigest(self.raw[starts[i] : ends[i]])
+        return found | U64(1)
+
+    def phrases(self, places: np.ndarray, length: int) -> list[bytes]:
+        """The phrases of ``length`` words that start at ``places``, with one space between words."""
+        starts, ends = self.starts[places], self.ends[places + length - 1]
+        found = [self.raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return [b" ".join(phrase.split()) if b"  " in phrase else phrase for phrase in found]
 
 
 def phrase_keys(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -68,14 +107,6 @@ def groups(batch: pa.RecordBatch, shards: int) -> Iterator[tuple[str, int, list[
     yield from ((*group, texts) for group, texts in found.items())
 
 
-def digests(words: list[bytes], known: Memory) -> np.ndarray:
-    return np.fromiter(map(known.__getitem__, words), U64, len(words))
-
-
-def word_digest(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) | 1 if word != b"." else 0
-
-
 def part_of(lang: str, shard: int, shards: int) -> int:
     """A number for a language's share of a shard. Those of one language follow each other."""
     return (xxhash.xxh3_64_intdigest(lang) >> 16) * shards + shard
@@ -89,14 +120,13 @@ def mine(texts: DataFrame, lengths: range, shorter: Bitmap | None, shards: int)
     shared = share_value(texts.sparkSession, shorter)
 
     def count(batches):
-        shorter, known = shared(), Memory(word_digest)
+        shorter = shared()
         for batch in batches:
             counts: dict[int, list[np.ndarray]] = {}
             for lang, shard, some in groups(batch, shards):
                 part = part_of(lang, shard, shards)
-                words = digests(words_of(some), known)
                 frequent = None
-                for length, places, keys in phrase_keys(words, lengths[-1]):
+                for length, places, keys in phrase_keys(Words(some).digests, lengths[-1]):
                     if length == lengths[0] - 1:
                         frequent = shorter.holds(keys ^ U64(part))
                     if length < lengths[0]:
@@ -146,19 +176,18 @@ def count_phrases(texts: DataFrame, candidates: Bitmap, support: int, longest: i
     names = ["lang", "phrase", "size", "n"]
 
     def count(batches):
-        candidates, known = shared(), Memory(word_digest)
+        candidates = shared()
         for batch in batches:
             for lang, _, some in groups(batch, 1):
-                words = words_of(some)
-                total = pa.array([len(words) - words.count(b".")])
+                words = Words(some)
+                total = pa.array([np.count_nonzero(words.digests)])
                 yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.nulls(1, pa.string()), pa.array([0], pa.int32()), total], names)
-                for length, places, keys in phrase_keys(digests(words, known), longest):
+                for length, places, keys in phrase_keys(words.digests, longest):
                     places = places[candidates.holds(keys[places])]
                     _, first, n = np.unique(keys[places], return_index=True, return_counts=True)
-                    phrases = [b" ".join(words[i : i + length]) for i in places[first].tolist()]
                     columns = [
                         pa.array([lang] * len(n), pa.string()),
-                        pa.array(phrases, pa.binary()).cast(pa.string()),
+                        pa.array(words.phrases(places[first], length), pa.binary()).cast(pa.string()),
                         pa.array(np.full(len(n), length, np.int32)),
                         pa.array(n),
                     ]

@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from cardledger.llm.phrases import collocations
+import numpy as np
+
+from cardledger.llm.phrases import Words, collocations
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -59,3 +61,17 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     check(spark, [], 1)
+
+
+def test_words_are_hashed_side_by_side():
+    letters = ["a", "B", "\0", "é", "x" * 7, "-" * 63]
+    texts = ["".join(random.Random(i).choices(letters, k=i % 12 + 1)) for i in range(3000)]
+    texts += ["a", "a\0", "\0a", "", "Two  words.\t\tone", *("y" * n for n in range(1, 200))]
+    words = Words(texts)
+    found = words.phrases(np.arange(len(words.starts)), 1)
+    assert found == re.findall(rb"[^ .\t]+|\.", ".".join([*texts, ""]).encode().lower())
+    digests = dict(zip(found, words.digests.tolist()))
+    assert [digests[word] for word in found] == words.digests.tolist()
+    assert len(set(digests.values())) == len(digests)
+    assert digests[b"."] == 0
+    assert words.phrases(np.array([found.index(b"two")]), 2) == [b"two words"]
