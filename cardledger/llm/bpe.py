@@ -28,8 +28,8 @@ from cardledger.llm.lexicon import Lexicon, compile_lexicon
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words in the lexicon, the most frequent of the corpus.
 LEXICON_WORDS = 100_000
-#: Chunks of text whose ids a worker remembers.
-REMEMBERED = 600_000
+#: Chunks of text whose ids a worker remembers, at some 300 bytes each. More of them save no time.
+REMEMBERED = 150_000
 #: Characters of text that are cut into chunks at once.
 AT_ONCE = 1_000_000
 #: Bytes from which a word's pairs are kept in a heap.

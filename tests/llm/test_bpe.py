@@ -130,3 +130,12 @@ def test_words_merged_side_by_side(library, tokenizer):
     for i in letters:
         found = list(memoryview(tokenizer.encode([words[i].decode()])[0]).cast("i"))
         assert found == library.encode(words[i].decode(), add_special_tokens=False).ids
+
+
+def test_memory_of_many_different_words_is_bounded(tokenizer):
+    texts = [" ".join(f"{i:x}z" for i in range(start, start + 20_000)) for start in range(0, 600_000, 20_000)]
+    sizes = []
+    for text in texts:
+        tokenizer.encode([text])
+        sizes.append(len(tokenizer.memory))
+    assert max(sizes) < 200_000
